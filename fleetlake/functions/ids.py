@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 def record_id(kind: Column | str, key: Column | str) -> Column:
     """A 36-character id in 8-4-4-4-12 lower-case hex groups, a pure function of (kind, key).
 
-    It is the MD5 digest of ``kind`` and ``key`` joined by a separator that cannot occur in
-    either, so a replayed batch keeps its keys in every partitioning, and different pairs get
-    different ids.  A NULL key gives NULL.
+    It is the MD5 digest of the text ``kind:key``; kinds are plain words, so the text is
+    unambiguous.  A replayed batch keeps its keys in every partitioning, and different pairs
+    get different ids.  A NULL key gives NULL.
     """
     kind_c = F.lit(kind) if isinstance(kind, str) else kind
     key_c = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(kind_c, F.lit("\u0000"), key_c.cast("string")))
+    digest = F.md5(F.concat(kind_c, F.lit(":"), key_c.cast("string")))
     return F.concat_ws(
         "-",
         F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
