@@ -81,3 +81,26 @@ def decode_any(log: DataFrame, fields: Sequence[str] | None = None,
             value = F.when(F.col("topic").isin(owners), value)
         cols.append(value.alias(n))
     return rows.select(*meta, *cols)
+
+
+# Why a message cannot land, in the order the checks apply.
+REJECT_REASONS = ("null_value", "not_object", "malformed_field", "missing_required")
+
+
+def classify_feed(log: DataFrame, feed: Feed) -> DataFrame:
+    """Decode one topic's messages and give each a ``reason`` it cannot land, or NULL.
+
+    Reasons, first that applies: ``null_value`` (value NULL or empty), ``not_object`` (not
+    one JSON object), ``malformed_field`` (a present field does not fit its type) and
+    ``missing_required`` (id, vehicle_id or timestamp NULL after decoding).  Keeps the
+    envelope position and the payload text for the quarantine.
+    """
+    text = payload_text(F.col("value"))
+    decoded = decode_feed_flagged(log, feed, meta=("topic", "partition", "offset", "value"))
+    reason = (F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit("null_value"))
+              .when(F.json_object_keys(text).isNull(), F.lit("not_object"))
+              .when(F.col("malformed"), F.lit("malformed_field"))
+              .when(F.col("id").isNull() | F.col("vehicle_id").isNull() | F.col("timestamp").isNull(),
+                    F.lit("missing_required")))
+    return decoded.select("topic", "partition", "offset", text.alias("payload"),
+                          *feed.columns, reason.alias("reason"))

@@ -12,13 +12,15 @@ from fleetlake.functions.codec import decode_record
 from fleetlake.functions.codec import payload_text as payload_text_of
 from fleetlake.functions.geo import unpack_latitude, unpack_location, unpack_longitude
 from fleetlake.functions.times import iso_text
-from fleetlake.operators.decode import decode_feed_flagged
+from fleetlake.operators.decode import classify_feed, decode_feed, decode_feed_flagged
 from fleetlake.operators.messages import encode_feed
 from fleetlake.plans.tables import feed_rows, log_batch, message_log, prepare
 from fleetlake.session import run_folder
-from fleetlake.sources.lake import Lake, catalog_columns, read_feed, refresh, register
+from fleetlake.sources.lake import (Lake, catalog_columns, read_feed, read_landed, refresh,
+                                    register, replace_table)
 from fleetlake.sources.message_log import read_log
-from fleetlake.streaming.ingest import catch_up
+from fleetlake.streaming.ingest import catch_up, feed_stream, wait_all
+from fleetlake.sources.lake import land
 from fleetlake.streaming.runs import drain
 
 # ---------------------------------------------------------------------------------------
@@ -224,9 +226,78 @@ def feed_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+
+# ---------------------------------------------------------------------------------------
+# Landing variants
+
+
+def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land only decodable records in the feed tables and divert the rest, with their raw
+    payload and a reason, into a quarantine table; returns the quarantine.
+
+    Each topic is decoded once: the classified rows are persisted and both outputs are
+    written from them, so every message lands or is quarantined, never both.
+    """
+    from pyspark import StorageLevel
+    prepare(spark)
+    lake = Lake(run_folder(spark, "quarantine"))
+    quarantine = f"{lake.base}/quarantine"
+    for feed in FEEDS:
+        classified = classify_feed(log_batch(spark, tables_dir, [feed.topic]), feed)
+        classified.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (classified.filter(F.col("reason").isNull()).select(*feed.columns)
+             .write.mode("append").parquet(lake.data(feed.topic)))
+            (classified.filter(F.col("reason").isNotNull())
+             .select("topic", "partition", "offset", "payload", "reason")
+             .write.mode("append").parquet(quarantine))
+        finally:
+            classified.unpersist()
+    schema = "topic string, partition int, offset bigint, payload string, reason string"
+    return read_landed(spark, quarantine, spark.createDataFrame([], schema).schema)
+
+
+def land_partitioned_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream all five feeds into folders partitioned by the UTC date of the payload time
+    (NULL dates in their own partition); rows per topic and date as read back."""
+    prepare(spark)
+    lake = Lake(run_folder(spark, "by-day"))
+    log = message_log(tables_dir)
+    queries = []
+    for feed in FEEDS:
+        stream = feed_stream(spark, log, feed).withColumn("event_date", F.to_date("timestamp"))
+        queries.append(land(stream, lake.data(feed.topic), lake.checkpoint(feed.topic),
+                            trigger={"availableNow": True}, partition_by=["event_date"]))
+    wait_all(queries)
+    parts = []
+    for feed in FEEDS:
+        schema = feed.schema.add("event_date", "date")
+        parts.append(read_landed(spark, lake.data(feed.topic), schema)
+                     .groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(feed.topic).alias("topic"), "event_date", "rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def batch_backfill_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the five feed tables from the whole log in one batch run, with the rows a
+    streaming ingest lands; each table is swapped to its new folder in one catalog step.
+    Returns the rows now in each table."""
+    prepare(spark)
+    root = run_folder(spark, "backfill")
+    log = log_batch(spark, tables_dir)
+    parts = []
+    for feed in FEEDS:
+        rows = decode_feed(log.filter(F.col("topic") == feed.topic), feed)
+        replace_table(rows, feed.topic, f"{root}/{feed.topic}")
+        parts.append(spark.table(feed.topic).groupBy().count()
+                     .select(F.lit(feed.topic).alias("topic"), F.col("count").alias("landed_rows")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 __all__ = [
     "feed_alias", "feed_round_trip", "flatten_record", "ingest_all_feeds", "ingest_emergency",
     "ingest_gps", "ingest_traffic", "ingest_vehicle", "ingest_weather", "iso_timestamp",
-    "json_decode", "json_encode", "lake_catalog", "lake_layout", "lake_sql", "location_pair",
+    "json_decode", "json_encode", "decode_quarantine", "land_partitioned_by_day",
+    "batch_backfill_feeds", "lake_catalog", "lake_layout", "lake_sql", "location_pair",
     "payload_text", "topic_source", "vehicle_activity",
 ]

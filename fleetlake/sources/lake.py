@@ -149,3 +149,18 @@ def catalog_columns(spark: SparkSession, tables: Sequence[str]) -> DataFrame:
             rows.append((short, col.name, pos, col.dataType))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, position int, data_type string")
+
+
+def replace_table(df: DataFrame, table: str, folder: str) -> None:
+    """Write ``df`` to a new ``folder`` and point catalog table ``table`` at it.
+
+    The repointing is one catalog operation, so readers of the table see the old rows or
+    the new ones, never a mix; the old folder is left for its owner to retire.
+    """
+    spark = df.sparkSession
+    df.write.parquet(folder)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=folder, source="parquet")
