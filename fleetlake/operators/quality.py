@@ -136,3 +136,10 @@ def attribute_conflicts(vehicles: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("records"))
             .filter(F.col("variants") >= 2)
             .select("vehicle_id", "variants", F.col("records").cast("long")))
+
+
+def behind_newest(rows: DataFrame, newest) -> DataFrame:
+    """Add ``lateness_s``: seconds from each row's ``timestamp`` to ``newest`` (a scalar,
+    such as the largest payload time of the whole feed); NULL where the time is NULL."""
+    return rows.withColumn("lateness_s", seconds_between(F.lit(newest).cast("timestamp"),
+                                                         F.col("timestamp")))

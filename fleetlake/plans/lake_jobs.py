@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.feeds import EMERGENCY, FEEDS, GPS, TRAFFIC, VEHICLE, WEATHER, Feed
 from fleetlake.functions.codec import decode_record
@@ -271,7 +272,7 @@ def land_partitioned_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     wait_all(queries)
     parts = []
     for feed in FEEDS:
-        schema = feed.schema.add("event_date", "date")
+        schema = T.StructType([*feed.schema.fields, T.StructField("event_date", T.DateType())])
         parts.append(read_landed(spark, lake.data(feed.topic), schema)
                      .groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(feed.topic).alias("topic"), "event_date", "rows"))

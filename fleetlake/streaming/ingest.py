@@ -101,3 +101,13 @@ def catch_up(spark: SparkSession, log: MessageLog, lake: Lake, feeds: Sequence[F
     """Land everything the log holds now, then stop (``availableNow`` trigger)."""
     ingest(spark, log, lake, feeds, trigger={"availableNow": True},
            max_per_trigger=max_per_trigger)
+
+
+def final_watermark(query: StreamingQuery):
+    """The event-time watermark a finished query reached (a UTC datetime), or None."""
+    import datetime as dt
+    for progress in reversed(query.recentProgress or []):
+        mark = (progress.get("eventTime") or {}).get("watermark")
+        if mark:
+            return dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ")
+    return None
