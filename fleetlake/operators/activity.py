@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import unpack_latitude, unpack_longitude
-from fleetlake.operators.ordered import RANGE, running, split_ranges
+from fleetlake.operators.ordered import running
 from fleetlake.operators.quality import seconds_between
 
 
@@ -38,10 +38,10 @@ def sessions(vehicles: DataFrame, gap_seconds: float = 600.0) -> DataFrame:
     ``gap_seconds``: start, end and number of ticks of each session.
 
     A tick starts a session when it is the vehicle's first or follows a silence; each tick's
-    session start is the running maximum of start times.  Both running steps share one cut
-    of each vehicle into time ranges, and the final grouping is by (vehicle, session).
+    session start is the running maximum of start times.  Each running step cuts a large
+    vehicle into time ranges, and the final grouping is by (vehicle, session).
     """
-    ticks = split_ranges(distinct_ticks(vehicles), ["vehicle_id"], "timestamp")
+    ticks = distinct_ticks(vehicles)
     prev = running(ticks, ["vehicle_id"], ["timestamp"], {"prev": ("max", "timestamp")},
                    inclusive=False, ties="range")
     starts = prev.withColumn("start", F.when(
@@ -49,7 +49,7 @@ def sessions(vehicles: DataFrame, gap_seconds: float = 600.0) -> DataFrame:
         | (seconds_between(F.col("timestamp"), F.col("prev")) > gap_seconds), F.col("timestamp")))
     labelled = running(starts, ["vehicle_id"], ["timestamp"],
                        {"session_start": ("max", "start")}, inclusive=True, ties="range")
-    return (labelled.drop(RANGE).groupBy("vehicle_id", "session_start")
+    return (labelled.groupBy("vehicle_id", "session_start")
             .agg(F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("readings"))
             .select("vehicle_id", "session_start", "session_end", "readings"))
 

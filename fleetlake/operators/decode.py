@@ -28,24 +28,41 @@ def _meta(names: Sequence[str]):
     return [F.col(META[n]).alias(n) for n in names]
 
 
-def decode_feed(log: DataFrame, feed: Feed, meta: Sequence[str] = ()) -> DataFrame:
-    """One row per message: the feed's columns in schema order, after the ``meta`` columns.
+def _prune(schema: T.StructType, fields: Sequence[str] | None) -> T.StructType:
+    return schema if fields is None else T.StructType([schema[n] for n in fields])
+
+
+def _parsed_once(log: DataFrame, meta: Sequence[str], record) -> DataFrame:
+    """Project ``meta`` and the decoded record's fields, parsing each payload once.
+
+    The record is produced by ``inline`` over a one-element array: predicates on decoded
+    fields then stay above the parse instead of being pushed below it, where Catalyst would
+    repeat ``from_json`` inside the filter.  ``inline`` of a NULL record gives one row of
+    NULL fields, so every message still gives exactly one row.
+    """
+    return log.select(*_meta(meta), F.inline(F.array(record)))
+
+
+def decode_feed(log: DataFrame, feed: Feed, meta: Sequence[str] = (),
+                fields: Sequence[str] | None = None) -> DataFrame:
+    """One row per message: the ``meta`` columns, then the feed's columns in schema order
+    (or only ``fields``, which then are the only ones parsed).
 
     Every message gives exactly one row; damaged payloads give NULL fields (see
     :mod:`fleetlake.functions.codec`).  ``log`` should hold only this feed's topic.
     """
-    record = decode_record(payload_text(F.col("value")), feed.schema).alias("r")
-    return log.select(*_meta(meta), record).select(*meta, *[F.col(f"r.{c}") for c in feed.columns])
+    schema = _prune(feed.schema, fields)
+    return _parsed_once(log, meta, decode_record(payload_text(F.col("value")), schema))
 
 
 def decode_feed_flagged(log: DataFrame, feed: Feed, meta: Sequence[str] = ()) -> DataFrame:
     """:func:`decode_feed` plus ``malformed``: the payload is not one JSON object, or a present
     non-null field does not fit its type.  NULL or empty values, ``{}``, missing fields, NaN
     and repaired UTF-8 are not malformed."""
-    record = decode_record_flagged(payload_text(F.col("value")), feed.schema).alias("r")
-    return log.select(*_meta(meta), record).select(
-        *meta, *[F.col(f"r.{c}") for c in feed.columns],
-        F.coalesce(F.col(f"r.{CORRUPT_FIELD}").isNotNull(), F.lit(False)).alias("malformed"))
+    record = decode_record_flagged(payload_text(F.col("value")), feed.schema)
+    return _parsed_once(log, meta, record).select(
+        *meta, *feed.columns,
+        F.coalesce(F.col(CORRUPT_FIELD).isNotNull(), F.lit(False)).alias("malformed"))
 
 
 def union_schema(feeds: Sequence[Feed] = FEEDS) -> T.StructType:
@@ -69,14 +86,13 @@ def decode_any(log: DataFrame, fields: Sequence[str] | None = None,
     """
     schema = union_schema(feeds)
     names = list(fields) if fields is not None else [f.name for f in schema.fields]
-    pruned = T.StructType([schema[n] for n in names])
     meta = list(meta) if "topic" in meta else ["topic", *meta]
-    record = decode_record(payload_text(F.col("value")), pruned).alias("r")
-    rows = log.filter(F.col("topic").isin([f.topic for f in feeds])).select(*_meta(meta), record)
+    record = decode_record(payload_text(F.col("value")), _prune(schema, names))
+    rows = _parsed_once(log.filter(F.col("topic").isin([f.topic for f in feeds])), meta, record)
     cols = []
     for n in names:
         owners = [f.topic for f in feeds if n in f.columns]
-        value = F.col(f"r.{n}")
+        value = F.col(n)
         if len(owners) < len(feeds):
             value = F.when(F.col("topic").isin(owners), value)
         cols.append(value.alias(n))
@@ -98,7 +114,7 @@ def classify_feed(log: DataFrame, feed: Feed) -> DataFrame:
     text = payload_text(F.col("value"))
     decoded = decode_feed_flagged(log, feed, meta=("topic", "partition", "offset", "value"))
     reason = (F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit("null_value"))
-              .when(F.json_object_keys(text).isNull(), F.lit("not_object"))
+              .when(F.col("malformed") & F.json_object_keys(text).isNull(), F.lit("not_object"))
               .when(F.col("malformed"), F.lit("malformed_field"))
               .when(F.col("id").isNull() | F.col("vehicle_id").isNull() | F.col("timestamp").isNull(),
                     F.lit("missing_required")))

@@ -11,6 +11,9 @@ window, and the two are joined back on (key, range).  Every shuffle is keyed by
 whole key.
 
 Only associative aggregates qualify: ``sum``, ``max`` and ``min``.
+
+The split is decided from data: one small aggregate finds the largest key, and when every
+key fits in one range the running aggregate is a single ordinary window (one shuffle).
 """
 
 from __future__ import annotations
@@ -66,6 +69,18 @@ def split_ranges(df: DataFrame, keys: Sequence[str], order_col: str,
             .drop("_lo", "_width"))
 
 
+def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the most frequent key (0 for no rows): one grouped count, one scalar back."""
+    top = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+    return int(top["m"] or 0)
+
+
+def _frame(w, inclusive: bool, ties: str):
+    end = Window.currentRow if inclusive else -1
+    return w.rangeBetween(Window.unboundedPreceding, end) if ties == "range" \
+        else w.rowsBetween(Window.unboundedPreceding, end)
+
+
 def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
             aggs: Mapping[str, tuple[str, Column | str]], inclusive: bool = True,
             ties: str = "rows", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
@@ -76,21 +91,24 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     ``order_cols`` (make them unique within a key); ``ties="range"`` treats rows with the
     same leading order value as simultaneous, so an exclusive aggregate then covers only
     rows with a strictly smaller value.  NULL inputs are skipped, as by the aggregates.
+    Keys must be non-NULL.
     """
     lead = order_cols[0]
-    ranged = df if RANGE in df.columns else split_ranges(df, keys, lead, target_rows)
     inputs = {out: (how, F.col(c) if isinstance(c, str) else c) for out, (how, c) in aggs.items()}
-    ranged = ranged.select("*", *[c.alias(f"_in_{out}") for out, (how, c) in inputs.items()])
+    dtype = dict(df.dtypes)[lead]
+
+    def ordered(w):
+        if ties == "range":
+            return _frame(w.orderBy(_order_number(F.col(lead), dtype)), inclusive, ties)
+        return _frame(w.orderBy(*order_cols), inclusive, ties)
+
+    if RANGE not in df.columns and largest_key_rows(df, keys) <= target_rows:
+        w = ordered(Window.partitionBy(*keys))
+        return df.select("*", *[_AGG[how](c).over(w).alias(out) for out, (how, c) in inputs.items()])
 
-    base = Window.partitionBy(*keys, RANGE)
-    if ties == "range":
-        dtype = dict(ranged.dtypes)[lead]
-        ranged = ranged.withColumn("_pos", _order_number(F.col(lead), dtype))
-        w = base.orderBy("_pos").rangeBetween(Window.unboundedPreceding,
-                                              Window.currentRow if inclusive else -1)
-    else:
-        w = base.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding,
-                                                  Window.currentRow if inclusive else -1)
+    ranged = df if RANGE in df.columns else split_ranges(df, keys, lead, target_rows)
+    ranged = ranged.select("*", *[c.alias(f"_in_{out}") for out, (how, c) in inputs.items()])
+    w = ordered(Window.partitionBy(*keys, RANGE))
     local = ranged.select("*", *[_AGG[how](F.col(f"_in_{out}")).over(w).alias(f"_loc_{out}")
                                  for out, (how, _) in inputs.items()])
 

@@ -16,14 +16,17 @@ from fleetlake.operators import activity, quality, sketches
 from fleetlake.operators.records import DELIVERY_ORDER, dedup_records, no_nan
 from fleetlake.operators.ticks import SOURCE_FIELDS, assemble_ticks, tick_picks
 from fleetlake.operators.ticks import incomplete_ticks as incomplete
-from fleetlake.plans.tables import all_feed_rows, feed_rows, log_batch, prepare
+from fleetlake.plans.tables import all_feed_rows, feed_rows, log_batch, prepare, stage
 from fleetlake.session import run_folder
 
 
-def deduplicated(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
-    """A feed's records, one per non-NULL id, keeping the copy delivered first."""
-    rows = feed_rows(spark, tables_dir, feed, meta=DELIVERY_ORDER)
-    return dedup_records(rows, keys=("id",), fields=feed.columns)
+def deduplicated(spark: SparkSession, tables_dir: str, feed: Feed,
+                 fields: list[str] | None = None) -> DataFrame:
+    """A feed's records (``id`` and ``fields``, default all), one per non-NULL id, keeping
+    the copy delivered first."""
+    fields = list(fields) if fields is not None else [c for c in feed.columns if c != "id"]
+    rows = feed_rows(spark, tables_dir, feed, meta=DELIVERY_ORDER, fields=["id", *fields])
+    return dedup_records(rows, keys=("id",), fields=fields)
 
 
 # ---------------------------------------------------------------------------------------
@@ -45,14 +48,16 @@ def dedup_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incident_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Emergency records per (type, status): records and distinct vehicles."""
     prepare(spark)
-    return (deduplicated(spark, tables_dir, EMERGENCY).groupBy("type", "status")
+    return (deduplicated(spark, tables_dir, EMERGENCY, ["vehicle_id", "type", "status"])
+            .groupBy("type", "status")
             .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("vehicle_id").alias("vehicles")))
 
 
 def daily_fleet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day and fuel type: active vehicles, records and mean speed (NaN skipped)."""
     prepare(spark)
-    v = deduplicated(spark, tables_dir, VEHICLE).filter(F.col("timestamp").isNotNull())
+    v = (deduplicated(spark, tables_dir, VEHICLE, ["vehicle_id", "timestamp", "speed", "fuel_type"])
+         .filter(F.col("timestamp").isNotNull()))
     return (v.groupBy(F.to_date("timestamp").alias("day"), "fuel_type")
             .agg(F.countDistinct("vehicle_id").alias("vehicles"),
                  F.count(F.lit(1)).alias("records"), F.avg(no_nan("speed")).alias("mean_speed")))
@@ -62,7 +67,9 @@ def air_quality_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour and weather condition: records, mean and top air quality index, mean
     temperature (NaN skipped)."""
     prepare(spark)
-    w = deduplicated(spark, tables_dir, WEATHER).filter(F.col("timestamp").isNotNull())
+    w = (deduplicated(spark, tables_dir, WEATHER,
+                      ["timestamp", "weather_condition", "air_quality_index", "temperature"])
+         .filter(F.col("timestamp").isNotNull()))
     return (w.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "weather_condition")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.avg(no_nan("air_quality_index")).alias("mean_aqi"),
@@ -73,7 +80,7 @@ def air_quality_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def camera_hourly_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per camera and UTC hour: sightings and distinct vehicles."""
     prepare(spark)
-    t = deduplicated(spark, tables_dir, TRAFFIC).filter(
+    t = deduplicated(spark, tables_dir, TRAFFIC, ["vehicle_id", "camera_id", "timestamp"]).filter(
         F.col("camera_id").isNotNull() & F.col("timestamp").isNotNull())
     return (t.groupBy("camera_id", F.date_trunc("hour", "timestamp").alias("hour"))
             .agg(F.count(F.lit(1)).alias("sightings"), F.countDistinct("vehicle_id").alias("vehicles")))
@@ -82,19 +89,22 @@ def camera_hourly_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle records more than three deviations from their vehicle's mean speed."""
     prepare(spark)
-    return activity.speed_outliers(deduplicated(spark, tables_dir, VEHICLE))
+    rows = stage(deduplicated(spark, tables_dir, VEHICLE, ["vehicle_id", "speed"]), "speed-outliers")
+    return activity.speed_outliers(rows)
 
 
 def incident_grid_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents and distinct vehicles per 0.01-degree map cell."""
     prepare(spark)
-    return activity.incident_cells(deduplicated(spark, tables_dir, EMERGENCY))
+    return activity.incident_cells(
+        deduplicated(spark, tables_dir, EMERGENCY, ["vehicle_id", "location", "type"]))
 
 
 def incident_resolution_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes each incident stayed open, from first Active to first later Resolved."""
     prepare(spark)
-    return activity.resolution_times(deduplicated(spark, tables_dir, EMERGENCY))
+    rows = deduplicated(spark, tables_dir, EMERGENCY, ["incident_id", "timestamp", "status", "type"])
+    return activity.resolution_times(stage(rows, "resolution"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -121,19 +131,22 @@ def vehicle_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles whose records disagree about make, model, year or fuel type."""
     prepare(spark)
-    return quality.attribute_conflicts(feed_rows(spark, tables_dir, VEHICLE))
+    return quality.attribute_conflicts(
+        feed_rows(spark, tables_dir, VEHICLE, fields=["vehicle_id", "make", "model", "year", "fuel_type"]))
 
 
 def tick_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle: gaps between consecutive distinct readings and how many are off-rhythm."""
     prepare(spark)
-    return activity.tick_gaps(feed_rows(spark, tables_dir, VEHICLE))
+    ticks = stage(feed_rows(spark, tables_dir, VEHICLE, fields=["vehicle_id", "timestamp"]), "gaps")
+    return activity.tick_gaps(ticks)
 
 
 def vehicle_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 10.0) -> DataFrame:
     """Each vehicle's reporting split into sessions at silences longer than the gap."""
     prepare(spark)
-    return activity.sessions(feed_rows(spark, tables_dir, VEHICLE), gap_seconds=gap_minutes * 60)
+    ticks = stage(feed_rows(spark, tables_dir, VEHICLE, fields=["vehicle_id", "timestamp"]), "sessions")
+    return activity.sessions(ticks, gap_seconds=gap_minutes * 60)
 
 
 # ---------------------------------------------------------------------------------------
@@ -152,7 +165,7 @@ def approx_distinct_vehicles_daily(spark: SparkSession, tables_dir: str) -> Data
 def approx_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle: readings and approximate median and 95th percentile of speed."""
     prepare(spark)
-    v = feed_rows(spark, tables_dir, VEHICLE).filter(
+    v = feed_rows(spark, tables_dir, VEHICLE, fields=["vehicle_id", "speed"]).filter(
         F.col("vehicle_id").isNotNull() & ~F.isnan("speed"))
     return (sketches.approx_quantiles(v, ["vehicle_id"], F.col("speed"), [0.5, 0.95], ["p50", "p95"])
             .withColumnRenamed("n", "readings"))
@@ -207,7 +220,7 @@ def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     rows = all_feed_rows(spark, tables_dir, ["timestamp"],
                          meta=("topic", "partition", "offset", "log_time"))
-    return quality.late_arrivals(rows)
+    return quality.late_arrivals(stage(rows, "late-records"))
 
 
 def out_of_order_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,7 +228,7 @@ def out_of_order_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     rows = all_feed_rows(spark, tables_dir, ["vehicle_id", "timestamp"],
                          meta=("topic", "partition", "offset", "log_time"))
-    return quality.out_of_order(rows)
+    return quality.out_of_order(stage(rows, "out-of-order"))
 
 
 # ---------------------------------------------------------------------------------------

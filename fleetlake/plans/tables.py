@@ -28,17 +28,45 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer splits.
+
+    JSON decoding is CPU-bound per row; a log of a few large row groups would otherwise be
+    decoded by a few tasks.  A log already split at least that finely (any large one) is
+    left as it is, so no shuffle is added where the scan is already parallel.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def log_batch(spark: SparkSession, tables_dir: str, topics: Sequence[str] | None = None) -> DataFrame:
-    return read_log(spark, message_log(tables_dir), topics, stream=False)
+    """The log's messages (of ``topics`` when given) as one batch, spread for decoding."""
+    return spread(read_log(spark, message_log(tables_dir), topics, stream=False))
 
 
-def feed_rows(spark: SparkSession, tables_dir: str, feed: Feed,
-              meta: Sequence[str] = ()) -> DataFrame:
-    """The rows a streaming ingest of ``feed`` lands, decoded here in one batch."""
-    return decode_feed(log_batch(spark, tables_dir, [feed.topic]), feed, meta=meta)
+def feed_rows(spark: SparkSession, tables_dir: str, feed: Feed, meta: Sequence[str] = (),
+              fields: Sequence[str] | None = None) -> DataFrame:
+    """The rows a streaming ingest of ``feed`` lands (or their ``fields``), decoded here in
+    one batch."""
+    return decode_feed(log_batch(spark, tables_dir, [feed.topic]), feed, meta=meta, fields=fields)
 
 
-def all_feed_rows(spark: SparkSession, tables_dir: str, fields: Sequence[str],
+def all_feed_rows(spark: SparkSession, tables_dir: str, fields: Sequence[str] | None,
                   meta: Sequence[str] = ("topic",)) -> DataFrame:
     """Chosen fields of all five feeds' landed rows, decoded in one pass over the log."""
     return decode_any(log_batch(spark, tables_dir), fields, meta=meta)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint folder and read it
+    back.
+
+    Used where a job's decoded input feeds several branches of its plan (per-key statistics,
+    ranged windows, carried totals): the payloads are parsed once, each branch re-reads
+    compact columns, and the job's lineage starts at the written table, so a lost executor
+    never forces a re-parse of the log.
+    """
+    from fleetlake.session import run_folder
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
