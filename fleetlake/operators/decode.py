@@ -120,3 +120,27 @@ def classify_feed(log: DataFrame, feed: Feed) -> DataFrame:
                     F.lit("missing_required")))
     return decoded.select("topic", "partition", "offset", text.alias("payload"),
                           *feed.columns, reason.alias("reason"))
+
+
+def classify_all(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """:func:`classify_feed` for several topics in one pass over the log.
+
+    Each row is parsed only against its own topic's schema (the other topics' decoders sit
+    behind a ``CASE`` on the topic and are never evaluated); the record lands in a struct
+    column named after its feed kind, NULL for the other kinds.
+    """
+    text = payload_text(F.col("value"))
+    rows = log.filter(F.col("topic").isin([f.topic for f in feeds]))
+    records = [F.when(F.col("topic") == f.topic, decode_record_flagged(text, f.schema)).alias(f.kind)
+               for f in feeds]
+    decoded = rows.select("topic", "partition", "offset", "value", F.inline(F.array(F.struct(*records))))
+    malformed = F.coalesce(*[F.col(f"{f.kind}.{CORRUPT_FIELD}") for f in feeds]).isNotNull()
+    missing = F.coalesce(*[F.when(F.col("topic") == f.topic,
+                                  F.col(f"{f.kind}.id").isNull() | F.col(f"{f.kind}.vehicle_id").isNull()
+                                  | F.col(f"{f.kind}.timestamp").isNull()) for f in feeds])
+    reason = (F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit("null_value"))
+              .when(malformed & F.json_object_keys(text).isNull(), F.lit("not_object"))
+              .when(malformed, F.lit("malformed_field"))
+              .when(missing, F.lit("missing_required")))
+    return decoded.select("topic", "partition", "offset", text.alias("payload"),
+                          *[F.col(f.kind) for f in feeds], reason.alias("reason"))

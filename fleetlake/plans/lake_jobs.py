@@ -13,7 +13,7 @@ from fleetlake.functions.codec import decode_record
 from fleetlake.functions.codec import payload_text as payload_text_of
 from fleetlake.functions.geo import unpack_latitude, unpack_location, unpack_longitude
 from fleetlake.functions.times import iso_text
-from fleetlake.operators.decode import classify_feed, decode_feed, decode_feed_flagged
+from fleetlake.operators.decode import classify_all, decode_feed, decode_feed_flagged
 from fleetlake.operators.messages import encode_feed
 from fleetlake.plans.tables import feed_rows, log_batch, message_log, prepare
 from fleetlake.session import run_folder
@@ -236,24 +236,24 @@ def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land only decodable records in the feed tables and divert the rest, with their raw
     payload and a reason, into a quarantine table; returns the quarantine.
 
-    Each topic is decoded once: the classified rows are persisted and both outputs are
-    written from them, so every message lands or is quarantined, never both.
+    The log is decoded once for all topics; the classified rows are persisted and every
+    output is written from them, so each message lands or is quarantined, never both.
     """
     from pyspark import StorageLevel
     prepare(spark)
     lake = Lake(run_folder(spark, "quarantine"))
     quarantine = f"{lake.base}/quarantine"
-    for feed in FEEDS:
-        classified = classify_feed(log_batch(spark, tables_dir, [feed.topic]), feed)
-        classified.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            (classified.filter(F.col("reason").isNull()).select(*feed.columns)
+    classified = classify_all(log_batch(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for feed in FEEDS:
+            (classified.filter((F.col("topic") == feed.topic) & F.col("reason").isNull())
+             .select(f"{feed.kind}.*").select(*feed.columns)
              .write.mode("append").parquet(lake.data(feed.topic)))
-            (classified.filter(F.col("reason").isNotNull())
-             .select("topic", "partition", "offset", "payload", "reason")
-             .write.mode("append").parquet(quarantine))
-        finally:
-            classified.unpersist()
+        (classified.filter(F.col("reason").isNotNull())
+         .select("topic", "partition", "offset", "payload", "reason")
+         .write.mode("append").parquet(quarantine))
+    finally:
+        classified.unpersist()
     schema = "topic string, partition int, offset bigint, payload string, reason string"
     return read_landed(spark, quarantine, spark.createDataFrame([], schema).schema)
 
