@@ -278,3 +278,272 @@ def speed_discrepancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return t.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("ticks"),
                                        F.avg(diff).alias("mean_abs_diff"),
                                        F.max(diff).alias("max_abs_diff"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference queries (DuckDB) for the reports above.
+#
+# They read one view per topic, named after it (``vehicle_data``, ...), holding every
+# decoded message of that topic with its envelope position: ``partition``, ``offset`` and
+# ``log_time`` (broker time), then the feed's columns; and ``feed_messages``, the raw log.
+
+_TOPICS = ("vehicle_data", "gps_data", "traffic_data", "weather_data", "emergency_data")
+
+
+def _first_delivered(topic: str, columns: str) -> str:
+    """SQL for one row per non-NULL id of ``topic``: the copy delivered first."""
+    return (f"(SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY id "
+            f"ORDER BY log_time, partition, \"offset\") AS copy FROM {topic} WHERE id IS NOT NULL) "
+            f"WHERE copy = 1)")
+
+
+def _all_topics(columns: str, source=lambda t: t) -> str:
+    return " UNION ALL ".join(f"SELECT '{t}' AS topic, {columns} FROM {source(t)}" for t in _TOPICS)
+
+
+# First-delivered copy of every (topic, id).
+DEDUP_FEED_RECORDS_SQL = "SELECT topic, id, vehicle_id, timestamp FROM (" + _all_topics(
+    "id, vehicle_id, timestamp", lambda t: _first_delivered(t, "id, vehicle_id, timestamp")) + ")"
+
+# Emergency records per type and status.
+INCIDENT_SUMMARY_SQL = f"""
+SELECT type, status, count(*) AS records, count(DISTINCT vehicle_id) AS vehicles
+FROM {_first_delivered('emergency_data', '*')} GROUP BY type, status
+"""
+
+# Fleet activity per UTC day and fuel type.
+DAILY_FLEET_REPORT_SQL = f"""
+SELECT CAST(timestamp AS DATE) AS day, fuel_type, count(DISTINCT vehicle_id) AS vehicles,
+       count(*) AS records, avg(CASE WHEN NOT isnan(speed) THEN speed END) AS mean_speed
+FROM {_first_delivered('vehicle_data', '*')} WHERE timestamp IS NOT NULL
+GROUP BY ALL
+"""
+
+# Air quality and temperature per UTC hour and weather condition.
+AIR_QUALITY_HOURLY_SQL = f"""
+SELECT date_trunc('hour', timestamp) AS hour, weather_condition, count(*) AS records,
+       avg(CASE WHEN NOT isnan(air_quality_index) THEN air_quality_index END) AS mean_aqi,
+       max(CASE WHEN NOT isnan(air_quality_index) THEN air_quality_index END) AS max_aqi,
+       avg(CASE WHEN NOT isnan(temperature) THEN temperature END) AS mean_temperature
+FROM {_first_delivered('weather_data', '*')} WHERE timestamp IS NOT NULL
+GROUP BY ALL
+"""
+
+# Sightings and distinct vehicles per camera and UTC hour.
+CAMERA_HOURLY_SIGHTINGS_SQL = f"""
+SELECT camera_id, date_trunc('hour', timestamp) AS hour, count(*) AS sightings,
+       count(DISTINCT vehicle_id) AS vehicles
+FROM {_first_delivered('traffic_data', '*')}
+WHERE camera_id IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY ALL
+"""
+
+# Vehicle records more than three population deviations from their vehicle's mean speed.
+SPEED_OUTLIERS_SQL = f"""
+WITH v AS (
+  SELECT * FROM {_first_delivered('vehicle_data', '*')}
+  WHERE vehicle_id IS NOT NULL AND speed IS NOT NULL AND NOT isnan(speed)
+), s AS (SELECT vehicle_id, avg(speed) AS mu, stddev_pop(speed) AS sd FROM v GROUP BY vehicle_id)
+SELECT id, vehicle_id, speed, (speed - mu) / sd AS z
+FROM v JOIN s USING (vehicle_id)
+WHERE sd > 0 AND abs(speed - mu) / sd > 3
+"""
+
+_LAT = "TRY_CAST(json_extract(location, '$[0]') AS DOUBLE)"
+_LON = "TRY_CAST(json_extract(location, '$[1]') AS DOUBLE)"
+
+# Incidents per 0.01-degree cell.
+INCIDENT_GRID_HOTSPOTS_SQL = f"""
+WITH e AS (
+  SELECT vehicle_id, {_LAT} AS lat, {_LON} AS lon
+  FROM {_first_delivered('emergency_data', '*')}
+  WHERE type IS NOT NULL AND type <> 'None'
+)
+SELECT CAST(floor(lat * 100) AS BIGINT) AS cell_lat, CAST(floor(lon * 100) AS BIGINT) AS cell_lon,
+       count(*) AS incidents, count(DISTINCT vehicle_id) AS vehicles
+FROM e WHERE lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY ALL
+"""
+
+# Minutes from first Active report to first later Resolved report, per incident.
+INCIDENT_RESOLUTION_TIME_SQL = f"""
+WITH e AS (
+  SELECT * FROM {_first_delivered('emergency_data', '*')}
+  WHERE incident_id IS NOT NULL AND timestamp IS NOT NULL AND status IS NOT NULL
+), o AS (
+  SELECT incident_id, timestamp AS opened, type FROM (
+    SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY timestamp, id) AS n
+    FROM e WHERE status = 'Active') WHERE n = 1
+), r AS (
+  SELECT o.incident_id, min(e.timestamp) AS resolved
+  FROM o JOIN e ON e.incident_id = o.incident_id AND e.status = 'Resolved' AND e.timestamp >= o.opened
+  GROUP BY o.incident_id
+)
+SELECT incident_id, type, opened, resolved,
+       (epoch_us(resolved) - epoch_us(opened)) / 60000000.0 AS minutes_open
+FROM o JOIN r USING (incident_id)
+"""
+
+_ALL_VEHICLE_IDS = "(" + _all_topics("vehicle_id, timestamp") + ")"
+
+# The ten vehicle ids with the most records.
+BUSIEST_VEHICLES_TOP10_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY records DESC, vehicle_id) AS INTEGER) AS rank, vehicle_id, records
+FROM (SELECT vehicle_id, count(*) AS records FROM {_ALL_VEHICLE_IDS}
+      WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id)
+ORDER BY records DESC, vehicle_id LIMIT 10
+"""
+
+# Normal forms written in several ways.
+VEHICLE_ID_VARIANTS_SQL = f"""
+SELECT lower(regexp_replace(vehicle_id, '^\\s+|\\s+$', '', 'g')) AS normal_id,
+       count(DISTINCT vehicle_id) AS spellings, count(*) AS records
+FROM {_ALL_VEHICLE_IDS} WHERE vehicle_id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT vehicle_id) >= 2
+"""
+
+# Vehicles with several (make, model, year, fuel_type) combinations.
+VEHICLE_ATTRIBUTE_CONFLICTS_SQL = """
+SELECT vehicle_id, count(*) AS variants, sum(n) AS records
+FROM (SELECT vehicle_id, make, model, year, fuel_type, count(*) AS n FROM vehicle_data
+      WHERE vehicle_id IS NOT NULL GROUP BY ALL)
+GROUP BY vehicle_id HAVING count(*) >= 2
+"""
+
+_TICKS_OF_VEHICLES = """
+WITH t AS (SELECT DISTINCT vehicle_id, timestamp FROM vehicle_data
+           WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL),
+g AS (SELECT vehicle_id, timestamp,
+             (epoch_us(timestamp) - epoch_us(lag(timestamp) OVER (PARTITION BY vehicle_id ORDER BY timestamp))) / 1e6 AS gap
+      FROM t)
+"""
+
+# Gaps between consecutive distinct readings per vehicle.
+TICK_GAPS_SQL = _TICKS_OF_VEHICLES + """
+SELECT vehicle_id, count(*) AS ticks, min(gap) AS min_gap_s, max(gap) AS max_gap_s,
+       count(*) FILTER (WHERE gap < 30 OR gap > 60) AS off_gaps
+FROM g GROUP BY vehicle_id
+"""
+
+# Sessions split at silences longer than 10 minutes.
+VEHICLE_SESSIONS_SQL = _TICKS_OF_VEHICLES + """,
+s AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 600 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY vehicle_id ORDER BY timestamp) AS session FROM g)
+SELECT vehicle_id, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS readings
+FROM s GROUP BY vehicle_id, session
+"""
+
+
+def _null_profile_sql() -> str:
+    from fleetlake.feeds import FEEDS
+    parts = [f"SELECT '{f.topic}' AS topic, '{c}' AS column_name, count(*) AS total_rows, "
+             f"count(*) - count(\"{c}\") AS null_rows FROM {f.topic}"
+             for f in FEEDS for c in f.columns]
+    return "\nUNION ALL ".join(parts)
+
+
+# NULL values per topic and feed column.
+FEED_QUALITY_REPORT_SQL = _null_profile_sql()
+
+_LATE = "(epoch_us(log_time) - epoch_us(timestamp)) / 1e6"
+
+# Lateness of each topic's messages behind their payload time.
+DELIVERY_LATENESS_SQL = f"""
+SELECT topic, count(*) AS rows, count(*) FILTER (WHERE timestamp IS NULL) AS undated,
+       count(*) FILTER (WHERE {_LATE} > 120) AS late_rows, max({_LATE}) AS max_lateness_s,
+       avg({_LATE}) AS mean_lateness_s
+FROM ({_all_topics('log_time, timestamp')}) GROUP BY topic
+"""
+
+# Repeated deliveries per topic, from the raw log.
+DUPLICATE_DELIVERIES_SQL = """
+WITH e AS (SELECT topic, partition, "offset", count(*) AS copies, any_value(key) AS key,
+                  any_value(value) AS value FROM feed_messages GROUP BY ALL),
+kv AS (SELECT topic, key, value, count(*) AS positions FROM e GROUP BY ALL)
+SELECT topic, sum(copies) AS messages, count(DISTINCT key) AS distinct_keys,
+       sum(copies - 1) AS repeated_rows,
+       (SELECT sum(positions - 1) FROM kv WHERE kv.topic = e.topic) AS resent
+FROM e GROUP BY topic
+"""
+
+_ENTRIES = ("(SELECT DISTINCT * FROM (" + _all_topics('partition, "offset", log_time, vehicle_id, timestamp')
+            + ") WHERE timestamp IS NOT NULL)")
+
+# Records more than 2 minutes behind the newest payload time seen before them on the topic.
+LATE_RECORDS_SQL = f"""
+WITH r AS (
+  SELECT topic, partition, "offset", timestamp,
+         max(timestamp) OVER (PARTITION BY topic ORDER BY log_time, partition, "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM (SELECT DISTINCT topic, partition, "offset", log_time, timestamp FROM {_ENTRIES})
+)
+SELECT topic, partition, "offset", timestamp, (epoch_us(newest) - epoch_us(timestamp)) / 1e6 AS behind_s
+FROM r WHERE (epoch_us(newest) - epoch_us(timestamp)) / 1e6 > 120
+"""
+
+# Records delivered after a later-timed record of the same vehicle, per topic.
+OUT_OF_ORDER_DELIVERY_SQL = f"""
+WITH e AS (SELECT * FROM {_ENTRIES} WHERE vehicle_id IS NOT NULL)
+SELECT topic, count(*) AS records,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM e AS b WHERE b.topic = e.topic AND b.vehicle_id = e.vehicle_id
+           AND b.log_time < e.log_time AND b.timestamp > e.timestamp)) AS out_of_order
+FROM e GROUP BY topic
+"""
+
+_TICK_PICKS = """
+WITH r AS (""" + " UNION ALL ".join(
+    f"SELECT '{t}' AS topic, id, vehicle_id, timestamp, "
+    + ", ".join(f"{c} AS {c}" if c in cols else f"NULL AS {c}"
+                for c in ("speed", "camera_id", "weather_condition", "air_quality_index", "type"))
+    + " FROM " + _first_delivered(t, "*")
+    for t, cols in (("vehicle_data", {"speed"}), ("gps_data", {"speed"}), ("traffic_data", {"camera_id"}),
+                    ("weather_data", {"weather_condition", "air_quality_index"}),
+                    ("emergency_data", {"type"}))) + """),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id, timestamp, topic ORDER BY id) AS n
+                     FROM r WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL) WHERE n = 1),
+k AS (
+  SELECT vehicle_id, timestamp,
+    max(speed) FILTER (WHERE topic = 'vehicle_data') AS vehicle_speed,
+    max(speed) FILTER (WHERE topic = 'gps_data') AS gps_speed,
+    max(camera_id) FILTER (WHERE topic = 'traffic_data') AS camera_id,
+    max(weather_condition) FILTER (WHERE topic = 'weather_data') AS weather_condition,
+    max(air_quality_index) FILTER (WHERE topic = 'weather_data') AS air_quality_index,
+    max(type) FILTER (WHERE topic = 'emergency_data') AS incident_type,
+    CAST(count(*) AS INTEGER) AS feeds,
+    bool_or(topic = 'vehicle_data') AS has_vehicle, bool_or(topic = 'gps_data') AS has_gps,
+    bool_or(topic = 'traffic_data') AS has_traffic, bool_or(topic = 'weather_data') AS has_weather,
+    bool_or(topic = 'emergency_data') AS has_emergency
+  FROM p GROUP BY vehicle_id, timestamp)
+"""
+
+# One wide row per (vehicle, payload time).
+TICK_ASSEMBLY_SQL = _TICK_PICKS + """
+SELECT vehicle_id, timestamp, vehicle_speed, gps_speed, camera_id, weather_condition,
+       air_quality_index, incident_type, feeds FROM k
+"""
+
+# Ticks missing from some feeds.
+INCOMPLETE_TICKS_SQL = _TICK_PICKS + """
+SELECT vehicle_id, timestamp, list_sort(list_filter([
+  CASE WHEN NOT has_vehicle THEN 'vehicle_data' END, CASE WHEN NOT has_gps THEN 'gps_data' END,
+  CASE WHEN NOT has_traffic THEN 'traffic_data' END, CASE WHEN NOT has_weather THEN 'weather_data' END,
+  CASE WHEN NOT has_emergency THEN 'emergency_data' END], lambda x: x IS NOT NULL)) AS missing
+FROM k WHERE feeds BETWEEN 1 AND 4
+"""
+
+# Incident types per weather condition at ticks with both records.
+INCIDENTS_BY_WEATHER_SQL = _TICK_PICKS + """
+SELECT weather_condition, incident_type, count(*) AS ticks,
+       count(*) / sum(count(*)) OVER (PARTITION BY weather_condition) AS share
+FROM k WHERE has_weather AND has_emergency GROUP BY weather_condition, incident_type
+"""
+
+# Vehicle against GPS speed at the same tick.
+SPEED_DISCREPANCY_SQL = _TICK_PICKS + """
+SELECT vehicle_id, count(*) AS ticks, avg(abs(vehicle_speed - gps_speed)) AS mean_abs_diff,
+       max(abs(vehicle_speed - gps_speed)) AS max_abs_diff
+FROM k WHERE vehicle_speed IS NOT NULL AND gps_speed IS NOT NULL
+  AND NOT isnan(vehicle_speed) AND NOT isnan(gps_speed)
+GROUP BY vehicle_id
+"""

@@ -302,3 +302,43 @@ __all__ = [
     "batch_backfill_feeds", "lake_catalog", "lake_layout", "lake_sql", "location_pair",
     "payload_text", "topic_source", "vehicle_activity",
 ]
+
+
+# ---------------------------------------------------------------------------------------
+# Reference queries (DuckDB) over the decoded per-topic views described in
+# :mod:`fleetlake.plans.feed_reports`.
+
+def _feed_columns_sql(feed: Feed) -> str:
+    return "SELECT " + ", ".join(f'"{c}"' for c in feed.columns) + f" FROM {feed.topic}"
+
+
+# Landed rows of each feed: every decoded message, in schema order.
+INGEST_VEHICLE_SQL = _feed_columns_sql(VEHICLE)
+INGEST_GPS_SQL = _feed_columns_sql(GPS)
+INGEST_TRAFFIC_SQL = _feed_columns_sql(TRAFFIC)
+INGEST_WEATHER_SQL = _feed_columns_sql(WEATHER)
+INGEST_EMERGENCY_SQL = _feed_columns_sql(EMERGENCY)
+FLATTEN_RECORD_SQL = INGEST_EMERGENCY_SQL
+
+# Rows landed per feed.
+INGEST_ALL_FEEDS_SQL = " UNION ALL ".join(
+    f"SELECT '{f.topic}' AS topic, count(*) AS landed_rows FROM {f.topic}" for f in FEEDS)
+
+# Qualified vehicle columns.
+FEED_ALIAS_SQL = "SELECT vehicle.id, vehicle.vehicle_id, vehicle.timestamp, vehicle.speed FROM vehicle_data AS vehicle"
+
+# Per-vehicle activity of the landed vehicle table.
+VEHICLE_ACTIVITY_REFERENCE_SQL = VEHICLE_ACTIVITY_SQL
+
+# Vehicle records joined to weather records of the same tick.
+LAKE_SQL_REFERENCE_SQL = VEHICLE_WEATHER_SQL
+
+# Timestamps as ISO text with six fraction digits.
+ISO_TIMESTAMP_SQL = "SELECT id, timestamp, strftime(timestamp, '%Y-%m-%dT%H:%M:%S.%f') AS iso_text FROM vehicle_data"
+
+# Location text unpacked into its two numbers.
+LOCATION_PAIR_SQL = """
+SELECT id, location, TRY_CAST(json_extract(location, '$[0]') AS DOUBLE) AS latitude,
+       TRY_CAST(json_extract(location, '$[1]') AS DOUBLE) AS longitude
+FROM vehicle_data
+"""

@@ -132,3 +132,79 @@ def incident_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("latest.type").alias("type"), F.col("latest.status").alias("status"),
                     "first_seen", "last_seen",
                     F.coalesce("ids", F.lit(0)).cast("long").alias("reports")))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference queries (DuckDB) for the final tables above, over the decoded per-topic views
+# described in :mod:`fleetlake.plans.feed_reports` and the raw ``feed_messages`` log.
+
+# Readings and speeds per vehicle and UTC hour.
+HOURLY_SPEED_STREAM_SQL = """
+SELECT vehicle_id, date_trunc('hour', timestamp) AS window_start,
+       date_trunc('hour', timestamp) + INTERVAL 1 HOUR AS window_end, count(*) AS readings,
+       avg(CASE WHEN NOT isnan(speed) THEN speed END) AS mean_speed, max(speed) AS max_speed
+FROM vehicle_data WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY ALL
+"""
+
+# Messages and bytes per topic and minute of broker time.
+FEED_RATE_PER_MINUTE_SQL = """
+SELECT topic, date_trunc('minute', timestamp) AS minute, count(*) AS messages,
+       sum(coalesce(octet_length(value), 0)) AS bytes
+FROM feed_messages GROUP BY ALL
+"""
+
+# First arrival of each vehicle in the destination region.
+ARRIVAL_EVENTS_STREAM_SQL = """
+WITH v AS (
+  SELECT vehicle_id, id, timestamp, TRY_CAST(json_extract(location, '$[0]') AS DOUBLE) AS latitude,
+         TRY_CAST(json_extract(location, '$[1]') AS DOUBLE) AS longitude
+  FROM vehicle_data WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL
+)
+SELECT vehicle_id, id, timestamp AS arrived_at, latitude, longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY timestamp, id) AS n
+  FROM v WHERE latitude >= 52.4862 AND longitude <= -1.8904) WHERE n = 1
+"""
+
+# One alert per active incident record, from its first delivery.
+ACTIVE_INCIDENT_ALERTS_STREAM_SQL = """
+SELECT id, incident_id, vehicle_id, type, timestamp, log_time AS received_at,
+       (epoch_us(log_time) - epoch_us(timestamp)) / 1e6 AS delay_s
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_time) AS n FROM emergency_data
+      WHERE id IS NOT NULL AND timestamp IS NOT NULL AND status = 'Active'
+        AND type IS NOT NULL AND type <> 'None')
+WHERE n = 1
+"""
+
+# Vehicle and weather records of one tick delivered at most 10 minutes apart.
+VEHICLE_WEATHER_JOIN_STREAM_SQL = """
+SELECT DISTINCT v.vehicle_id, v.timestamp, v.id AS vehicle_record_id, w.id AS weather_record_id,
+       v.speed, w.weather_condition
+FROM vehicle_data v JOIN weather_data w
+  ON v.vehicle_id = w.vehicle_id AND v.timestamp = w.timestamp
+ AND abs(epoch_us(v.log_time) - epoch_us(w.log_time)) <= 600000000
+WHERE v.id IS NOT NULL AND w.id IS NOT NULL
+"""
+
+# Current state per vehicle.
+VEHICLE_LATEST_STATE_SQL = """
+WITH v AS (SELECT * FROM vehicle_data WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY vehicle_id ORDER BY timestamp DESC, id DESC NULLS LAST, location DESC NULLS LAST,
+        speed DESC NULLS LAST) AS n FROM v) WHERE n = 1),
+c AS (SELECT vehicle_id, count(DISTINCT id) AS updates FROM v GROUP BY vehicle_id)
+SELECT vehicle_id, timestamp AS last_time, id, location, speed, updates FROM l JOIN c USING (vehicle_id)
+"""
+
+# Current status per reported incident.
+INCIDENT_STATUS_UPSERT_SQL = """
+WITH e AS (SELECT * FROM emergency_data WHERE incident_id IS NOT NULL AND timestamp IS NOT NULL
+           AND type IS NOT NULL AND type <> 'None'),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY incident_id ORDER BY timestamp DESC, id DESC NULLS LAST, vehicle_id DESC NULLS LAST,
+        type DESC NULLS LAST, status DESC NULLS LAST) AS n FROM e) WHERE n = 1),
+c AS (SELECT incident_id, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+             count(DISTINCT id) AS reports FROM e GROUP BY incident_id)
+SELECT incident_id, l.vehicle_id, l.type, l.status, first_seen, last_seen, reports
+FROM l JOIN c USING (incident_id)
+"""

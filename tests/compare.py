@@ -81,3 +81,14 @@ def assert_same(spark_df, expected: tuple[list[str], list[tuple]], rel: float =
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     bad = [(x, y) for x, y in zip(g, e) if not close(x, y, rel)]
     assert not bad, f"{len(bad)} of {len(g)} rows differ, first: {bad[:3]}"
+
+
+def duck_views(sql: str, views: dict[str, str]) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` in DuckDB over Parquet folders or files registered as named views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name, path in views.items():
+        pattern = path if path.endswith(".parquet") else f"{path}/*.parquet"
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+    rel = con.sql(sql)
+    return list(rel.columns), rel.fetchall()
