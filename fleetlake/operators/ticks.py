@@ -26,12 +26,13 @@ SOURCE_FIELDS = ("id", "vehicle_id", "timestamp", "speed", "camera_id", "weather
                  "air_quality_index", "type")
 
 
-def tick_picks(records: DataFrame) -> DataFrame:
-    """Per (vehicle_id, timestamp): one struct column per feed kind (NULL when absent)."""
+def tick_picks(records: DataFrame, fields=TICK_FIELDS) -> DataFrame:
+    """Per (vehicle_id, timestamp): one struct column per feed kind (NULL when absent),
+    holding the record id and ``fields`` ((feed, output, source column) triples)."""
     r = records.filter(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
     picks = []
     for feed in TICK_FEEDS:
-        src = [F.col(s).alias(out) for f, out, s in TICK_FIELDS if f is feed]
+        src = [F.col(s).alias(out) for f, out, s in fields if f is feed]
         picks.append(F.min(F.when(F.col("topic") == feed.topic,
                                   F.struct(F.col("id").alias("id"), *src))).alias(feed.kind))
     return r.groupBy("vehicle_id", "timestamp").agg(*picks)
