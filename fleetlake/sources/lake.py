@@ -164,3 +164,23 @@ def replace_table(df: DataFrame, table: str, folder: str) -> None:
         spark.catalog.refreshTable(table)
     else:
         spark.catalog.createTable(table, path=folder, source="parquet")
+
+
+DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def compact(spark: SparkSession, source: str, schema: T.StructType, table: str, folder: str,
+            target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
+    """Rewrite the rows of the landed folder ``source`` (read through its sink log) into at
+    most ``bytes / target_bytes + 1`` files under the new ``folder``, and point catalog table
+    ``table`` at them in one step.
+
+    Readers of the table see the old files or the new ones, never a mix.  The landed folder
+    itself is not touched, so a streaming ingest appending to it keeps running.  The rewrite
+    merges input splits without a shuffle (``coalesce``).  Returns the compacted rows.
+    """
+    snapshot = read_landed(spark, source, schema)
+    size = fs.total_bytes(spark, source)
+    files = max(1, -(-size // target_bytes))
+    replace_table(snapshot.coalesce(files), table, folder)
+    return spark.table(table)
