@@ -58,3 +58,12 @@ def encoded_field(name: str, dtype: T.DataType, column: Column) -> Column:
     if name == "location" and isinstance(dtype, T.StringType):
         return F.from_json(column, "array<double>")
     return column
+
+
+def object_keys(text: Column) -> Column:
+    """Top-level field names of a JSON object, NULL when the text is not one JSON object.
+
+    Parsed by the same lenient reader as :func:`decode_record` (``NaN`` and other
+    non-numeric numbers allowed), so "is an object" means the same here as when decoding.
+    """
+    return F.map_keys(F.from_json(text, "map<string,string>"))

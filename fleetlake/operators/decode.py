@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from fleetlake.feeds import FEEDS, Feed
 from fleetlake.functions.codec import (CORRUPT_FIELD, decode_record, decode_record_flagged,
-                                       payload_text)
+                                       object_keys, payload_text)
 
 # Envelope columns a caller may keep beside the record; the broker time is renamed so that
 # it never clashes with the payload's own ``timestamp``.
@@ -114,7 +114,7 @@ def classify_feed(log: DataFrame, feed: Feed) -> DataFrame:
     text = payload_text(F.col("value"))
     decoded = decode_feed_flagged(log, feed, meta=("topic", "partition", "offset", "value"))
     reason = (F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit("null_value"))
-              .when(F.col("malformed") & F.json_object_keys(text).isNull(), F.lit("not_object"))
+              .when(F.col("malformed") & object_keys(text).isNull(), F.lit("not_object"))
               .when(F.col("malformed"), F.lit("malformed_field"))
               .when(F.col("id").isNull() | F.col("vehicle_id").isNull() | F.col("timestamp").isNull(),
                     F.lit("missing_required")))
@@ -139,7 +139,7 @@ def classify_all(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
                                   F.col(f"{f.kind}.id").isNull() | F.col(f"{f.kind}.vehicle_id").isNull()
                                   | F.col(f"{f.kind}.timestamp").isNull()) for f in feeds])
     reason = (F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit("null_value"))
-              .when(malformed & F.json_object_keys(text).isNull(), F.lit("not_object"))
+              .when(malformed & object_keys(text).isNull(), F.lit("not_object"))
               .when(malformed, F.lit("malformed_field"))
               .when(missing, F.lit("missing_required")))
     return decoded.select("topic", "partition", "offset", text.alias("payload"),

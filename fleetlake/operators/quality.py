@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS, WATERMARK_SECONDS, Feed
-from fleetlake.functions.codec import payload_text
+from fleetlake.functions.codec import object_keys, payload_text
 from fleetlake.operators.ordered import running
 
 
@@ -78,7 +78,7 @@ def unknown_fields(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
     Field names compare case-sensitively; payloads that are not one JSON object are skipped.
     """
-    keys = F.json_object_keys(payload_text(F.col("value")))
+    keys = object_keys(payload_text(F.col("value")))
     known = F.coalesce(*[F.when(F.col("topic") == f.topic,
                                 F.array(*[F.lit(c) for c in f.columns])) for f in feeds])
     fields = F.array_except(F.array_distinct(keys), known)

@@ -342,3 +342,9 @@ SELECT id, location, TRY_CAST(json_extract(location, '$[0]') AS DOUBLE) AS latit
        TRY_CAST(json_extract(location, '$[1]') AS DOUBLE) AS longitude
 FROM vehicle_data
 """
+
+# Key text, position and broker time of every traffic message in the raw log.
+TOPIC_SOURCE_SQL = """
+SELECT CAST(key AS VARCHAR) AS key, partition, "offset", timestamp
+FROM feed_messages WHERE topic = 'traffic_data'
+"""

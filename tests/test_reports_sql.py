@@ -59,6 +59,7 @@ CASES = [
     (lj.iso_timestamp, lj.ISO_TIMESTAMP_SQL),
     (lj.location_pair, lj.LOCATION_PAIR_SQL),
     (lj.batch_backfill_feeds, lj.INGEST_ALL_FEEDS_SQL),
+    (lj.topic_source, lj.TOPIC_SOURCE_SQL),
 ]
 
 _VIEWS: dict[str, dict[str, str]] = {}
