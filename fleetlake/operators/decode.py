@@ -144,3 +144,10 @@ def classify_all(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
               .when(missing, F.lit("missing_required")))
     return decoded.select("topic", "partition", "offset", text.alias("payload"),
                           *[F.col(f.kind) for f in feeds], reason.alias("reason"))
+
+
+def feed_relations(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:
+    """Each feed's decoded rows as a relation aliased by its kind (``vehicle``, ``gps``,
+    ...), so columns can be selected by qualified name (``vehicle.speed``); rows unchanged.
+    Works on batch and streaming logs alike."""
+    return {f.kind: decode_feed(log.filter(F.col("topic") == f.topic), f).alias(f.kind) for f in feeds}

@@ -13,12 +13,13 @@ from fleetlake.functions.codec import decode_record
 from fleetlake.functions.codec import payload_text as payload_text_of
 from fleetlake.functions.geo import unpack_latitude, unpack_location, unpack_longitude
 from fleetlake.functions.times import iso_text
-from fleetlake.operators.decode import classify_all, decode_feed, decode_feed_flagged
+from fleetlake.operators.decode import (classify_all, decode_feed, decode_feed_flagged,
+                                        feed_relations)
 from fleetlake.operators.messages import encode_feed
 from fleetlake.plans.tables import feed_rows, log_batch, message_log, prepare
 from fleetlake.session import run_folder
-from fleetlake.sources.lake import (Lake, catalog_columns, read_feed, read_landed, refresh,
-                                    register, replace_table)
+from fleetlake.sources.lake import (Lake, catalog_columns, query, read_feed, read_landed,
+                                    refresh, register, replace_table)
 from fleetlake.sources.message_log import read_log
 from fleetlake.streaming.ingest import catch_up, feed_stream, wait_all
 from fleetlake.sources.lake import land
@@ -115,8 +116,7 @@ GROUP BY w.weather_condition
 def lake_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the feeds, register them and run :data:`VEHICLE_WEATHER_SQL` over the tables."""
     lake = land_all(spark, tables_dir, "lake-sql")
-    register(spark, lake, [VEHICLE, WEATHER])
-    return spark.sql(VEHICLE_WEATHER_SQL)
+    return query(spark, lake, VEHICLE_WEATHER_SQL, [VEHICLE, WEATHER])
 
 
 # Per-vehicle activity over the registered landed vehicle table.
@@ -171,7 +171,7 @@ def feed_alias(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded feeds named ``vehicle``, ``gps``, ``traffic``, ``weather``, ``emergency``;
     selects vehicle columns by qualified name."""
     prepare(spark)
-    rel = {f.kind: feed_rows(spark, tables_dir, f).alias(f.kind) for f in FEEDS}
+    rel = feed_relations(log_batch(spark, tables_dir))
     return rel["vehicle"].select("vehicle.id", "vehicle.vehicle_id", "vehicle.timestamp",
                                  "vehicle.speed")
 

@@ -12,6 +12,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions sized by measured bytes rather than a fixed count.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Streaming state (per-key latest records, seen ids, join buffers) kept in RocksDB on
+    # local disk and checkpointed incrementally, instead of in executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

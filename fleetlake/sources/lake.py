@@ -184,3 +184,11 @@ def compact(spark: SparkSession, source: str, schema: T.StructType, table: str,
     files = max(1, -(-size // target_bytes))
     replace_table(snapshot.coalesce(files), table, folder)
     return spark.table(table)
+
+
+def query(spark: SparkSession, lake: Lake, sql: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Run ``sql`` over the lake's landed feeds, registered and refreshed as tables named
+    after their topics, so the query sees every batch committed so far."""
+    tables = register(spark, lake, feeds)
+    refresh(spark, tables)
+    return spark.sql(sql)

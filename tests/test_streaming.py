@@ -96,3 +96,30 @@ def test_all_feeds_land_concurrently(spark, tables, scratch):
     for feed in FEEDS:
         assert read_feed(spark, lake, feed).count() == log.filter(F.col("topic") == feed.topic).count()
     assert read_feed(spark, lake, WEATHER).columns == WEATHER.columns
+
+
+def test_latest_state_ignores_order_late_records_and_replays(spark, scratch):
+    from fleetlake.streaming import live
+    from fleetlake.streaming.tables import KeyedTable, upsert_stream
+
+    log = FileLog(f"{scratch}/log")
+    newer = [_message("n1", "2026-05-04T12:00:00", offset=0), _message("n2", "2026-05-04T12:05:00", offset=1)]
+    older = [_message("o1", "2026-05-04T09:00:00", offset=2)]
+    # Newest records first, then a late one, then the first wave again as a replay.
+    for wave in (newer, older, newer):
+        _append(spark, log.folder, wave)
+    state = live.latest_by_key(feed_stream(spark, log, VEHICLE, watermark=None, max_per_trigger=1),
+                               "vehicle_id", ["location", "speed"])
+    ids = live.distinct_ids(feed_stream(spark, log, VEHICLE, watermark=None, max_per_trigger=1), "vehicle_id")
+    st = KeyedTable(f"{scratch}/state", ("vehicle_id",), state.schema)
+    it = KeyedTable(f"{scratch}/ids", ("vehicle_id",), ids.schema)
+    wait_all([upsert_stream(state, st, f"{scratch}/c1", trigger={"availableNow": True}),
+              upsert_stream(ids, it, f"{scratch}/c2", trigger={"availableNow": True})])
+    row = st.read(spark).first()
+    assert row["latest"]["id"] == "n2" and row["last_seen"] == dt.datetime(2026, 5, 4, 12, 5)
+    assert row["first_seen"] == dt.datetime(2026, 5, 4, 9, 0)
+    assert it.read(spark).first()["ids"] == 3
+    # Re-applying the newest version's rows as another batch changes nothing.
+    before = st.read(spark).collect()
+    st.apply(st.read(spark), 99)
+    assert st.read(spark).collect() == before
