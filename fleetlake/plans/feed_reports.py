@@ -281,7 +281,7 @@ def speed_discrepancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference queries (DuckDB) for the reports above.
+# Check queries (DuckDB) for the reports above.
 #
 # They read one view per topic, named after it (``vehicle_data``, ...), holding every
 # decoded message of that topic with its envelope position: ``partition``, ``offset`` and

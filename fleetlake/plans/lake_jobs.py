@@ -305,7 +305,7 @@ __all__ = [
 
 
 # ---------------------------------------------------------------------------------------
-# Reference queries (DuckDB) over the decoded per-topic views described in
+# Check queries (DuckDB) over the decoded per-topic views described in
 # :mod:`fleetlake.plans.feed_reports`.
 
 def _feed_columns_sql(feed: Feed) -> str:
@@ -328,10 +328,10 @@ INGEST_ALL_FEEDS_SQL = " UNION ALL ".join(
 FEED_ALIAS_SQL = "SELECT vehicle.id, vehicle.vehicle_id, vehicle.timestamp, vehicle.speed FROM vehicle_data AS vehicle"
 
 # Per-vehicle activity of the landed vehicle table.
-VEHICLE_ACTIVITY_REFERENCE_SQL = VEHICLE_ACTIVITY_SQL
+VEHICLE_ACTIVITY_CHECK_SQL = VEHICLE_ACTIVITY_SQL
 
 # Vehicle records joined to weather records of the same tick.
-LAKE_SQL_REFERENCE_SQL = VEHICLE_WEATHER_SQL
+LAKE_SQL_CHECK_SQL = VEHICLE_WEATHER_SQL
 
 # Timestamps as ISO text with six fraction digits.
 ISO_TIMESTAMP_SQL = "SELECT id, timestamp, strftime(timestamp, '%Y-%m-%dT%H:%M:%S.%f') AS iso_text FROM vehicle_data"

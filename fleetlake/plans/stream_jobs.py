@@ -135,7 +135,7 @@ def incident_status_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference queries (DuckDB) for the final tables above, over the decoded per-topic views
+# Check queries (DuckDB) for the final tables above, over the decoded per-topic views
 # described in :mod:`fleetlake.plans.feed_reports` and the raw ``feed_messages`` log.
 
 # Readings and speeds per vehicle and UTC hour.

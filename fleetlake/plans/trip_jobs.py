@@ -1,7 +1,7 @@
 """Jobs over wide readings and planned journeys: splitting readings into feed messages,
 arrival, the cut at arrival, and journey reconstruction.
 
-Each job with a stated result has a reference query beside it, written for DuckDB over the
+Each job with a stated result has a check query beside it, written for DuckDB over the
 same tables registered as views under their names; the tests compare the two.
 """
 

@@ -1,6 +1,6 @@
-"""Feed reports, streaming jobs and lake jobs against reference SQL in DuckDB.
+"""Feed reports, streaming jobs and lake jobs against check SQL in DuckDB.
 
-The reference queries read the decoded messages of each topic (Spark's decode, which
+The check queries read the decoded messages of each topic (Spark's decode, which
 ``test_codec`` checks against an independent decoder) and the raw log.
 """
 
@@ -54,8 +54,8 @@ CASES = [
     (lj.flatten_record, lj.FLATTEN_RECORD_SQL),
     (lj.ingest_all_feeds, lj.INGEST_ALL_FEEDS_SQL),
     (lj.feed_alias, lj.FEED_ALIAS_SQL),
-    (lj.vehicle_activity, lj.VEHICLE_ACTIVITY_REFERENCE_SQL),
-    (lj.lake_sql, lj.LAKE_SQL_REFERENCE_SQL),
+    (lj.vehicle_activity, lj.VEHICLE_ACTIVITY_CHECK_SQL),
+    (lj.lake_sql, lj.LAKE_SQL_CHECK_SQL),
     (lj.iso_timestamp, lj.ISO_TIMESTAMP_SQL),
     (lj.location_pair, lj.LOCATION_PAIR_SQL),
     (lj.batch_backfill_feeds, lj.INGEST_ALL_FEEDS_SQL),
@@ -85,5 +85,5 @@ def views(spark, tables, scratch):
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables, views, scale, job, sql):
+def test_matches_check_sql(spark, tables, views, scale, job, sql):
     assert_same(job(spark, tables[scale]), duck_views(sql, views(scale)), rel=1e-9)

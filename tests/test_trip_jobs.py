@@ -1,4 +1,4 @@
-"""Jobs over readings and journeys, compared with their reference SQL in DuckDB."""
+"""Jobs over readings and journeys, compared with their check SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -27,5 +27,5 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables, scale, job, sql):
+def test_matches_check_sql(spark, tables, scale, job, sql):
     assert_same(job(spark, tables[scale]), duck(sql, tables[scale]), rel=1e-9)
