@@ -18,11 +18,10 @@ from fleetlake.operators.decode import (classify_all, decode_feed, decode_feed_f
 from fleetlake.operators.messages import encode_feed
 from fleetlake.plans.tables import feed_rows, log_batch, message_log, prepare
 from fleetlake.session import run_folder
-from fleetlake.sources.lake import (Lake, catalog_columns, query, read_feed, read_landed,
-                                    refresh, register, replace_table)
+from fleetlake.sources.lake import (Lake, catalog_columns, land, query, read_feed,
+                                    read_landed, refresh, register, replace_table)
 from fleetlake.sources.message_log import read_log
 from fleetlake.streaming.ingest import catch_up, feed_stream, wait_all
-from fleetlake.sources.lake import land
 from fleetlake.streaming.runs import drain
 
 # ---------------------------------------------------------------------------------------

@@ -1,15 +1,17 @@
 """Keyed result tables that streaming queries upsert into, one version per micro-batch.
 
-Plain Parquet has no MERGE, so a keyed table is a folder of versions ``v=<batch id>``.
+Plain Parquet has no MERGE, so a keyed table is a folder of versions, one per micro-batch.
 Micro-batch ``n`` writes version ``n`` from the newest committed version below ``n`` and
-the batch's rows: a replayed batch rewrites the same version from the same input, so the
-table is exactly-once under ``foreachBatch``.  A version counts once its ``_SUCCESS``
-marker exists, so readers never see a half-written version.  With a table format such as
-Delta Lake or Iceberg the same ``apply`` becomes one ``MERGE INTO``.
+the batch's rows, into a new attempt folder ``v=<n>-<attempt>``: a replayed batch writes
+the same rows again from the same input, so the table is exactly-once under
+``foreachBatch`` and nothing is ever overwritten or deleted.  An attempt counts once its
+``_SUCCESS`` marker exists, so readers never see a half-written version.  With a table
+format such as Delta Lake or Iceberg the same ``apply`` becomes one ``MERGE INTO``.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -36,20 +38,13 @@ class KeyedTable:
     schema: T.StructType
     combine: Mapping[str, str] = field(default_factory=dict)
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        out = []
-        for name in fs.list_names(spark, self.root):
-            if name.startswith("v=") and name[2:].isdigit():
-                if fs.exists(spark, f"{self.root}/{name}/_SUCCESS"):
-                    out.append(int(name[2:]))
-        return sorted(out)
-
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The newest committed version (below ``before`` when given); empty if none."""
-        versions = [v for v in self._versions(spark) if before is None or v < before]
+        versions = {n: f for n, f in committed_attempts(spark, self.root, "v").items()
+                    if before is None or n < before}
         if not versions:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
+        return spark.read.schema(self.schema).parquet(f"{self.root}/{versions[max(versions)]}")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Write version ``batch_id``: the previous version merged with ``rows``."""
@@ -63,7 +58,19 @@ class KeyedTable:
         else:
             kept = previous.join(incoming.select(*self.keys).distinct(), list(self.keys), "left_anti")
             merged = kept.unionByName(incoming)
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        merged.write.parquet(f"{self.root}/v={batch_id}-{uuid.uuid4().hex}")
+
+
+def committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Per batch id, one committed attempt folder named ``<prefix>=<id>-<attempt>``."""
+    found: dict[int, str] = {}
+    for name in sorted(fs.list_names(spark, root)):
+        head, _, rest = name.partition("=")
+        batch = rest.split("-", 1)[0]
+        if head == prefix and batch.isdigit() and int(batch) not in found \
+                and fs.exists(spark, f"{root}/{name}/_SUCCESS"):
+            found[int(batch)] = name
+    return found
 
 
 def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str,
@@ -78,23 +85,21 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str,
 
 
 def append_new_keys(rows: DataFrame, root: str, keys: Sequence[str], batch_id: int) -> None:
-    """Append the rows whose ``keys`` are not yet in the table at ``root`` as partition
-    ``batch=<batch_id>``; earlier partitions decide what is new, so a replay is idempotent."""
+    """Append the rows whose ``keys`` are not yet in the table at ``root`` as a new attempt
+    folder of batch ``batch_id``; earlier batches decide what is new, so a replayed batch
+    writes the same rows and readers take one attempt per batch."""
     spark = rows.sparkSession
-    earlier = [n for n in fs.list_names(spark, root)
-               if n.startswith("batch=") and n[6:].isdigit() and int(n[6:]) < batch_id
-               and fs.exists(spark, f"{root}/{n}/_SUCCESS")]
+    earlier = [f for n, f in committed_attempts(spark, root, "batch").items() if n < batch_id]
     fresh = rows
     if earlier:
-        seen = spark.read.parquet(*[f"{root}/{n}" for n in earlier]).select(*keys)
+        seen = spark.read.parquet(*[f"{root}/{f}" for f in earlier]).select(*keys)
         fresh = rows.join(seen, list(keys), "left_anti")
-    fresh.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    fresh.write.parquet(f"{root}/batch={batch_id}-{uuid.uuid4().hex}")
 
 
 def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed partitions written by :func:`append_new_keys`."""
-    parts = [n for n in fs.list_names(spark, root)
-             if n.startswith("batch=") and fs.exists(spark, f"{root}/{n}/_SUCCESS")]
+    """All batches written by :func:`append_new_keys`, one committed attempt each."""
+    parts = list(committed_attempts(spark, root, "batch").values())
     if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{n}" for n in parts])
+    return spark.read.schema(schema).parquet(*[f"{root}/{p}" for p in parts])
