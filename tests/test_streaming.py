@@ -123,3 +123,17 @@ def test_latest_state_ignores_order_late_records_and_replays(spark, scratch):
     before = st.read(spark).collect()
     st.apply(st.read(spark), 99)
     assert st.read(spark).collect() == before
+
+
+def test_reads_go_through_the_sink_log(spark, scratch):
+    import glob
+    import shutil
+
+    log, lake = FileLog(f"{scratch}/log"), Lake(f"{scratch}/lake")
+    _append(spark, log.folder, [_message("a", "2026-05-04T10:00:00")])
+    catch_up(spark, log, lake, [VEHICLE])
+    # A stray copy of a landed file, as an outside tool might leave behind.
+    landed = glob.glob(f"{lake.data(VEHICLE.topic)}/part-*.parquet")[0]
+    shutil.copy(landed, f"{lake.data(VEHICLE.topic)}/stray-copy.parquet")
+    assert read_feed(spark, lake, VEHICLE).count() == 1
+    assert spark.read.parquet(f"{lake.data(VEHICLE.topic)}/*.parquet").count() == 2
