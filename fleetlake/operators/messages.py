@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import DEFAULT_VEHICLE_TYPE, FEEDS, GPS, Feed
-from fleetlake.functions.codec import encode_value, encoded_field
-from fleetlake.functions.geo import pack_location
+from fleetlake.functions.codec import decode_record, encode_value, encoded_field, payload_text
+from fleetlake.functions.geo import pack_location, unpack_location
 from fleetlake.functions.ids import record_id
 
 # Kinds of id made from one reading: one per feed record, plus the incident it reports.
@@ -85,3 +86,41 @@ def reading_messages(readings: DataFrame) -> DataFrame:
                              encode_value(fields).alias("value")))
     return (readings.select("reading_id", F.explode(F.array(*msgs)).alias("m"))
             .select("reading_id", "m.topic", "m.key", "m.value"))
+
+
+def round_trip_mismatches(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Per topic: decoded rows, and rows whose encode-then-decode copy differs in any column
+    (NULL equal to NULL, NaN equal to NaN, locations compared by their numbers).
+
+    One pass over the log for all topics: each payload is decoded against its own topic's
+    schema only, encoded and decoded again, each parse done once (``inline`` keeps the
+    decoded structs from being re-parsed by later expressions).
+    """
+    text = payload_text(F.col("value"))
+    rows = log.filter(F.col("topic").isin([f.topic for f in feeds]))
+    first = rows.select("topic", F.inline(F.array(F.struct(
+        *[F.when(F.col("topic") == f.topic, decode_record(text, f.schema)).alias(f.kind) for f in feeds]))))
+    encoded = [F.when(F.col("topic") == f.topic, encode_value(
+        [(c.name, encoded_field(c.name, c.dataType, F.col(f"{f.kind}.{c.name}"))) for c in f.schema.fields]))
+        for f in feeds]
+    with_text = first.select("topic", *[f.kind for f in feeds], F.coalesce(*encoded).alias("_json"))
+    second = with_text.select("topic", *[f.kind for f in feeds], F.inline(F.array(F.struct(
+        *[F.when(F.col("topic") == f.topic, decode_record(F.col("_json"), f.schema)).alias(f"back_{f.kind}")
+          for f in feeds]))))
+
+    def same(f: Feed):
+        checks = []
+        for c in f.columns:
+            a, b = F.col(f"{f.kind}.{c}"), F.col(f"back_{f.kind}.{c}")
+            if c == "location":
+                a, b = unpack_location(a), unpack_location(b)
+            checks.append(a.eqNullSafe(b))
+        return reduce(lambda x, y: x & y, checks)
+
+    agrees = F.coalesce(*[F.when(F.col("topic") == f.topic, same(f)) for f in feeds])
+    counts = second.groupBy("topic").agg(F.count(F.lit(1)).alias("records"),
+                                         F.count(F.when(~agrees, 1)).alias("mismatches"))
+    topics = log.sparkSession.createDataFrame([(f.topic,) for f in feeds], "topic string")
+    return (topics.join(counts, "topic", "left")
+            .select("topic", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
+                    F.coalesce("mismatches", F.lit(0)).cast("long").alias("mismatches")))

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.feeds import EMERGENCY, FEEDS, GPS, TRAFFIC, VEHICLE, WEATHER, Feed
-from fleetlake.functions.codec import decode_record
 from fleetlake.functions.codec import payload_text as payload_text_of
-from fleetlake.functions.geo import unpack_latitude, unpack_location, unpack_longitude
+from fleetlake.functions.geo import unpack_latitude, unpack_longitude
 from fleetlake.functions.times import iso_text
 from fleetlake.operators.decode import (classify_all, decode_feed, decode_feed_flagged,
                                         feed_relations)
-from fleetlake.operators.messages import encode_feed
+from fleetlake.operators.messages import encode_feed, round_trip_mismatches
 from fleetlake.plans.tables import feed_rows, log_batch, message_log, prepare
 from fleetlake.session import run_folder
 from fleetlake.sources.lake import (Lake, catalog_columns, land, query, read_feed,
@@ -208,22 +207,7 @@ def feed_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     copy differs in any column (NULL equal to NULL, NaN to NaN, locations by their numbers).
     """
     prepare(spark)
-    parts = []
-    for feed in FEEDS:
-        encoded = encode_feed(feed_rows(spark, tables_dir, feed), feed, keep=feed.columns)
-        back = decode_record(payload_text_of(F.col("value").cast("binary")), feed.schema)
-        pairs = encoded.select(*feed.columns, back.alias("d"))
-        same = []
-        for c in feed.columns:
-            a, b = F.col(c), F.col(f"d.{c}")
-            if c == "location":
-                a, b = unpack_location(a), unpack_location(b)
-            same.append(a.eqNullSafe(b))
-        differs = ~reduce(lambda x, y: x & y, same)
-        parts.append(pairs.agg(F.count(F.lit(1)).alias("records"),
-                               F.count(F.when(differs, 1)).alias("mismatches"))
-                     .select(F.lit(feed.topic).alias("topic"), "records", "mismatches"))
-    return reduce(DataFrame.unionByName, parts)
+    return round_trip_mismatches(log_batch(spark, tables_dir))
 
 
 
