@@ -149,6 +149,25 @@ def vehicle_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float =
     return activity.sessions(ticks, gap_seconds=gap_minutes * 60)
 
 
+def vehicle_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle across all feeds: records, its newest payload and broker times, and the
+    seconds of silence between its newest delivery and the newest delivery in the log, so
+    trackers that stopped reporting stand out.
+
+    Measured against the log's own end rather than the wall clock, so the report is the
+    same whenever it runs.  The log's end is one scalar aggregate.
+    """
+    prepare(spark)
+    rows = all_feed_rows(spark, tables_dir, ["vehicle_id", "timestamp"], meta=("topic", "log_time"))
+    per = (rows.filter(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id")
+           .agg(F.count(F.lit(1)).alias("records"), F.max("timestamp").alias("last_payload_time"),
+                F.max("log_time").alias("last_log_time")))
+    per = stage(per, "freshness")
+    end = per.agg(F.max("last_log_time").alias("t")).first()["t"]
+    return per.withColumn("silent_s", quality.seconds_between(F.lit(end).cast("timestamp"),
+                                                              F.col("last_log_time")))
+
+
 # ---------------------------------------------------------------------------------------
 # Estimates in bounded memory
 
@@ -547,3 +566,12 @@ FROM k WHERE vehicle_speed IS NOT NULL AND gps_speed IS NOT NULL
   AND NOT isnan(vehicle_speed) AND NOT isnan(gps_speed)
 GROUP BY vehicle_id
 """
+
+# Per vehicle: records, newest payload and broker times, silence before the log's end.
+VEHICLE_FRESHNESS_SQL = f"""
+WITH r AS (SELECT vehicle_id, timestamp, log_time FROM ({_all_topics('vehicle_id, timestamp, log_time')})
+           WHERE vehicle_id IS NOT NULL),
+p AS (SELECT vehicle_id, count(*) AS records, max(timestamp) AS last_payload_time,
+             max(log_time) AS last_log_time FROM r GROUP BY vehicle_id)
+SELECT *, (epoch_us((SELECT max(last_log_time) FROM p)) - epoch_us(last_log_time)) / 1e6 AS silent_s FROM p
+"""

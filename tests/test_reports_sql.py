@@ -39,6 +39,7 @@ CASES = [
     (fr.incomplete_ticks, fr.INCOMPLETE_TICKS_SQL),
     (fr.incidents_by_weather, fr.INCIDENTS_BY_WEATHER_SQL),
     (fr.speed_discrepancy, fr.SPEED_DISCREPANCY_SQL),
+    (fr.vehicle_freshness, fr.VEHICLE_FRESHNESS_SQL),
     (sj.hourly_speed_stream, sj.HOURLY_SPEED_STREAM_SQL),
     (sj.feed_rate_per_minute, sj.FEED_RATE_PER_MINUTE_SQL),
     (sj.arrival_events_stream, sj.ARRIVAL_EVENTS_STREAM_SQL),
