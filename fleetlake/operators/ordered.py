@@ -46,7 +46,7 @@ def _order_number(c: Column, dtype: str) -> Column:
 
 
 def split_ranges(df: DataFrame, keys: Sequence[str], order_col: str,
-                 target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                 target_rows: int | None = None) -> DataFrame:
     """Add ``_range``: contiguous slices of ``order_col`` within each key of at most about
     ``target_rows`` rows (assuming rows spread evenly over the key's span; uneven spread only
     unbalances tasks, never changes results).  A key with fewer rows is one range, 0.
@@ -55,6 +55,7 @@ def split_ranges(df: DataFrame, keys: Sequence[str], order_col: str,
     adaptive execution, which broadcasts them when their measured size is small and splits
     a skewed partition of the large side otherwise.
     """
+    target_rows = target_rows or DEFAULT_TARGET_ROWS
     dtype = dict(df.dtypes)[order_col]
     pos = _order_number(F.col(order_col), dtype)
     stats = (df.groupBy(*keys)
@@ -83,7 +84,7 @@ def _frame(w, inclusive: bool, ties: str):
 
 def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
             aggs: Mapping[str, tuple[str, Column | str]], inclusive: bool = True,
-            ties: str = "rows", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+            ties: str = "rows", target_rows: int | None = None) -> DataFrame:
     """Add running aggregates per key in the order of ``order_cols``.
 
     ``aggs`` maps an output column to ``(how, column)`` with ``how`` one of sum, max, min.
@@ -91,8 +92,9 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     ``order_cols`` (make them unique within a key); ``ties="range"`` treats rows with the
     same leading order value as simultaneous, so an exclusive aggregate then covers only
     rows with a strictly smaller value.  NULL inputs are skipped, as by the aggregates.
-    Keys must be non-NULL.
+    Keys must be non-NULL.  ``target_rows`` defaults to :data:`DEFAULT_TARGET_ROWS`.
     """
+    target_rows = target_rows or DEFAULT_TARGET_ROWS
     lead = order_cols[0]
     inputs = {out: (how, F.col(c) if isinstance(c, str) else c) for out, (how, c) in aggs.items()}
     dtype = dict(df.dtypes)[lead]
@@ -126,7 +128,7 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
-                   target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                   target_rows: int | None = None) -> DataFrame:
     """Add ``out``: the largest ``order_col`` value of the key strictly below this row's.
 
     On rows with distinct order values this is the previous row's value (a ``lag``).

@@ -88,3 +88,15 @@ def views(spark, tables, scratch):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_check_sql(spark, tables, views, scale, job, sql):
     assert_same(job(spark, tables[scale]), duck_views(sql, views(scale)), rel=1e-9)
+
+
+RANGED = [(fr.tick_gaps, fr.TICK_GAPS_SQL), (fr.vehicle_sessions, fr.VEHICLE_SESSIONS_SQL),
+          (fr.late_records, fr.LATE_RECORDS_SQL), (fr.out_of_order_delivery, fr.OUT_OF_ORDER_DELIVERY_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", RANGED, ids=[c[0].__name__ for c in RANGED])
+def test_hot_key_path_matches_check_sql(spark, tables, views, monkeypatch, job, sql):
+    from fleetlake.operators import ordered
+    # A tiny range size sends every vehicle and topic through the split, carried-totals plan.
+    monkeypatch.setattr(ordered, "DEFAULT_TARGET_ROWS", 40)
+    assert_same(job(spark, tables["sf0.01"]), duck_views(sql, views("sf0.01")), rel=1e-9)

@@ -29,3 +29,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_check_sql(spark, tables, scale, job, sql):
     assert_same(job(spark, tables[scale]), duck(sql, tables[scale]), rel=1e-9)
+
+
+@pytest.mark.parametrize("job,sql", [(jobs.trip_reconstruction, jobs.TRIP_RECONSTRUCTION_SQL),
+                                     (jobs.trip_distance, jobs.TRIP_DISTANCE_SQL)],
+                         ids=["trip_reconstruction", "trip_distance"])
+def test_long_journeys_split_into_ranges(spark, tables, monkeypatch, job, sql):
+    from fleetlake.operators import ordered
+    # Cut each journey into ranges of about 25 steps, as for a journey far longer than usual.
+    monkeypatch.setattr(ordered, "DEFAULT_TARGET_ROWS", 25)
+    assert_same(job(spark, tables["sf0.01"]), duck(sql, tables["sf0.01"]), rel=1e-9)
