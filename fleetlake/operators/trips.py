@@ -193,3 +193,37 @@ def readings_until_arrival(readings: DataFrame, dest_lat: float = DESTINATION[0]
     flagged = distinct_readings(readings).withColumn(
         "_arrived", arrived_quadrant(F.col("latitude"), F.col("longitude"), dest_lat, dest_lon))
     return cut_at_arrival(flagged, "vehicle_id", ["seq", "reading_id"], "_arrived").drop("_arrived")
+
+
+def match_records_to_steps(steps: DataFrame, records: DataFrame, within_s: float = 60.0) -> DataFrame:
+    """As-of join: each vehicle record to its vehicle's latest journey step at or before it.
+
+    ``steps`` holds ``vehicle_id``, ``journey_id``, ``seq``, ``event_time``, ``latitude``,
+    ``longitude``; ``records`` holds ``vehicle_id``, ``id``, ``timestamp``, ``lat``, ``lon``.
+    Steps and records are one union ordered by time per vehicle (steps first at equal
+    times); the latest step so far is a running maximum, which splits a hot vehicle into
+    time ranges.  A record is kept when its step lies at most ``within_s`` seconds before it;
+    the output gives the gap and the great-circle distance between the reported and the
+    reconstructed position.
+    """
+    step_rows = steps.select("vehicle_id", F.col("event_time").alias("t"), F.lit(0).alias("kind"),
+                             F.concat_ws(":", "journey_id", "seq").alias("uid"),
+                             F.struct("event_time", "journey_id", "seq").alias("step"),
+                             F.lit(None).cast("string").alias("id"))
+    rec_rows = records.select("vehicle_id", F.col("timestamp").alias("t"), F.lit(1).alias("kind"),
+                              F.col("id").alias("uid"), F.lit(None).alias("step"), "id")
+    rec_rows = rec_rows.withColumn("step", F.col("step").cast(step_rows.schema["step"].dataType))
+    both = step_rows.unionByName(rec_rows).filter(F.col("vehicle_id").isNotNull() & F.col("t").isNotNull())
+    latest = running(both, ["vehicle_id"], ["t", "kind", "uid"], {"last": ("max", "step")})
+    matched = (latest.filter((F.col("kind") == 1) & F.col("last").isNotNull())
+               .select("vehicle_id", "id", F.col("t").alias("timestamp"),
+                       F.col("last.journey_id").alias("journey_id"), F.col("last.seq").alias("seq"),
+                       F.col("last.event_time").alias("event_time"))
+               .withColumn("gap_s", (F.unix_micros("timestamp") - F.unix_micros("event_time")) / 1e6)
+               .filter(F.col("gap_s") <= within_s))
+    positions = steps.select("journey_id", "seq", "latitude", "longitude")
+    reported = records.select("id", "lat", "lon")
+    return (matched.join(positions, ["journey_id", "seq"]).join(reported, "id")
+            .select("vehicle_id", "id", "timestamp", "journey_id", "seq", "event_time", "gap_s",
+                    haversine_km(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"))
+                    .alias("distance_km")))

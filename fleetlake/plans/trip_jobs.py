@@ -321,3 +321,39 @@ def publish_journey_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     outbox = spark.read.parquet(f"{folder}/outbox")
     publish(outbox, FileLog(f"{folder}/log"))
     return outbox
+
+
+def journey_feed_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match each landed vehicle record (first-delivered copy per id, with a position) to the
+    latest reconstructed step of a journey of the same vehicle at most 60 s before it, with
+    the distance between the reported and the dead-reckoned position."""
+    from fleetlake.feeds import VEHICLE
+    from fleetlake.functions.geo import unpack_latitude, unpack_longitude
+    from fleetlake.plans.feed_reports import deduplicated
+    from fleetlake.plans.tables import stage
+    j, s = _journeys(spark, tables_dir)
+    steps = trips.trips_until_arrival(j, s).join(j.select("journey_id", "vehicle_id"), "journey_id")
+    records = (deduplicated(spark, tables_dir, VEHICLE, ["vehicle_id", "timestamp", "location"])
+               .select("vehicle_id", "id", "timestamp", unpack_latitude(F.col("location")).alias("lat"),
+                       unpack_longitude(F.col("location")).alias("lon"))
+               .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+    return trips.match_records_to_steps(stage(steps, "match-steps"), stage(records, "match-records"))
+
+
+# Vehicle records matched to the latest kept journey step of their vehicle at most 60 s before.
+JOURNEY_FEED_MATCH_SQL = _STEPS_CTE + """,
+steps AS (SELECT k.*, jj.vehicle_id FROM k JOIN journeys jj USING (journey_id)),
+rec AS (
+  SELECT vehicle_id, id, timestamp, TRY_CAST(json_extract(location, '$[0]') AS DOUBLE) AS lat,
+         TRY_CAST(json_extract(location, '$[1]') AS DOUBLE) AS lon
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_time, partition, "offset") AS c
+        FROM vehicle_data WHERE id IS NOT NULL) WHERE c = 1
+)
+SELECT r.vehicle_id, r.id, r.timestamp, s.journey_id, s.seq, s.event_time,
+       (epoch_us(r.timestamp) - epoch_us(s.event_time)) / 1e6 AS gap_s,
+       2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(s.latitude - r.lat) / 2), 2)
+         + cos(radians(r.lat)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - r.lon) / 2), 2)))) AS distance_km
+FROM rec r ASOF JOIN steps s ON r.vehicle_id = s.vehicle_id AND r.timestamp >= s.event_time
+WHERE r.lat IS NOT NULL AND r.lon IS NOT NULL AND r.timestamp IS NOT NULL
+  AND (epoch_us(r.timestamp) - epoch_us(s.event_time)) / 1e6 <= 60
+"""

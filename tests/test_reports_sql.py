@@ -14,6 +14,7 @@ from fleetlake.operators.decode import decode_feed
 from fleetlake.plans import feed_reports as fr
 from fleetlake.plans import lake_jobs as lj
 from fleetlake.plans import stream_jobs as sj
+from fleetlake.plans import trip_jobs as tj
 from tests.compare import assert_same, duck_views
 
 CASES = [
@@ -40,6 +41,7 @@ CASES = [
     (fr.incidents_by_weather, fr.INCIDENTS_BY_WEATHER_SQL),
     (fr.speed_discrepancy, fr.SPEED_DISCREPANCY_SQL),
     (fr.vehicle_freshness, fr.VEHICLE_FRESHNESS_SQL),
+    (tj.journey_feed_match, tj.JOURNEY_FEED_MATCH_SQL),
     (sj.hourly_speed_stream, sj.HOURLY_SPEED_STREAM_SQL),
     (sj.feed_rate_per_minute, sj.FEED_RATE_PER_MINUTE_SQL),
     (sj.arrival_events_stream, sj.ARRIVAL_EVENTS_STREAM_SQL),
@@ -72,7 +74,9 @@ def views(spark, tables, scratch):
         if scale not in _VIEWS:
             log_path = f"{tables[scale]}/feed_messages.parquet"
             log = spark.read.parquet(log_path)
-            out = {"feed_messages": log_path}
+            out = {"feed_messages": log_path,
+                   "journeys": f"{tables[scale]}/journeys.parquet",
+                   "journey_steps": f"{tables[scale]}/journey_steps.parquet"}
             for feed in FEEDS:
                 path = f"{scratch}/{scale}/{feed.topic}"
                 (decode_feed(log.filter(F.col("topic") == feed.topic), feed,

@@ -39,3 +39,43 @@ def test_long_journeys_split_into_ranges(spark, tables, monkeypatch, job, sql):
     # Cut each journey into ranges of about 25 steps, as for a journey far longer than usual.
     monkeypatch.setattr(ordered, "DEFAULT_TARGET_ROWS", 25)
     assert_same(job(spark, tables["sf0.01"]), duck(sql, tables["sf0.01"]), rel=1e-9)
+
+
+def test_records_match_the_latest_step_before_them(spark, monkeypatch):
+    import datetime as dt
+    import random
+
+    from fleetlake.operators import ordered
+    from fleetlake.operators.trips import match_records_to_steps
+
+    rnd = random.Random(3)
+    t0 = dt.datetime(2026, 5, 4, 8)
+    # Made-up journeys: a busy vehicle with two journeys and a quiet one.
+    steps, records = [], []
+    for vid, journeys in (("hot", (1, 2)), ("quiet", (3,))):
+        for j in journeys:
+            start = t0 + dt.timedelta(hours=3 * j)
+            for seq in range(1, 41):
+                steps.append((vid, j, seq, start + dt.timedelta(seconds=45 * seq), 52.0 + seq / 100, -1.0))
+        for i in range(150 if vid == "hot" else 10):
+            ts = t0 + dt.timedelta(seconds=rnd.randrange(0, 6 * 3600 * 2))
+            records.append((vid, f"{vid}-{i}", ts, 52.1, -1.0))
+    sdf = spark.createDataFrame(steps, "vehicle_id string, journey_id long, seq int, event_time timestamp, latitude double, longitude double")
+    rdf = spark.createDataFrame(records, "vehicle_id string, id string, timestamp timestamp, lat double, lon double")
+
+    def brute():
+        out = {}
+        for vid, rid, ts, _, _ in records:
+            before = [s for s in steps if s[0] == vid and s[3] <= ts]
+            if before:
+                best = max(before, key=lambda s: (s[3], s[1], s[2]))
+                if (ts - best[3]).total_seconds() <= 60:
+                    out[rid] = (best[1], best[2])
+        return out
+
+    want = brute()
+    assert want
+    for target in (10_000, 16):
+        monkeypatch.setattr(ordered, "DEFAULT_TARGET_ROWS", target)
+        got = {r.id: (r.journey_id, r.seq) for r in match_records_to_steps(sdf, rdf).collect()}
+        assert got == want, target
