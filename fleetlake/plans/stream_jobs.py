@@ -87,6 +87,17 @@ def vehicle_weather_join_stream(spark: SparkSession, tables_dir: str) -> DataFra
     return drain(live.vehicle_weather_pairs(v, w), f"{folder}/pairs", f"{folder}/checkpoint")
 
 
+def tick_assembly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per (vehicle, payload time) from all five live feeds, upserted into a
+    keyed tick table as records arrive; partial ticks are kept."""
+    prepare(spark)
+    folder = run_folder(spark, "ticks")
+    view = live.ticks(read_log(spark, message_log(tables_dir)))
+    table = KeyedTable(f"{folder}/table", ("vehicle_id", "timestamp"), _schema_of(view))
+    wait_all([upsert_stream(view, table, f"{folder}/checkpoint", trigger=CATCH_UP)])
+    return table.read(spark)
+
+
 def _latest_with_counts(spark: SparkSession, folder: str, stream_of, key: str,
                         latest: list[str]) -> tuple[DataFrame, DataFrame]:
     """Run the latest-record and distinct-id queries for ``key``; return both tables."""

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.feeds import DESTINATION
 from fleetlake.functions.geo import arrived_quadrant, unpack_latitude, unpack_longitude
+from fleetlake.operators.decode import decode_any
 from fleetlake.operators.records import no_nan
+from fleetlake.operators.ticks import SOURCE_FIELDS, TICK_FEEDS, TICK_FIELDS, tick_picks
 
 
 def _dated(stream: DataFrame) -> DataFrame:
@@ -118,3 +120,19 @@ def distinct_ids(stream: DataFrame, key: str) -> DataFrame:
                       & F.col("id").isNotNull())
     return s.select(key, "id").dropDuplicates([key, "id"]).groupBy(key).agg(
         F.count(F.lit(1)).alias("ids"))
+
+
+def ticks(log: DataFrame) -> DataFrame:
+    """The tick assembly kept current from the live log: per (vehicle_id, payload time), the
+    smallest-id record of each feed, updated as records arrive.
+
+    One decode of the five topics and one streaming aggregation keyed by tick, instead of a
+    five-way stream-stream join; redelivered copies of a record carry the same id and
+    payload, so they change nothing.
+    """
+    records = decode_any(log, list(SOURCE_FIELDS)).filter(F.col("id").isNotNull())
+    picks = tick_picks(records)
+    present = sum(F.col(f.kind).isNotNull().cast("int") for f in TICK_FEEDS)
+    return picks.select("vehicle_id", "timestamp",
+                        *[F.col(f"{f.kind}.{out}").alias(out) for f, out, _ in TICK_FIELDS],
+                        present.cast("int").alias("feeds"))

@@ -43,6 +43,7 @@ CASES = [
     (fr.vehicle_freshness, fr.VEHICLE_FRESHNESS_SQL),
     (tj.journey_feed_match, tj.JOURNEY_FEED_MATCH_SQL),
     (sj.hourly_speed_stream, sj.HOURLY_SPEED_STREAM_SQL),
+    (sj.tick_assembly_stream, fr.TICK_ASSEMBLY_SQL),
     (sj.feed_rate_per_minute, sj.FEED_RATE_PER_MINUTE_SQL),
     (sj.arrival_events_stream, sj.ARRIVAL_EVENTS_STREAM_SQL),
     (sj.active_incident_alerts_stream, sj.ACTIVE_INCIDENT_ALERTS_STREAM_SQL),
