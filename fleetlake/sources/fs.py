@@ -31,25 +31,3 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     if not fs.exists(hpath):
         return 0
     return int(fs.getContentSummary(hpath).getLength())
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it if present (used for table version markers)."""
-    fs, hpath = _path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(hpath)
-    try:
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlake.sources import fs
+
 ENVELOPE = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -102,19 +104,19 @@ def read_log(spark: SparkSession, log: MessageLog, topics: Iterable[str] | None
     return df if cond is None else df.filter(cond)
 
 
-def to_envelope(df: DataFrame) -> DataFrame:
+def to_envelope(df: DataFrame, first_offset: int = 0) -> DataFrame:
     """Give a DataFrame of ``key``, ``value`` and ``topic`` the full envelope columns.
 
     The file transport's partition is the key's hash modulo six, like Kafka's default
-    partitioner; its offset is unique and increasing within each writing task, and its
-    timestamp is the append time.
+    partitioner; offsets start at ``first_offset`` and are unique within the call and
+    increasing within each writing task; the timestamp is the append time.
     """
     return df.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.col("topic").cast("string").alias("topic"),
         F.pmod(F.xxhash64("key"), F.lit(6)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.lit(first_offset) + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -137,11 +139,22 @@ def publish(df: DataFrame, log: MessageLog) -> None:
             writer = writer.option(key, value)
         writer.save()
         return
-    to_envelope(messages).write.mode("append").parquet(log.folder)
+    spark = df.sparkSession
+    last = None
+    if fs.exists(spark, log.folder):
+        last = read_log(spark, log, stream=False).agg(F.max("offset").alias("m")).first()["m"]
+    # One writer at a time: each publish continues after the log's largest offset.
+    to_envelope(messages, 0 if last is None else last + 1).write.mode("append").parquet(log.folder)
 
 
 def publish_stream(df: DataFrame, log: MessageLog, checkpoint: str, trigger: dict | None = None):
-    """Continuously publish a stream of messages; returns the running query."""
+    """Continuously publish a stream of messages (``key``, ``value``, ``topic``); returns the
+    running query.
+
+    Kafka gets the stream directly (``acks=all``).  The file transport publishes each
+    micro-batch with :func:`publish`.  Both are at-least-once: a micro-batch replayed after a
+    failure may be published again, and consumers deduplicate by key.
+    """
     messages = df.select(F.col("key").cast("binary").alias("key"),
                          F.col("value").cast("binary").alias("value"),
                          F.col("topic").cast("string").alias("topic"))
@@ -152,7 +165,7 @@ def publish_stream(df: DataFrame, log: MessageLog, checkpoint: str, trigger: dic
         for key, value in log.options.items():
             writer = writer.option(key, value)
     else:
-        writer = to_envelope(messages).writeStream.format("parquet").option("path", log.folder)
+        writer = messages.writeStream.foreachBatch(lambda batch, _: publish(batch, log))
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)

@@ -137,3 +137,34 @@ def test_reads_go_through_the_sink_log(spark, scratch):
     shutil.copy(landed, f"{lake.data(VEHICLE.topic)}/stray-copy.parquet")
     assert read_feed(spark, lake, VEHICLE).count() == 1
     assert spark.read.parquet(f"{lake.data(VEHICLE.topic)}/*.parquet").count() == 2
+
+
+def test_readings_published_continuously(spark, tables, scratch):
+    from fleetlake.operators.messages import reading_messages
+    from fleetlake.sources.message_log import publish_stream, read_log
+
+    readings_dir = tables["odd"]
+    schema = spark.read.parquet(f"{readings_dir}/readings.parquet").schema
+    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "readings.parquet")
+              .parquet(readings_dir))
+    log = FileLog(f"{scratch}/log")
+    wait_all([publish_stream(reading_messages(stream), log, f"{scratch}/checkpoint",
+                             trigger={"availableNow": True})])
+    published = read_log(spark, log, stream=False)
+    n = spark.read.parquet(f"{readings_dir}/readings.parquet").count()
+    assert published.count() == 5 * n
+    assert {r.topic for r in published.select("topic").distinct().collect()} == {f.topic for f in FEEDS}
+    assert published.filter(F.col("key").isNull() | F.col("value").isNull()).count() == 0
+
+
+def test_repeated_publishes_keep_log_positions_unique(spark, tables, scratch):
+    from fleetlake.operators.messages import reading_messages
+    from fleetlake.sources.message_log import publish, read_log
+
+    log = FileLog(f"{scratch}/log")
+    messages = reading_messages(spark.read.parquet(f"{tables['odd']}/readings.parquet"))
+    publish(messages, log)
+    publish(messages, log)
+    rows = read_log(spark, log, stream=False)
+    assert rows.count() == 2 * messages.count()
+    assert rows.select("topic", "partition", "offset").distinct().count() == rows.count()
