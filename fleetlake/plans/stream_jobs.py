@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlake.feeds import EMERGENCY, VEHICLE, WEATHER
 from fleetlake.plans.tables import message_log, prepare
@@ -25,17 +24,13 @@ from fleetlake.streaming.tables import (KeyedTable, append_new_keys, read_append
 CATCH_UP = {"availableNow": True}
 
 
-def _schema_of(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
 def hourly_speed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle and UTC hour: readings, mean and top speed, kept current as records
     arrive (however late) in a keyed window table."""
     prepare(spark)
     folder = run_folder(spark, "hourly-speed")
     view = live.hourly_speed(feed_stream(spark, message_log(tables_dir), VEHICLE, watermark=None))
-    table = KeyedTable(f"{folder}/table", ("vehicle_id", "window_start"), _schema_of(view))
+    table = KeyedTable(f"{folder}/table", ("vehicle_id", "window_start"), view.schema)
     wait_all([upsert_stream(view, table, f"{folder}/checkpoint", trigger=CATCH_UP)])
     return table.read(spark)
 
@@ -45,7 +40,7 @@ def feed_rate_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     folder = run_folder(spark, "feed-rate")
     view = live.feed_rate(read_log(spark, message_log(tables_dir)))
-    table = KeyedTable(f"{folder}/table", ("topic", "minute"), _schema_of(view))
+    table = KeyedTable(f"{folder}/table", ("topic", "minute"), view.schema)
     wait_all([upsert_stream(view, table, f"{folder}/checkpoint", trigger=CATCH_UP)])
     return table.read(spark)
 
@@ -55,7 +50,7 @@ def arrival_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     folder = run_folder(spark, "arrivals")
     view = live.first_arrivals(feed_stream(spark, message_log(tables_dir), VEHICLE, watermark=None))
-    table = KeyedTable(f"{folder}/table", ("vehicle_id",), _schema_of(view))
+    table = KeyedTable(f"{folder}/table", ("vehicle_id",), view.schema)
     wait_all([upsert_stream(view, table, f"{folder}/checkpoint", trigger=CATCH_UP)])
     return table.read(spark)
 
@@ -93,7 +88,7 @@ def tick_assembly_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     folder = run_folder(spark, "ticks")
     view = live.ticks(read_log(spark, message_log(tables_dir)))
-    table = KeyedTable(f"{folder}/table", ("vehicle_id", "timestamp"), _schema_of(view))
+    table = KeyedTable(f"{folder}/table", ("vehicle_id", "timestamp"), view.schema)
     wait_all([upsert_stream(view, table, f"{folder}/checkpoint", trigger=CATCH_UP)])
     return table.read(spark)
 
