@@ -12,8 +12,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Shuffle partitions sized by measured bytes rather than a fixed count.
+    # Shuffle partitions sized by measured bytes rather than a fixed count, and scan splits
+    # of the same order, so a task's input fits comfortably in executor memory.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     # Streaming state (per-key latest records, seen ids, join buffers) kept in RocksDB on
     # local disk and checkpointed incrementally, instead of in executor heap.
     "spark.sql.streaming.stateStore.providerClass":
