@@ -77,15 +77,22 @@ def cut_at_arrival(flagged: DataFrame, key: str, order: list[str],
     return joined.filter(F.col("first").isNull() | before).drop("first")
 
 
-def trips_until_arrival(journeys: DataFrame, steps: DataFrame) -> DataFrame:
-    """Reconstructed steps kept strictly before each journey's first arrival."""
-    return cut_at_arrival(reconstruct(journeys, steps), "journey_id", ["seq"])
+def trips_until_arrival(journeys: DataFrame, steps: DataFrame,
+                        rec: DataFrame | None = None) -> DataFrame:
+    """Reconstructed steps kept strictly before each journey's first arrival.
+
+    ``rec`` may pass in :func:`reconstruct`'s result already computed (for example written
+    once and re-read), since the cut reads it twice: for the first arrivals and for the rows.
+    """
+    rec = rec if rec is not None else reconstruct(journeys, steps)
+    return cut_at_arrival(rec, "journey_id", ["seq"])
 
 
-def summarize(journeys: DataFrame, steps: DataFrame) -> DataFrame:
+def summarize(journeys: DataFrame, steps: DataFrame, rec: DataFrame | None = None) -> DataFrame:
     """One row per journey: steps before arrival, whether and when it arrived, how long the
-    kept part took and its last position (the origin when nothing is kept)."""
-    rec = reconstruct(journeys, steps)
+    kept part took and its last position (the origin when nothing is kept).  ``rec`` as in
+    :func:`trips_until_arrival`."""
+    rec = rec if rec is not None else reconstruct(journeys, steps)
     firsts = first_arrivals(rec, "journey_id", ["seq"], carry=["event_time"])
     kept = (rec.join(firsts, "journey_id", "left")
             .filter(F.col("first").isNull() | (F.col("seq") < F.col("first.seq"))))
@@ -105,13 +112,14 @@ def summarize(journeys: DataFrame, steps: DataFrame) -> DataFrame:
                     F.coalesce("last.longitude", "origin_lon").alias("last_lon")))
 
 
-def path_lengths(journeys: DataFrame, steps: DataFrame) -> DataFrame:
+def path_lengths(journeys: DataFrame, steps: DataFrame, rec: DataFrame | None = None) -> DataFrame:
     """Per journey, the great-circle length of the path origin -> kept steps in seq order.
 
     Each kept step is paired with the previous kept step (or the origin) through its
     previous ``seq``, found as a running maximum and joined on the unique (journey, seq).
+    ``rec`` as in :func:`trips_until_arrival`.
     """
-    kept = trips_until_arrival(journeys, steps).select(
+    kept = trips_until_arrival(journeys, steps, rec).select(
         "journey_id", "seq", "latitude", "longitude", "origin_lat", "origin_lon")
     with_prev = previous_value(kept, ["journey_id"], "seq", "prev_seq")
     prev = kept.select("journey_id", F.col("seq").alias("prev_seq"),

@@ -141,6 +141,14 @@ def _journeys(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFram
     return table(spark, tables_dir, "journeys"), table(spark, tables_dir, "journey_steps")
 
 
+def _reconstructed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Journeys, steps, and the reconstructed steps written once to the shared folder, for
+    jobs that read the reconstruction more than once (first arrivals and the rows)."""
+    from fleetlake.plans.tables import stage
+    j, s = _journeys(spark, tables_dir)
+    return j, s, stage(trips.reconstruct(j, s), "reconstructed")
+
+
 def event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct journey step's event time (start time plus running total of gaps)."""
     j, s = _journeys(spark, tables_dir)
@@ -155,21 +163,21 @@ def dead_reckoning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_reconstruction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Journey steps with event times and positions, kept until first arrival."""
-    j, s = _journeys(spark, tables_dir)
-    return trips.trips_until_arrival(j, s).select("journey_id", "seq", "event_time",
-                                                  "latitude", "longitude")
+    j, s, rec = _reconstructed(spark, tables_dir)
+    return trips.trips_until_arrival(j, s, rec).select("journey_id", "seq", "event_time",
+                                                       "latitude", "longitude")
 
 
 def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per planned journey: kept steps, arrival, duration and last position."""
-    j, s = _journeys(spark, tables_dir)
-    return trips.summarize(j, s)
+    j, s, rec = _reconstructed(spark, tables_dir)
+    return trips.summarize(j, s, rec)
 
 
 def trip_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per planned journey: great-circle length of the path before arrival."""
-    j, s = _journeys(spark, tables_dir)
-    return trips.path_lengths(j, s)
+    j, s, rec = _reconstructed(spark, tables_dir)
+    return trips.path_lengths(j, s, rec)
 
 
 # Equal per-step change from origin to destination (NULL steps mean 100; <= 0 gives NULL).
@@ -331,8 +339,8 @@ def journey_feed_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fleetlake.functions.geo import unpack_latitude, unpack_longitude
     from fleetlake.plans.feed_reports import deduplicated
     from fleetlake.plans.tables import stage
-    j, s = _journeys(spark, tables_dir)
-    steps = trips.trips_until_arrival(j, s).join(j.select("journey_id", "vehicle_id"), "journey_id")
+    j, s, rec = _reconstructed(spark, tables_dir)
+    steps = trips.trips_until_arrival(j, s, rec).join(j.select("journey_id", "vehicle_id"), "journey_id")
     records = (deduplicated(spark, tables_dir, VEHICLE, ["vehicle_id", "timestamp", "location"])
                .select("vehicle_id", "id", "timestamp", unpack_latitude(F.col("location")).alias("lat"),
                        unpack_longitude(F.col("location")).alias("lon"))
