@@ -44,9 +44,12 @@ def sessions(vehicles: DataFrame, gap_seconds: float = 600.0) -> DataFrame:
     ticks = distinct_ticks(vehicles)
     prev = running(ticks, ["vehicle_id"], ["timestamp"], {"prev": ("max", "timestamp")},
                    inclusive=False, ties="range")
+    # The second pass reads this twice (its key measurement and its window): cut the
+    # lineage here with a reliable checkpoint in the shared checkpoint folder.
     starts = prev.withColumn("start", F.when(
         F.col("prev").isNull()
-        | (seconds_between(F.col("timestamp"), F.col("prev")) > gap_seconds), F.col("timestamp")))
+        | (seconds_between(F.col("timestamp"), F.col("prev")) > gap_seconds), F.col("timestamp"))
+    ).checkpoint()
     labelled = running(starts, ["vehicle_id"], ["timestamp"],
                        {"session_start": ("max", "start")}, inclusive=True, ties="range")
     return (labelled.groupBy("vehicle_id", "session_start")

@@ -109,7 +109,9 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
         return df.select("*", *[_AGG[how](c).over(w).alias(out) for out, (how, c) in inputs.items()])
 
     ranged = df if RANGE in df.columns else split_ranges(df, keys, lead, target_rows)
-    ranged = ranged.select("*", *[c.alias(f"_in_{out}") for out, (how, c) in inputs.items()])
+    # Both the ranged windows and the carried totals read the split rows: checkpoint them
+    # once (to the shared checkpoint folder) instead of recomputing the split twice.
+    ranged = ranged.select("*", *[c.alias(f"_in_{out}") for out, (how, c) in inputs.items()]).checkpoint()
     w = ordered(Window.partitionBy(*keys, RANGE))
     local = ranged.select("*", *[_AGG[how](F.col(f"_in_{out}")).over(w).alias(f"_loc_{out}")
                                  for out, (how, _) in inputs.items()])
