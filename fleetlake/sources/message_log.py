@@ -70,6 +70,16 @@ def _kafka_reader(reader, log: KafkaLog, topics: Iterable[str]):
     return reader
 
 
+def _kafka_writer(writer, log: KafkaLog):
+    """A batch or streaming writer set up for Kafka: every in-sync replica acknowledges."""
+    writer = (writer.format("kafka")
+              .option("kafka.bootstrap.servers", log.bootstrap_servers)
+              .option("kafka.acks", "all"))
+    for key, value in log.options.items():
+        writer = writer.option(key, value)
+    return writer
+
+
 def _topic_filter(topics: Iterable[str] | None) -> Column | None:
     if topics is None:
         return None
@@ -132,12 +142,7 @@ def publish(df: DataFrame, log: MessageLog) -> None:
                          F.col("value").cast("binary").alias("value"),
                          F.col("topic").cast("string").alias("topic"))
     if isinstance(log, KafkaLog):
-        writer = (messages.write.format("kafka")
-                  .option("kafka.bootstrap.servers", log.bootstrap_servers)
-                  .option("kafka.acks", "all"))
-        for key, value in log.options.items():
-            writer = writer.option(key, value)
-        writer.save()
+        _kafka_writer(messages.write, log).save()
         return
     spark = df.sparkSession
     last = None
@@ -159,11 +164,7 @@ def publish_stream(df: DataFrame, log: MessageLog, checkpoint: str, trigger: dic
                          F.col("value").cast("binary").alias("value"),
                          F.col("topic").cast("string").alias("topic"))
     if isinstance(log, KafkaLog):
-        writer = (messages.writeStream.format("kafka")
-                  .option("kafka.bootstrap.servers", log.bootstrap_servers)
-                  .option("kafka.acks", "all"))
-        for key, value in log.options.items():
-            writer = writer.option(key, value)
+        writer = _kafka_writer(messages.writeStream, log)
     else:
         writer = messages.writeStream.foreachBatch(lambda batch, _: publish(batch, log))
     writer = writer.option("checkpointLocation", checkpoint)

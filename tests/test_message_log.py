@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetlake.sources.message_log import KafkaLog, _kafka_reader
+from fleetlake.sources.message_log import KafkaLog, _kafka_reader, _kafka_writer
 
 
 class FakeReader:
@@ -26,3 +26,11 @@ def test_kafka_reader_subscribes_from_earliest():
     assert reader.options == {
         "kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "vehicle_data,gps_data",
         "startingOffsets": "earliest", "kafka.security.protocol": "SSL", "minPartitions": "64"}
+
+
+def test_kafka_writer_waits_for_all_replicas():
+    log = KafkaLog("b1:9092", {"kafka.compression.type": "zstd"})
+    writer = _kafka_writer(FakeReader(), log)
+    assert writer.source == "kafka"
+    assert writer.options == {"kafka.bootstrap.servers": "b1:9092", "kafka.acks": "all",
+                              "kafka.compression.type": "zstd"}
