@@ -1,0 +1,38 @@
+"""Connected components of a graph too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetlake.plans.tables import stage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``links(a, b)``: the smallest node it reaches.
+
+    Alternates two steps until nothing changes: every node hands its larger neighbours to its
+    smallest neighbour, then every node hands its smaller neighbours to the smallest of them.
+    The graph shrinks to one star per component in a number of rounds that grows with the
+    logarithm of its size.  Each round is written to the shared checkpoint folder, so a lost
+    executor repeats one round at most.  Joins, not groups, carry the neighbours of a node,
+    so a node with very many of them is spread over tasks.
+    """
+    edges = stage(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                  .distinct(), "links")
+    before = None
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        large = (both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        large = large.filter("a <> b").distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = (large.join(low, "a").select(F.explode(F.array(
+            F.struct(F.col("b").alias("a"), F.col("low").alias("b")),
+            F.struct(F.col("a"), F.col("low").alias("b")))).alias("e")).select("e.*"))
+        edges = stage(small.filter("a <> b").distinct(), "links")
+        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
