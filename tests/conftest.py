@@ -40,9 +40,10 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tables():
-    """Map of short names to table folders: odd rows and two scales."""
+    """Map of short names to table folders: odd rows and three scales."""
     root = data_root()
-    return {"odd": f"{root}/odd", "sf0.001": f"{root}/sf0.001", "sf0.01": f"{root}/sf0.01"}
+    return {"odd": f"{root}/odd", "sf0.001": f"{root}/sf0.001", "sf0.01": f"{root}/sf0.01",
+            "sf0.1": f"{root}/sf0.1"}
 
 
 @pytest.fixture()
