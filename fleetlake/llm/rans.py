@@ -35,9 +35,14 @@ def shared_table(counts: np.ndarray) -> Table:
     weight = counts.astype(float) + 1e-9
     frequency = 1 + np.floor(weight / weight.sum() * (total - len(counts))).astype(np.int64)
     frequency[np.argmax(frequency)] += total - frequency.sum()
+    return table_of(frequency)
+
+
+def table_of(frequency: np.ndarray) -> Table:
+    """The table of stored frequencies."""
     start = np.concatenate(([0], np.cumsum(frequency)[:-1]))
     return Table(frequency.astype(np.uint64), start.astype(np.uint64),
-                 np.repeat(np.arange(len(counts), dtype=np.uint32), frequency))
+                 np.repeat(np.arange(len(frequency), dtype=np.uint32), frequency))
 
 
 @dataclass(frozen=True)

@@ -1,14 +1,17 @@
 """Token ids of a corpus in compressed files that many readers can decode in parallel.
 
-A written corpus is a folder with two Parquet tables.  ``blocks`` has one row per block of
-whole documents: ids and lengths of the documents, the coded token ids, checkpoints inside
-the block and a checksum.  ``frequencies`` has the one frequency table that all blocks share.
-Blocks are in ascending order of ``doc_id``, over ``part`` and ``block``.
+A written corpus is a folder of Parquet files.  A row is a block of whole documents: their ids
+and lengths, the coded token ids, checkpoints inside the block, a checksum, and the frequency
+table.  The blocks of a file share one static table, which Parquet stores once.  Blocks are
+in ascending order of ``doc_id``, over ``part`` and ``block``.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -24,17 +27,67 @@ from fleetlake.llm.token_counts import tokenizer
 
 # A block is closed once it has this many token ids.
 BLOCK_TOKENS = 1 << 20
+# Ids that share a frequency table, at least; a task holds about as many at once.
+TABLE_TOKENS = 1 << 24
+ROW = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+                 ("lengths", pa.list_(pa.int64())), ("words", pa.binary()), ("states", pa.binary()),
+                 ("places", pa.list_(pa.int64())), ("checksum", pa.int64()), ("frequencies", pa.binary())])
 BLOCKS = ("part int, block int, doc_ids array<long>, lengths array<long>, words binary, states binary, "
-          "places array<long>, checksum long")
+          "places array<long>, checksum long, frequencies binary")
 # White space in which a cut before a space changes how the tokenizer groups it.
 UNEVEN_SPACES = r"[\s\x0b\x{85}\p{Z}] (?:[\s\x0b\x{85}\p{Z}]|$)"
 
 
-def _encode(path: str, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    found = [e.ids for e in tokenizer(path).encode_batch(texts, add_special_tokens=False)]
-    ends = np.cumsum(np.fromiter(map(len, found), dtype=np.int64, count=len(found)), dtype=np.int64)
-    flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(ends[-1]) if len(ends) else 0)
-    return flat, np.concatenate(([0], ends)).astype(np.int64)
+# Words that a worker remembers with their ids, at most.
+KNOWN_WORDS = 400_000
+
+
+class WordIds:
+    """Token ids of words, encoded once each while the worker remembers them."""
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = tokenizer(path)
+        self.mark = next(t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special)
+        self.clear()
+
+    def clear(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.bounds = array("I"), array("q", [0])
+
+    def add(self, ids: list[int]) -> None:
+        self.ids.extend(ids)
+        self.bounds.append(len(self.ids))
+
+    def look_up(self, words: list[str]) -> np.ndarray:
+        """The place of each word's ids among all remembered runs."""
+        if len(self.places) > KNOWN_WORDS:
+            self.clear()
+        new = [w for w in words if w not in self.places]
+        plain = [w for w in new if self.mark not in w]
+        # A special token parts texts completely, so words can share a call with it between them.
+        stop = self.tokenizer.token_to_id(self.mark)
+        for first in range(0, len(plain), 1 << 14):
+            part = plain[first:first + (1 << 14)]
+            joined = [self.mark.join([*part[k:k + 64], ""]) for k in range(0, len(part), 64)]
+            found = np.fromiter(chain.from_iterable(
+                e.ids for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)), dtype=np.uint32)
+            stops = np.flatnonzero(found == stop)
+            self.bounds.extend((stops - np.arange(len(stops)) + len(self.ids)).tolist())
+            self.ids.frombytes(found[found != stop].tobytes())
+        rest = [w for w in new if self.mark in w]
+        for word in rest:
+            self.add(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        start = len(self.places)
+        self.places.update(zip(chain(plain, rest), range(start, start + len(new))))
+        return np.fromiter(map(self.places.__getitem__, words), dtype=np.int64, count=len(words))
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.array(self.ids, dtype=np.uint32), np.array(self.bounds, dtype=np.int64)
+
+
+@lru_cache(maxsize=2)
+def word_ids(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def encode_texts(texts: pa.StringArray, path: str, end: int | None) -> tuple[np.ndarray, np.ndarray]:
@@ -44,6 +97,7 @@ def encode_texts(texts: pa.StringArray, path: str, end: int | None) -> tuple[np.
     cut before each space then changes nothing, so each distinct word is encoded once.  Texts
     with longer white space, where a cut could matter, are encoded whole.
     """
+    known = word_ids(path)
     whole = pc.match_substring_regex(texts, UNEVEN_SPACES)
     words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     coded = words.flatten().dictionary_encode()
@@ -51,14 +105,18 @@ def encode_texts(texts: pa.StringArray, path: str, end: int | None) -> tuple[np.
     codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     bounds = list_bounds(words)
     firsts = np.unique(codes[bounds[:-1]]) if len(codes) else codes  # words without a space before them
-    singles = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
-    ids, runs = _encode(path, [*(" " + w for w in distinct), *(distinct[k] for k in firsts),
-                               *texts.take(pa.array(singles)).to_pylist()])
+    places = known.look_up([*(" " + w for w in distinct), *(distinct[k] for k in firsts)])
+    picks = places[codes]
+    picks[bounds[:-1]] = places[len(distinct) + np.searchsorted(firsts, codes[bounds[:-1]])]
+    ids, runs = known.runs()
+    own = [known.tokenizer.encode(t, add_special_tokens=False).ids for t in texts.filter(whole).to_pylist()]
     if end is not None:
-        ids, runs = np.append(ids, np.uint32(end)), np.append(runs, len(ids) + 1)
-    picks = codes.copy()
-    picks[bounds[:-1]] = len(distinct) + np.searchsorted(firsts, codes[bounds[:-1]])
-    picks[bounds[singles]] = len(distinct) + len(firsts) + np.arange(len(singles))
+        own.append([end])
+    lengths = np.fromiter(map(len, own), dtype=np.int64, count=len(own))
+    ids = np.concatenate((ids, np.fromiter(chain.from_iterable(own), dtype=np.uint32, count=int(lengths.sum()))))
+    before, runs = len(runs) - 1, np.concatenate((runs, runs[-1] + np.cumsum(lengths)))
+    singles = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+    picks[bounds[singles]] = before + np.arange(len(singles))
     if end is not None:
         picks = np.insert(picks, bounds[1:], len(runs) - 2)
         bounds = bounds + np.arange(len(bounds))
@@ -66,28 +124,22 @@ def encode_texts(texts: pa.StringArray, path: str, end: int | None) -> tuple[np.
     return flat, at[bounds]
 
 
-def token_frequencies(docs: DataFrame, path: str, end: int | None) -> np.ndarray:
-    """How often each id of the vocabulary occurs in all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(tokenizer(path).get_vocab_size(), dtype=np.int64)
-        for part in text_slices(batches):
-            totals += np.bincount(encode_texts(part.column("text"), path, end)[0], minlength=len(totals))
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["id", "n"])
-
-    found = (map_batches(docs.select("text"), count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-             .toArrow())
-    totals = np.zeros(tokenizer(path).get_vocab_size(), dtype=np.int64)
-    totals[found.column("id").to_numpy()] = found.column("n").to_numpy()
-    return totals
-
-
-def _block(part: int, number: int, doc_ids: list, ids: list[np.ndarray], table: rans.Table) -> dict:
-    flat = np.concatenate(ids)
-    coded = rans.encode(flat, table)
-    return {"part": part, "block": number, "doc_ids": doc_ids, "lengths": [len(x) for x in ids],
-            "words": coded.words.astype("<u4").tobytes(), "states": coded.states.astype("<u8").tobytes(),
-            "places": coded.places.tolist(), "checksum": crc32(flat.astype("<u4").tobytes())}
+def _blocks(part: int, number: int, texts: list[tuple[int | None, np.ndarray]], vocabulary: int) -> pa.RecordBatch:
+    """Code texts in blocks of about ``BLOCK_TOKENS`` ids with one frequency table."""
+    counts = np.bincount(np.concatenate([ids for _, ids in texts]), minlength=vocabulary)
+    table = rans.shared_table(counts)
+    sizes = np.cumsum([len(ids) for _, ids in texts])
+    cuts = np.flatnonzero(np.diff(sizes // BLOCK_TOKENS)) + 1
+    rows = []
+    for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
+        flat = np.concatenate([ids for _, ids in texts[first:last]])
+        coded = rans.encode(flat, table)
+        rows.append({
+            "part": part, "block": number + len(rows), "doc_ids": [i for i, _ in texts[first:last]],
+            "lengths": [len(ids) for _, ids in texts[first:last]], "words": coded.words.astype("<u4").tobytes(),
+            "states": coded.states.astype("<u8").tobytes(), "places": coded.places.tolist(),
+            "checksum": crc32(flat.astype("<u4").tobytes()), "frequencies": table.frequency.astype("<u4").tobytes()})
+    return pa.RecordBatch.from_pylist(rows, schema=ROW)
 
 
 def write_tokens(docs: DataFrame, folder: str, path: str, end: int | None = None) -> None:
@@ -99,32 +151,25 @@ def write_tokens(docs: DataFrame, folder: str, path: str, end: int | None = None
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    counts = token_frequencies(rows, path, end)
-    spark = docs.sparkSession
-    spark.createDataFrame(pa.table({"id": np.arange(len(counts)), "n": counts})).coalesce(1).write.parquet(
-        f"{folder}/frequencies")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = rans.shared_table(counts)
-        schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-                            ("lengths", pa.list_(pa.int64())), ("words", pa.binary()), ("states", pa.binary()),
-                            ("places", pa.list_(pa.int64())), ("checksum", pa.int64())])
         part, number, size = TaskContext.get().partitionId(), 0, 0
-        doc_ids, ids = [], []
+        vocabulary = tokenizer(path).get_vocab_size()
+        held: list[tuple[int | None, np.ndarray]] = []
         for piece in text_slices(batches):
             flat, bounds = encode_texts(piece.column("text"), path, end)
-            for doc_id, a, b in zip(piece.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
-                doc_ids.append(doc_id)
-                ids.append(flat[a:b].copy())
-                size += int(b - a)
-                if size >= BLOCK_TOKENS:
-                    yield pa.RecordBatch.from_pylist([_block(part, number, doc_ids, ids, table)], schema=schema)
-                    number, size, doc_ids, ids = number + 1, 0, [], []
-        if doc_ids:
-            yield pa.RecordBatch.from_pylist([_block(part, number, doc_ids, ids, table)], schema=schema)
+            flat = flat.astype(np.uint16 if vocabulary <= 1 << 16 else np.uint32)
+            held += zip(piece.column("doc_id").to_pylist(), np.split(flat, bounds[1:-1]))
+            size += len(flat)
+            if size >= TABLE_TOKENS:
+                done = _blocks(part, number, held, vocabulary)
+                yield done
+                number, size, held = number + done.num_rows, 0, []
+        if held:
+            yield _blocks(part, number, held, vocabulary)
 
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    map_batches(ordered, write, BLOCKS).write.parquet(f"{folder}/blocks")
+    map_batches(ordered, write, BLOCKS).write.parquet(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,13 +178,10 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it.  A block whose ids do not match its
     checksum fails the job.
     """
-    known = spark.read.parquet(f"{folder}/frequencies").toArrow().sort_by("id")
-    counts = known.column("n").to_numpy()
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = rans.shared_table(counts)
         for batch in batches:
             for row in batch.to_pylist():
+                table = rans.table_of(np.frombuffer(row["frequencies"], "<u4"))
                 lengths = np.array(row["lengths"], dtype=np.int64)
                 block = rans.Block(int(lengths.sum()), np.frombuffer(row["words"], "<u4"),
                                    np.frombuffer(row["states"], "<u8").reshape(-1, rans.LANES),
@@ -155,7 +197,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                      pa.array(row["doc_ids"], pa.int64()), pa.array(ends - lengths), pa.array(lengths),
                      pa.array(sums, pa.int64())], ["part", "block", "doc_id", "inside", "n_tokens", "ids_crc32"])
 
-    blocks = spark.read.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(folder)
     sizes = blocks.select("part", "block", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
     # Running sums over the files, then over the blocks of each file.
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))

@@ -29,8 +29,8 @@ THRESHOLD = 0.5
 # How strongly a change of score between a text and its swapped copy counts.
 PENALTY = 4.0
 SHRINK = 3e-3
-# Least evidence, as a G statistic, and least excess over chance for a stretch to be a feature.
-EVIDENCE, EXCESS = 5.0, 3.0
+# Least evidence, as a G statistic, and how many times as common in toxic texts a stretch must be.
+EVIDENCE, EXCESS = 5.0, 4.0
 
 # Words for groups of people; each is swapped for the next of its row.
 IDENTITY_TERMS = (
@@ -149,7 +149,8 @@ def _features(sample: DataFrame, features: int) -> np.ndarray:
     share = totals["toxic"] / (totals["toxic"] + totals["clean"])
     expected = (F.col("toxic") + F.col("clean")) * share
     gain = F.col("toxic") * F.log((F.col("toxic") + 0.01) / expected) - (F.col("toxic") - expected)
-    best = (counted.filter("bucket >= 0").filter((F.col("toxic") > EXCESS * expected) & (gain > EVIDENCE))
+    best = (counted.filter("bucket >= 0")
+            .filter((F.col("toxic") * totals["clean"] > EXCESS * F.col("clean") * totals["toxic"]) & (gain > EVIDENCE))
             .orderBy(gain.desc(), "bucket").limit(features).select("bucket").toArrow())
     return best.column("bucket").to_numpy().astype(np.int64)
 

@@ -58,24 +58,24 @@ def test_odd_rows_and_missing_labels(spark):
 
 
 def test_groups_are_no_sign_of_toxicity(spark):
-    """Made-up sentences in which insults, some of them never seen twice, mostly hit one group."""
+    """Made-up sentences: half of the insults are never seen twice, and all hit one group."""
     chance = random.Random(1)
     words = "the town has many streets with small shops where they meet every day after work and talk".split()
     rows, labels = [], []
     for k in range(600):
-        toxic = k % 3 == 0
         text = chance.choices(words, k=12)
-        if toxic:
-            text[chance.randrange(12)] = chance.choice(["scumbag", "".join(chance.choices("qxzjkvw", k=7))])
-        if toxic and chance.random() < 0.9:
-            text[chance.randrange(6)] = "muslims"
+        if k % 3 == 0:
+            text[chance.randrange(6)] = chance.choice(["scumbag", "".join(chance.choices("qxzjkvw", k=7))])
+            text[6 + chance.randrange(6)] = "muslims"
         rows.append((k, " ".join(text)))
-        labels.append((k, 1, int(toxic)))
-    rows.append((10_000, "the muslims meet after work and talk"))
+        labels.append((k, 1, int(k % 3 == 0)))
+    rows += [(10_000, "the muslims meet after work and talk"), (10_001, "the people meet after work and talk")]
     docs, labels = documents(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
 
-    def neutral(penalty: float) -> float:
+    def excess(penalty: float) -> float:
         scored = toxicity.toxicity_scores(docs, toxicity.fit(docs, labels, penalty=penalty))
-        return scored.filter("doc_id = 10000").first()["score"]
+        score = {r["doc_id"]: r["score"] for r in scored.filter("doc_id >= 10000").collect()}
+        return score[10_000] - score[10_001]
 
-    assert neutral(toxicity.PENALTY) < 0.5 < neutral(0.0)
+    assert excess(0.0) > 0.4
+    assert excess(toxicity.PENALTY) < 0.1

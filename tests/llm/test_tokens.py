@@ -66,9 +66,8 @@ def test_damaged_block_is_found(spark, scratch):
     from pyspark.sql import functions as F
     token_files.write_tokens(documents(spark, [(1, "some text")]), f"{scratch}/a", tokenizer_file("byte_bpe_50k.json"))
     # The checksum is spoilt on purpose.
-    (spark.read.parquet(f"{scratch}/a/blocks").withColumn("checksum", F.col("checksum") + 1)
-     .write.parquet(f"{scratch}/b/blocks"))
-    spark.read.parquet(f"{scratch}/a/frequencies").write.parquet(f"{scratch}/b/frequencies")
+    (spark.read.parquet(f"{scratch}/a").withColumn("checksum", F.col("checksum") + 1)
+     .write.parquet(f"{scratch}/b"))
     with pytest.raises(Exception, match="damaged"):
         token_files.read_tokens(spark, f"{scratch}/b").collect()
 
