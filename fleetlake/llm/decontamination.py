@@ -48,13 +48,16 @@ def _template(marked: Column) -> Column:
     return marked
 
 
-def _windows(words: Column, step: int) -> Column:
+def _windows(template: Column, step: int) -> Column:
     """``(place, hash)`` of the windows that start at every ``step``-th word."""
-    last = F.size(words) - WINDOW
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step))).otherwise(
-        F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, WINDOW))
-                                                  .alias("hash")))
+    def cut(words: Column) -> Column:
+        last = F.size(words) - WINDOW
+        starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step))).otherwise(
+            F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, WINDOW))
+                                                      .alias("hash")))
+    # The outer array makes the words a variable, split once per text and not once per window.
+    return F.transform(F.array(F.split(template, " ")), cut)[0]
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
@@ -71,11 +74,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
     items = stage(items.select("item_id", F.split("marked", " ").alias("item"),
                                F.split(_template(F.col("marked")), " ").alias("item_template"))
                   .filter(F.size("item") >= WINDOW).dropDuplicates(["item_id", "item"]), "benchmark-templates")
-    known = (items.select("item_id", F.explode(_windows(F.col("item_template"), 1)).alias("w"))
+    known = (items.select("item_id", F.explode(_windows(F.array_join("item_template", " "), 1)).alias("w"))
              .select("item_id", F.col("w.place").alias("at"), F.col("w.hash").alias("hash")))
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     windows = (texts.select("doc_id", _template(_marked(F.col("text"))).alias("template"))
-               .select("doc_id", F.explode(_windows(F.split("template", " "), WINDOW)).alias("w"))
+               .select("doc_id", F.explode(_windows(F.col("template"), WINDOW)).alias("w"))
                .select("doc_id", F.col("w.place").alias("place"), F.col("w.hash").alias("hash")))
     candidates = stage(windows.join(known, "hash")
                        .select("doc_id", "item_id", (F.col("place") - F.col("at")).alias("first_word")).distinct(),

@@ -28,6 +28,8 @@ from fleetlake.llm.texts import gather, list_bounds, map_texts
 SPACE = "▁"
 # Segmentations of each text, the best one included.
 BEST = 4
+# Words whose best segmentation a worker remembers, at most; the first ones are the common ones.
+KNOWN_WORDS = 200_000
 
 
 class Pieces:
@@ -54,6 +56,7 @@ class Pieces:
                 if SPACE not in piece[1:]:
                     self.scores[piece] = (-log(number + 1) - norm, number)
                     self.prefixes.update(piece[:k] for k in range(1, len(piece) + 1))
+        self.known: dict[str, tuple[tuple[int, ...], float, float]] = {}
         self.byte_score = -log(size) - norm
         self.values = np.frombuffer(b"".join(values), dtype=np.uint8)
         self.bounds = np.concatenate(([0], np.cumsum([len(v) for v in values]))).astype(np.int64)
@@ -140,13 +143,18 @@ def load(path: str) -> Pieces:
 
 def best_ids(pieces: Pieces, word: str) -> tuple[tuple[int, ...], float, float]:
     """Ids and score of the best segmentation, and the loss of the runner-up."""
+    if word in pieces.known:
+        return pieces.known[word]
     best, step, loss = pieces.forward(word)
     ids: list[tuple[int, ...]] = []
     at = len(word)
     while at:
         at, last = step[at]
         ids.append(last)
-    return tuple(i for part in reversed(ids) for i in part), best[-1], loss
+    found = tuple(i for part in reversed(ids) for i in part), best[-1], loss
+    if len(pieces.known) < KNOWN_WORDS:
+        pieces.known[word] = found
+    return found
 
 
 def alternatives(pieces: Pieces, words: list[str], places: list[int], many: int) -> list[tuple[float, list]]:
