@@ -18,8 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlake.feeds import FEEDS
 from fleetlake.functions.times import iso_text
 
+NUMBER_FIELDS = sorted({f.name for feed in FEEDS for f in feed.schema.fields if isinstance(f.dataType, T.DoubleType)})
 CORRUPT_FIELD = "_corrupt_record"
 
 
@@ -46,9 +48,11 @@ def encode_value(fields: Sequence[tuple[str, Column]]) -> Column:
 
     Timestamps are written as zoneless ISO text with six fraction digits; a ``location``
     column holding pair text is written as the JSON array it holds (null when it is no array
-    of numbers); NaN is written as the JSON string ``"NaN"``, which the decoder reads back.
+    of numbers); NaN and infinities of number fields are written bare, as the producer does.
     """
-    return F.to_json(F.struct(*[c.alias(n) for n, c in fields]), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*[c.alias(n) for n, c in fields]), {"ignoreNullFields": "false"})
+    # Quotes inside a text value are escaped, so this can only match a field of the object.
+    return F.regexp_replace(text, rf'"({"|".join(NUMBER_FIELDS)})":"(NaN|-?Infinity)"', '"$1":$2')
 
 
 def encoded_field(name: str, dtype: T.DataType, column: Column) -> Column:

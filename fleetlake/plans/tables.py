@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.feeds import Feed
 from fleetlake.operators.decode import decode_any, decode_feed
 from fleetlake.session import use_utc
+from fleetlake.sources import fs
 from fleetlake.sources.message_log import FileLog, read_log
 
 LOG_TABLE = "feed_messages"
@@ -20,8 +21,13 @@ def prepare(spark: SparkSession) -> None:
 
 
 def message_log(tables_dir: str) -> FileLog:
-    """The ``feed_messages`` table of a tables folder as a message log."""
-    return FileLog(tables_dir.rstrip("/"), f"{LOG_TABLE}.parquet")
+    """The ``feed_messages`` table of a tables folder, one file or a folder of part files, as a
+    message log.  A missing table is an error, never an empty log."""
+    spark = SparkSession.getActiveSession()
+    folder, name = tables_dir.rstrip("/"), f"{LOG_TABLE}.parquet"
+    if not fs.exists(spark, f"{folder}/{name}"):
+        raise FileNotFoundError(f"no message log at {folder}/{name}")
+    return FileLog(f"{folder}/{name}") if fs.is_folder(spark, f"{folder}/{name}") else FileLog(folder, name)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -25,7 +25,7 @@ from fleetlake.sources import fs
 
 
 class FreshCheckpointError(RuntimeError):
-    """A sink folder holds committed batches but its checkpoint has none.
+    """A sink folder holds later batches than its checkpoint has planned.
 
     Starting anyway would make the sink skip the batch ids it has already logged and lose
     the new rows silently, so the job refuses to start.
@@ -62,14 +62,18 @@ def committed_batches(spark: SparkSession, output: str) -> int:
 
 
 def guard_checkpoint(spark: SparkSession, output: str, checkpoint: str) -> None:
-    """Refuse a fresh or missing checkpoint over a sink folder that has committed batches."""
-    if committed_batches(spark, output) == 0:
-        return
-    commits = [n for n in fs.list_names(spark, f"{checkpoint}/commits") if n.isdigit()]
-    if not commits:
+    """Refuse a checkpoint that is behind the sink folder it would continue.
+
+    A batch's offsets are written before the sink commits it, and its checkpoint entry only
+    afterwards.  So after a crash between the two the offsets still reach the sink's newest
+    batch, and the restart is fine; a fresh or older checkpoint falls short of it.
+    """
+    landed = [int(n.split(".")[0]) for n in fs.list_names(spark, f"{output}/_spark_metadata") if _BATCH_FILE.match(n)]
+    planned = [int(n) for n in fs.list_names(spark, f"{checkpoint}/offsets") if n.isdigit()]
+    if landed and max(planned, default=-1) < max(landed):
         raise FreshCheckpointError(
-            f"{output} already holds committed batches but checkpoint {checkpoint} has none; "
-            "resume with the original checkpoint or land into a new folder")
+            f"{output} holds batches up to {max(landed)} but checkpoint {checkpoint} only reaches "
+            f"{max(planned, default='none')}; resume with the latest checkpoint or land into a new folder")
 
 
 def land(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None,
@@ -111,7 +115,8 @@ def register(spark: SparkSession, lake: Lake, feeds: Sequence[Feed] = FEEDS,
     """Register one external table per landed folder, named after its topic.
 
     The schema is read from the folder; a folder with no data yet gets the feed's own
-    schema.  Re-registering replaces the catalog entry, never the data.  Returns the
+    schema.  Re-registering replaces the catalog entry, never the data; a managed table of
+    the same name, whose data would go with it, is an error.  Returns the
     qualified table names.
     """
     names = []
@@ -120,6 +125,8 @@ def register(spark: SparkSession, lake: Lake, feeds: Sequence[Feed] = FEEDS,
     for feed in feeds:
         name = f"`{database}`.`{feed.topic}`" if database else f"`{feed.topic}`"
         path = lake.data(feed.topic)
+        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table with data of its own; register under another database")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         has_data = committed_batches(spark, path) > 0
         if has_data:

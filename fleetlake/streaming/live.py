@@ -39,13 +39,16 @@ def hourly_speed(vehicles: DataFrame, allowed_lateness: str | None = None) -> Da
                     F.col("w.end").alias("window_end"), "readings", "mean_speed", "max_speed"))
 
 
-def feed_rate(log: DataFrame, allowed_lateness: str = "1 hour") -> DataFrame:
+def feed_rate(log: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
     """Messages and payload bytes per topic and minute of arrival at the log (broker time).
 
-    Broker time only grows within a log partition, so a short watermark bounds the state.
+    Broker time only grows within a log partition, and partitions catch up unevenly, so by
+    default every message counts and a minute keeps its small state.  ``allowed_lateness``
+    drops that state, and any message that comes later than it.
     """
-    return (log.withWatermark("timestamp", allowed_lateness)
-            .groupBy("topic", F.window("timestamp", "1 minute").alias("w"))
+    if allowed_lateness:
+        log = log.withWatermark("timestamp", allowed_lateness)
+    return (log.groupBy("topic", F.window("timestamp", "1 minute").alias("w"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("bytes"))
             .select("topic", F.col("w.start").alias("minute"), "messages", "bytes"))
