@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.texts import gather, list_bounds, map_texts
+from fleetlake.llm.texts import WORD_SLICE_BYTES, gather, list_bounds, map_texts
 
 SPACE = "▁"
 # Segmentations of each text, the best one included.
@@ -244,4 +244,4 @@ def encode_documents(docs: DataFrame, path: str, many: int = BEST) -> DataFrame:
 
     return map_texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")), encode,
                      f"doc_id long, n_tokens long, ids array<int>, score double, alternatives {CHANGES}, "
-                     "restored boolean", "doc_id")
+                     "restored boolean", "doc_id", size=WORD_SLICE_BYTES)

@@ -11,7 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 8 << 20
+# Bytes of text worked on at once: small where each byte gets numbers of its own, larger
+# where distinct words are looked up once per slice.
+SLICE_BYTES = 1 << 20
+WORD_SLICE_BYTES = 8 << 20
 SOURCE = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
@@ -42,10 +45,10 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> I
 
 
 def map_texts(docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
-              *columns: str) -> DataFrame:
+              *columns: str, size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to slices of ``text`` and the named ``columns`` of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, size):
             yield work(part)
     return map_batches(docs.select(*columns, F.col("text").cast("string").alias("text")), run, schema)
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.texts import list_bounds, map_texts
+from fleetlake.llm.texts import WORD_SLICE_BYTES, list_bounds, map_texts
 
 
 @lru_cache(maxsize=2)
@@ -63,5 +63,5 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
              pa.array(count_tokens(text, tokenizer_path), pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     counted = map_texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")), count,
-                        "doc_id long, n_bytes long, n_tokens long", "doc_id")
+                        "doc_id long, n_bytes long, n_tokens long", "doc_id", size=WORD_SLICE_BYTES)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm import rans
-from fleetlake.llm.texts import gather, list_bounds, map_batches, text_slices
+from fleetlake.llm.texts import WORD_SLICE_BYTES, gather, list_bounds, map_batches, text_slices
 from fleetlake.llm.token_counts import tokenizer
 
 # A block is closed once it has this many token ids.
@@ -156,7 +156,7 @@ def write_tokens(docs: DataFrame, folder: str, path: str, end: int | None = None
         part, number, size = TaskContext.get().partitionId(), 0, 0
         vocabulary = tokenizer(path).get_vocab_size()
         held: list[tuple[int | None, np.ndarray]] = []
-        for piece in text_slices(batches):
+        for piece in text_slices(batches, WORD_SLICE_BYTES):
             flat, bounds = encode_texts(piece.column("text"), path, end)
             flat = flat.astype(np.uint16 if vocabulary <= 1 << 16 else np.uint32)
             held += zip(piece.column("doc_id").to_pylist(), np.split(flat, bounds[1:-1]))
