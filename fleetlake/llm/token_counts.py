@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.texts import WORD_SLICE_BYTES, list_bounds, map_texts
 
+# Encoded words are large objects; only their lengths are kept from one group to the next.
+WORDS_AT_ONCE = 1 << 14
+
 
 @lru_cache(maxsize=2)
 def tokenizer(path: str):
@@ -37,8 +40,9 @@ def count_tokens(texts: pa.StringArray, tokenizer_path: str) -> np.ndarray:
     """Tokens of each text."""
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    encoded = tokenizer(tokenizer_path).encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)
-    pieces = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded))
+    distinct, known = coded.dictionary.to_pylist(), tokenizer(tokenizer_path)
+    pieces = np.array([len(e) for first in range(0, len(distinct), WORDS_AT_ONCE) for e in known.encode_batch(
+        distinct[first:first + WORDS_AT_ONCE], add_special_tokens=False)], dtype=np.int64)
     codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     bounds = list_bounds(words)
     # One row per (document, distinct word) with its frequency, joined to the counts by code.
