@@ -33,26 +33,23 @@ def tick_gaps(vehicles: DataFrame, low_s: float = 30.0, high_s: float = 60.0) ->
         F.count(F.when((F.col("gap") < low_s) | (F.col("gap") > high_s), 1)).alias("off_gaps"))
 
 
-def sessions(vehicles: DataFrame, gap_seconds: float = 600.0) -> DataFrame:
-    """Split each vehicle's distinct ticks into sessions separated by silences longer than
-    ``gap_seconds``: start, end and number of ticks of each session.
+def session_ticks(vehicles: DataFrame, gap_seconds: float = 600.0) -> DataFrame:
+    """Each vehicle's distinct ticks with ``session_start``: a session ends at a silence longer
+    than ``gap_seconds``.
 
     A tick starts a session when it is the vehicle's first or follows a silence; each tick's
-    session start is the running maximum of start times.  Each running step cuts a large
-    vehicle into time ranges, and the final grouping is by (vehicle, session).
+    session start is the running maximum of start times.
     """
-    ticks = distinct_ticks(vehicles)
-    prev = running(ticks, ["vehicle_id"], ["timestamp"], {"prev": ("max", "timestamp")},
-                   inclusive=False, ties="range")
-    # The second pass reads this twice (its key measurement and its window): cut the
-    # lineage here with a reliable checkpoint in the shared checkpoint folder.
-    starts = prev.withColumn("start", F.when(
+    starts = with_previous_tick(distinct_ticks(vehicles)).withColumn("start", F.when(
         F.col("prev").isNull()
-        | (seconds_between(F.col("timestamp"), F.col("prev")) > gap_seconds), F.col("timestamp"))
-    ).checkpoint()
-    labelled = running(starts, ["vehicle_id"], ["timestamp"],
-                       {"session_start": ("max", "start")}, inclusive=True, ties="range")
-    return (labelled.groupBy("vehicle_id", "session_start")
+        | (seconds_between(F.col("timestamp"), F.col("prev")) > gap_seconds), F.col("timestamp")))
+    return (running(starts, ["vehicle_id"], ["timestamp"], {"session_start": ("max", "start")}, ties="range")
+            .select("vehicle_id", "timestamp", "session_start"))
+
+
+def sessions(vehicles: DataFrame, gap_seconds: float = 600.0) -> DataFrame:
+    """Each vehicle's sessions (see :func:`session_ticks`): start, end and number of ticks."""
+    return (session_ticks(vehicles, gap_seconds).groupBy("vehicle_id", "session_start")
             .agg(F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("readings"))
             .select("vehicle_id", "session_start", "session_end", "readings"))
 

@@ -2,18 +2,14 @@
 
 A window ``partitionBy(key).orderBy(...)`` sends every row of a key to one task, so a hot
 key (an unprovisioned tracker id shared by many devices, a topic, a long journey) becomes
-one huge task.  Here each key's rows are first cut into contiguous *ranges* of the leading
-order column, sized from the key's row count so that no range holds much more than
-``target_rows`` rows.  The running aggregate is computed inside each range with an ordinary
-window, the per-range totals are carried forward over earlier ranges with a second, tiny
-window, and the two are joined back on (key, range).  Every shuffle is keyed by
-(key, range), so a hot key spreads over many tasks; the result equals one window over the
-whole key.
-
-Only associative aggregates qualify: ``sum``, ``max`` and ``min``.
-
-The split is decided from data: one small aggregate finds the largest key, and when every
-key fits in one range the running aggregate is a single ordinary window (one shuffle).
+one huge task.  Here the rows are first cut into contiguous *ranges* of (key, order columns)
+at quantiles that Spark samples, so every range holds about as many rows, wherever they lie
+on the order column.  The running aggregate is computed inside each range with an ordinary
+window, and totals are carried into the few ranges that begin in the middle of a key.
+
+There is one plan for all sizes.  Only associative aggregates qualify: ``sum``, ``max`` and
+``min``.  Sums of doubles depend on the order of addition; sum decimals where equal input has
+to give identical totals.
 """
 
 from __future__ import annotations
@@ -23,8 +19,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.session import stage
+
 RANGE = "_range"
-DEFAULT_TARGET_ROWS = 2_000_000
+# Number of ranges; None leaves it to Spark's shuffle partitions.
+DEFAULT_RANGES: int | None = None
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
@@ -45,46 +44,20 @@ def _order_number(c: Column, dtype: str) -> Column:
     return c.cast("long")
 
 
-def split_ranges(df: DataFrame, keys: Sequence[str], order_col: str,
-                 target_rows: int | None = None) -> DataFrame:
-    """Add ``_range``: contiguous slices of ``order_col`` within each key of at most about
-    ``target_rows`` rows (assuming rows spread evenly over the key's span; uneven spread only
-    unbalances tasks, never changes results).  A key with fewer rows is one range, 0.
+def split_ranges(df: DataFrame, by: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """Write ``df`` cut into contiguous ranges of the columns ``by``, numbered by ``_range``.
 
-    The per-key statistics are one row per key; the join that attaches them is left to
-    adaptive execution, which broadcasts them when their measured size is small and splits
-    a skewed partition of the large side otherwise.
+    Rows that are equal in ``by`` share a range.  The cut is written once to the shared
+    checkpoint folder, since the boundaries are sampled anew by every run of the plan.
     """
-    target_rows = target_rows or DEFAULT_TARGET_ROWS
-    dtype = dict(df.dtypes)[order_col]
-    pos = _order_number(F.col(order_col), dtype)
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
-             .select(*keys, "_lo",
-                     F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1)
-                                                 / F.ceil(F.col("_n") / F.lit(target_rows))))
-                     .cast("long").alias("_width")))
-    return (df.join(stats, list(keys), "inner")
-            .withColumn(RANGE, F.coalesce(F.floor((pos - F.col("_lo")) / F.col("_width")),
-                                          F.lit(-1)).cast("long"))
-            .drop("_lo", "_width"))
-
-
-def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the most frequent key (0 for no rows): one grouped count, one scalar back."""
-    top = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    return int(top["m"] or 0)
-
-
-def _frame(w, inclusive: bool, ties: str):
-    end = Window.currentRow if inclusive else -1
-    return w.rangeBetween(Window.unboundedPreceding, end) if ties == "range" \
-        else w.rowsBetween(Window.unboundedPreceding, end)
+    ranges = ranges or DEFAULT_RANGES
+    cut = df.repartitionByRange(ranges, *by) if ranges else df.repartitionByRange(*by)
+    return stage(cut.withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
 def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
             aggs: Mapping[str, tuple[str, Column | str]], inclusive: bool = True,
-            ties: str = "rows", target_rows: int | None = None) -> DataFrame:
+            ties: str = "rows", ranges: int | None = None) -> DataFrame:
     """Add running aggregates per key in the order of ``order_cols``.
 
     ``aggs`` maps an output column to ``(how, column)`` with ``how`` one of sum, max, min.
@@ -92,48 +65,39 @@ def running(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
     ``order_cols`` (make them unique within a key); ``ties="range"`` treats rows with the
     same leading order value as simultaneous, so an exclusive aggregate then covers only
     rows with a strictly smaller value.  NULL inputs are skipped, as by the aggregates.
-    Keys must be non-NULL.  ``target_rows`` defaults to :data:`DEFAULT_TARGET_ROWS`.
-    """
-    target_rows = target_rows or DEFAULT_TARGET_ROWS
-    lead = order_cols[0]
-    inputs = {out: (how, F.col(c) if isinstance(c, str) else c) for out, (how, c) in aggs.items()}
-    dtype = dict(df.dtypes)[lead]
-
-    def ordered(w):
-        if ties == "range":
-            return _frame(w.orderBy(_order_number(F.col(lead), dtype)), inclusive, ties)
-        return _frame(w.orderBy(*order_cols), inclusive, ties)
-
-    if RANGE not in df.columns and largest_key_rows(df, keys) <= target_rows:
-        w = ordered(Window.partitionBy(*keys))
-        return df.select("*", *[_AGG[how](c).over(w).alias(out) for out, (how, c) in inputs.items()])
-
-    ranged = df if RANGE in df.columns else split_ranges(df, keys, lead, target_rows)
-    # Both the ranged windows and the carried totals read the split rows: checkpoint them
-    # once (to the shared checkpoint folder) instead of recomputing the split twice.
-    ranged = ranged.select("*", *[c.alias(f"_in_{out}") for out, (how, c) in inputs.items()]).checkpoint()
-    w = ordered(Window.partitionBy(*keys, RANGE))
-    local = ranged.select("*", *[_AGG[how](F.col(f"_in_{out}")).over(w).alias(f"_loc_{out}")
-                                 for out, (how, _) in inputs.items()])
-
-    earlier = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    totals = (ranged.groupBy(*keys, RANGE)
-              .agg(*[_AGG[how](F.col(f"_in_{out}")).alias(f"_tot_{out}")
-                     for out, (how, _) in inputs.items()]))
-    carried = totals.select(*keys, RANGE, *[_AGG[how](F.col(f"_tot_{out}")).over(earlier)
-                                            .alias(f"_car_{out}")
-                                            for out, (how, _) in inputs.items()])
-    joined = local.join(carried, [*keys, RANGE], "inner")
-    outs = [_combine(how, F.col(f"_car_{out}"), F.col(f"_loc_{out}")).alias(out)
-            for out, (how, _) in inputs.items()]
-    return joined.select(*df.columns, *outs)
-
-
-def previous_value(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
-                   target_rows: int | None = None) -> DataFrame:
-    """Add ``out``: the largest ``order_col`` value of the key strictly below this row's.
-
-    On rows with distinct order values this is the previous row's value (a ``lag``).
+    Keys must be non-NULL.
     """
-    return running(df, keys, [order_col], {out: ("max", order_col)}, inclusive=False,
-                   ties="range", target_rows=target_rows)
+    hows = {out: how for out, (how, _) in aggs.items()}
+    inputs = [(F.col(c) if isinstance(c, str) else c).alias(f"_in_{out}") for out, (_, c) in aggs.items()]
+    by = order_cols if ties == "rows" else order_cols[:1]
+    ranged = split_ranges(df.select("*", *inputs), [*keys, *by], ranges)
+
+    end = Window.currentRow if inclusive else -1
+    inside = Window.partitionBy(*keys, RANGE)
+    if ties == "rows":
+        inside = inside.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
+    else:
+        lead = _order_number(F.col(order_cols[0]), dict(df.dtypes)[order_cols[0]])
+        inside = inside.orderBy(lead).rangeBetween(Window.unboundedPreceding, end)
+    local = ranged.select("*", *[_AGG[how](f"_in_{out}").over(inside).alias(f"_loc_{out}")
+                                 for out, how in hows.items()])
+
+    by_range = Window.partitionBy(*keys).orderBy(RANGE)
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy(*keys, RANGE)
+               .agg(*[_AGG[how](f"_in_{out}").alias(f"_tot_{out}") for out, how in hows.items()])
+               .select(*keys, RANGE, F.row_number().over(by_range).alias("_place"),
+                       *[_AGG[how](f"_tot_{out}").over(earlier).alias(f"_car_{out}") for out, how in hows.items()])
+               .filter("_place > 1").drop("_place"))
+    # A range begins in the middle of one key at most, so there are fewer rows than ranges.
+    joined = local.join(F.broadcast(carried), [*keys, RANGE], "left")
+    return joined.select(*df.columns, *[_combine(how, F.col(f"_car_{out}"), F.col(f"_loc_{out}")).alias(out)
+                                        for out, how in hows.items()])
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], fields: Sequence[str],
+                 out: str = "prev", ranges: int | None = None) -> DataFrame:
+    """Add ``out``: a struct of the order columns and ``fields`` of the key's previous row, NULL
+    on its first.  ``order_cols`` must be unique within a key."""
+    return running(df, keys, order_cols, {out: ("max", F.struct(*order_cols, *fields))}, inclusive=False,
+                   ranges=ranges)

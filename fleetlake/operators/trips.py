@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from fleetlake.feeds import DESTINATION
 from fleetlake.functions.geo import arrived_directional, arrived_quadrant, haversine_km
 from fleetlake.functions.routes import route_step
-from fleetlake.operators.ordered import previous_value, running
+from fleetlake.operators.ordered import previous_row, running
+
+
+# Changes of position in degrees, to 20 places.
+DEGREES = "decimal(30,20)"
 
 
 def distinct_steps(steps: DataFrame) -> DataFrame:
@@ -32,7 +36,8 @@ def reconstruct(journeys: DataFrame, steps: DataFrame) -> DataFrame:
 
     ``event_time`` is the journey's start plus the running total of ``gap_s`` (current step
     included); ``latitude`` and ``longitude`` are the origin plus the running totals of
-    ``d_lat`` and ``d_lon``.  NULL gaps and changes count as 0.  Also returns ``elapsed_s``
+    ``d_lat`` and ``d_lon``.  NULL gaps and changes count as 0.  Changes are summed as decimals,
+    so positions never depend on how the rows were spread over tasks.  Also returns ``elapsed_s``
     and the journey's plan columns, and ``arrived`` (at or past the destination in the
     direction of travel on every axis that moves).
     """
@@ -42,13 +47,12 @@ def reconstruct(journeys: DataFrame, steps: DataFrame) -> DataFrame:
          .join(plan.select("journey_id"), "journey_id", "left_semi")
          .select("journey_id", "seq",
                  F.coalesce("gap_s", F.lit(0)).cast("long").alias("gap_s"),
-                 F.coalesce("d_lat", F.lit(0.0)).alias("d_lat"),
-                 F.coalesce("d_lon", F.lit(0.0)).alias("d_lon")))
+                 *[F.coalesce(F.col(c).try_cast(DEGREES), F.lit(0).cast(DEGREES)).alias(c) for c in ("d_lat", "d_lon")]))
     totals = running(s, ["journey_id"], ["seq"], {
         "elapsed_s": ("sum", "gap_s"), "sum_lat": ("sum", "d_lat"), "sum_lon": ("sum", "d_lon")})
     out = totals.join(plan, "journey_id", "inner")
-    lat = (F.col("origin_lat") + F.col("sum_lat")).alias("latitude")
-    lon = (F.col("origin_lon") + F.col("sum_lon")).alias("longitude")
+    lat = (F.col("origin_lat") + F.col("sum_lat").cast("double")).alias("latitude")
+    lon = (F.col("origin_lon") + F.col("sum_lon").cast("double")).alias("longitude")
     out = out.select("journey_id", "seq", "elapsed_s",
                      _add_seconds(F.col("start_time"), F.col("elapsed_s")).alias("event_time"),
                      lat, lon, "start_time", "origin_lat", "origin_lon", "dest_lat", "dest_lon")
@@ -115,18 +119,13 @@ def summarize(journeys: DataFrame, steps: DataFrame, rec: DataFrame | None = Non
 def path_lengths(journeys: DataFrame, steps: DataFrame, rec: DataFrame | None = None) -> DataFrame:
     """Per journey, the great-circle length of the path origin -> kept steps in seq order.
 
-    Each kept step is paired with the previous kept step (or the origin) through its
-    previous ``seq``, found as a running maximum and joined on the unique (journey, seq).
     ``rec`` as in :func:`trips_until_arrival`.
     """
     kept = trips_until_arrival(journeys, steps, rec).select(
         "journey_id", "seq", "latitude", "longitude", "origin_lat", "origin_lon")
-    with_prev = previous_value(kept, ["journey_id"], "seq", "prev_seq")
-    prev = kept.select("journey_id", F.col("seq").alias("prev_seq"),
-                       F.col("latitude").alias("prev_lat"), F.col("longitude").alias("prev_lon"))
-    legs = with_prev.join(prev, ["journey_id", "prev_seq"], "left").select(
+    legs = previous_row(kept, ["journey_id"], ["seq"], ["latitude", "longitude"]).select(
         "journey_id",
-        haversine_km(F.coalesce("prev_lat", "origin_lat"), F.coalesce("prev_lon", "origin_lon"),
+        haversine_km(F.coalesce("prev.latitude", "origin_lat"), F.coalesce("prev.longitude", "origin_lon"),
                      F.col("latitude"), F.col("longitude")).alias("km"))
     per = legs.groupBy("journey_id").agg(F.count(F.lit(1)).alias("legs"), F.sum("km").alias("km"))
     return (journeys.select("journey_id").join(per, "journey_id", "left")

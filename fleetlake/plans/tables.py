@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.feeds import Feed
 from fleetlake.operators.decode import decode_any, decode_feed
-from fleetlake.session import use_utc
+from fleetlake.session import stage, use_utc
 from fleetlake.sources import fs
 from fleetlake.sources.message_log import FileLog, read_log
 
 LOG_TABLE = "feed_messages"
+__all__ = ["LOG_TABLE", "all_feed_rows", "feed_rows", "log_batch", "message_log", "prepare", "spread", "stage", "table"]
 
 
 def prepare(spark: SparkSession) -> None:
@@ -61,18 +62,3 @@ def all_feed_rows(spark: SparkSession, tables_dir: str, fields: Sequence[str] |
                   meta: Sequence[str] = ("topic",)) -> DataFrame:
     """Chosen fields of all five feeds' landed rows, decoded in one pass over the log."""
     return decode_any(log_batch(spark, tables_dir), fields, meta=meta)
-
-
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under the shared checkpoint folder and read it
-    back.
-
-    Used where a job's decoded input feeds several branches of its plan (per-key statistics,
-    ranged windows, carried totals): the payloads are parsed once, each branch re-reads
-    compact columns, and the job's lineage starts at the written table, so a lost executor
-    never forces a re-parse of the log.
-    """
-    from fleetlake.session import run_folder
-    folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)

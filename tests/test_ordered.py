@@ -40,14 +40,14 @@ def _brute(rows, inclusive, ties):
     return out
 
 
-@pytest.mark.parametrize("target", [7, 10_000])
+@pytest.mark.parametrize("ranges", [1, 60, None])
 @pytest.mark.parametrize("inclusive,ties", [(True, "rows"), (False, "rows"), (False, "range"), (True, "range")])
-def test_running_matches_brute_force(spark, target, inclusive, ties):
+def test_running_matches_brute_force(spark, ranges, inclusive, ties):
     rows = _rows()
     df = spark.createDataFrame(rows, "k string, i int, t timestamp, v double")
     order = ["t", "i"] if ties == "rows" else ["t"]
     got = running(df, ["k"], order, {"s": ("sum", "v"), "m": ("max", "t")},
-                  inclusive=inclusive, ties=ties, target_rows=target)
+                  inclusive=inclusive, ties=ties, ranges=ranges)
     assert got.columns == ["k", "i", "t", "v", "s", "m"]
     want = _brute(rows, inclusive, ties)
     result = {(r.k, r.i): (r.s, r.m) for r in got.collect()}
@@ -58,10 +58,19 @@ def test_running_matches_brute_force(spark, target, inclusive, ties):
         assert gm == m, key
 
 
-def test_split_ranges_spreads_a_hot_key(spark):
-    df = spark.createDataFrame(_rows(), "k string, i int, t timestamp, v double")
-    ranges = split_ranges(df, ["k"], "t", target_rows=50).groupBy("k").agg(
-        F.countDistinct("_range").alias("n"), F.count(F.lit(1)).alias("rows"))
-    got = {r.k: (r.n, r.rows) for r in ranges.collect()}
-    assert got["hot"][0] >= 6
-    assert got["b"][0] == 1 and got["a"][0] == 1
+def test_ranges_stay_balanced_with_one_far_timestamp(spark):
+    rows = [("hot", i, dt.datetime(2026, 5, 4) + dt.timedelta(seconds=i)) for i in range(20_000)]
+    rows.append(("hot", 20_000, dt.datetime(2126, 5, 4)))
+    df = spark.createDataFrame(rows, "k string, i int, t timestamp")
+    sizes = [r["count"] for r in split_ranges(df, ["k", "t"], 20).groupBy("_range").count().collect()]
+    assert len(sizes) >= 15 and max(sizes) < 3_000
+
+
+def test_positions_are_identical_for_any_number_of_ranges(spark, tables, monkeypatch):
+    from fleetlake.operators import ordered
+    from fleetlake.plans.trip_jobs import dead_reckoning
+    found = []
+    for ranges in (1, 7, 64):
+        monkeypatch.setattr(ordered, "DEFAULT_RANGES", ranges)
+        found.append(sorted(map(tuple, dead_reckoning(spark, tables["sf0.01"]).collect())))
+    assert found[0] == found[1] == found[2]

@@ -102,6 +102,6 @@ RANGED = [(fr.tick_gaps, fr.TICK_GAPS_SQL), (fr.vehicle_sessions, fr.VEHICLE_SES
 @pytest.mark.parametrize("job,sql", RANGED, ids=[c[0].__name__ for c in RANGED])
 def test_hot_key_path_matches_check_sql(spark, tables, views, monkeypatch, job, sql):
     from fleetlake.operators import ordered
-    # A tiny range size sends every vehicle and topic through the split, carried-totals plan.
-    monkeypatch.setattr(ordered, "DEFAULT_TARGET_ROWS", 40)
+    # Many ranges split every busy vehicle and topic, so that totals are carried between them.
+    monkeypatch.setattr(ordered, "DEFAULT_RANGES", 100)
     assert_same(job(spark, tables["sf0.01"]), duck_views(sql, views("sf0.01")), rel=1e-9)

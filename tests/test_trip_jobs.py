@@ -36,8 +36,8 @@ def test_matches_check_sql(spark, tables, scale, job, sql):
                          ids=["trip_reconstruction", "trip_distance"])
 def test_long_journeys_split_into_ranges(spark, tables, monkeypatch, job, sql):
     from fleetlake.operators import ordered
-    # Cut each journey into ranges of about 25 steps, as for a journey far longer than usual.
-    monkeypatch.setattr(ordered, "DEFAULT_TARGET_ROWS", 25)
+    # Cut journeys into ranges of about 25 steps, as for journeys far longer than usual.
+    monkeypatch.setattr(ordered, "DEFAULT_RANGES", 80)
     assert_same(job(spark, tables["sf0.01"]), duck(sql, tables["sf0.01"]), rel=1e-9)
 
 
@@ -75,7 +75,7 @@ def test_records_match_the_latest_step_before_them(spark, monkeypatch):
 
     want = brute()
     assert want
-    for target in (10_000, 16):
-        monkeypatch.setattr(ordered, "DEFAULT_TARGET_ROWS", target)
+    for ranges in (1, 16):
+        monkeypatch.setattr(ordered, "DEFAULT_RANGES", ranges)
         got = {r.id: (r.journey_id, r.seq) for r in match_records_to_steps(sdf, rdf).collect()}
-        assert got == want, target
+        assert got == want, ranges
