@@ -10,13 +10,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from fleetlake.plans import feed_reports, lake_jobs, model_jobs, stream_jobs, trip_jobs
+from fleetlake.plans import feed_reports, lake_jobs, model_jobs, movement_reports, stream_jobs, trip_jobs
 from fleetlake.session import build_session
 
 
 def jobs() -> dict:
     found = {}
-    for module in (lake_jobs, trip_jobs, feed_reports, stream_jobs, model_jobs):
+    for module in (lake_jobs, trip_jobs, feed_reports, movement_reports, stream_jobs, model_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") \
                     and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]:

@@ -13,6 +13,7 @@ from fleetlake.feeds import FEEDS
 from fleetlake.operators.decode import decode_feed
 from fleetlake.plans import feed_reports as fr
 from fleetlake.plans import lake_jobs as lj
+from fleetlake.plans import movement_reports as mr
 from fleetlake.plans import stream_jobs as sj
 from fleetlake.plans import trip_jobs as tj
 from tests.compare import assert_same, duck_views
@@ -41,6 +42,12 @@ CASES = [
     (fr.incidents_by_weather, fr.INCIDENTS_BY_WEATHER_SQL),
     (fr.speed_discrepancy, fr.SPEED_DISCREPANCY_SQL),
     (fr.vehicle_freshness, fr.VEHICLE_FRESHNESS_SQL),
+    (mr.impossible_movements, mr.IMPOSSIBLE_MOVEMENTS_SQL),
+    (mr.camera_travel_times, mr.CAMERA_TRAVEL_TIMES_SQL),
+    (mr.vehicle_history, mr.VEHICLE_HISTORY_SQL),
+    (mr.origin_destination_matrix, mr.ORIGIN_DESTINATION_MATRIX_SQL),
+    (mr.congestion_by_hour, mr.CONGESTION_BY_HOUR_SQL),
+    (mr.incident_snapshots, mr.INCIDENT_SNAPSHOTS_SQL),
     (tj.journey_feed_match, tj.JOURNEY_FEED_MATCH_SQL),
     (sj.hourly_speed_stream, sj.HOURLY_SPEED_STREAM_SQL),
     (sj.tick_assembly_stream, fr.TICK_ASSEMBLY_SQL),
@@ -96,7 +103,8 @@ def test_matches_check_sql(spark, tables, views, scale, job, sql):
 
 
 RANGED = [(fr.tick_gaps, fr.TICK_GAPS_SQL), (fr.vehicle_sessions, fr.VEHICLE_SESSIONS_SQL),
-          (fr.late_records, fr.LATE_RECORDS_SQL), (fr.out_of_order_delivery, fr.OUT_OF_ORDER_DELIVERY_SQL)]
+          (fr.late_records, fr.LATE_RECORDS_SQL), (fr.out_of_order_delivery, fr.OUT_OF_ORDER_DELIVERY_SQL),
+          (mr.vehicle_history, mr.VEHICLE_HISTORY_SQL), (mr.camera_travel_times, mr.CAMERA_TRAVEL_TIMES_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", RANGED, ids=[c[0].__name__ for c in RANGED])
