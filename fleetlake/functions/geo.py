@@ -25,14 +25,23 @@ def unpack_location(location: Column) -> Column:
     return F.from_json(location, "array<double>")
 
 
+def _coordinate(location: Column, place: int) -> Column:
+    """An element of the landed pair that is a number, whatever the other elements are."""
+    element = F.try_variant_get(F.try_parse_json(location), f"$[{place}]", "variant")
+    number = F.when(F.schema_of_variant(element).rlike("^(BIGINT|DECIMAL|DOUBLE)"),
+                    F.try_variant_get(element, "$", "double"))
+    # Nearly all pairs hold numbers only and take the first, cheap way.
+    return F.coalesce(F.get(unpack_location(location), place), number)
+
+
 def unpack_latitude(location: Column) -> Column:
-    """First element of the landed location pair, NULL when absent (never an error)."""
-    return F.get(unpack_location(location), 0)
+    """First element of the landed location pair, NULL when it is absent or no number."""
+    return _coordinate(location, 0)
 
 
 def unpack_longitude(location: Column) -> Column:
-    """Second element of the landed location pair, NULL when absent (never an error)."""
-    return F.get(unpack_location(location), 1)
+    """Second element of the landed location pair, NULL when it is absent or no number."""
+    return _coordinate(location, 1)
 
 
 def arrived_quadrant(lat: Column, lon: Column, dest_lat: float | Column,

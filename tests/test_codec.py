@@ -218,3 +218,13 @@ def test_json_decode_job_flags(spark, tables):
     flagged = decode_feed_flagged(log, WEATHER, meta=("partition", "offset"))
     assert flagged.count() == log.count()
     assert flagged.filter("malformed").count() > 0
+
+
+def test_each_coordinate_is_read_by_itself(spark):
+    # Made-up pairs that mix numbers with other values.
+    texts = ['["a",1]', '[2.5,"b"]', '["1",2]', "[null,3]", "[4]", '{"a":1}', "[5e0,-6]", "junk", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", unpack_latitude(F.col("t")).alias("lat"), unpack_longitude(F.col("t")).alias("lon")).orderBy("i")
+    assert [(r.lat, r.lon) for r in got.collect()] == [
+        (None, 1.0), (2.5, None), (None, 2.0), (None, 3.0), (4.0, None), (None, None), (5.0, -6.0), (None, None),
+        (None, None)]
