@@ -1,13 +1,12 @@
 """JSON payload codec for feed messages.
 
-Decoding is Spark's permissive ``from_json`` with default options against a fixed schema:
-field names match case-sensitively, extra fields are ignored, and a field that is missing,
-JSON null or of the wrong type is NULL while the other fields are kept.  Numbers written as
-text, fractions or out-of-range values for an int and unreadable times all give NULL; NaN
-stays NaN.  A payload that is NULL, empty, not JSON or not one object gives all-NULL
-fields.  Timestamps read zoneless text in the session zone (UTC), text with a zone as that
-instant and numbers as epoch seconds.  No decode option is passed, so Catalyst can prune
-the schema down to the fields a query uses.
+Decoding is permissive and typed.  Field names match case-sensitively, extra fields are
+ignored, and a field that is missing, JSON null or not of its column's type is NULL while the
+other fields are kept.  So a number is no text and text is no number, an int takes neither
+fractions nor out-of-range values, and NaN stays NaN.  ``location`` keeps the JSON text of
+whatever it holds.  A timestamp is ISO text that begins with a date (in the session zone,
+UTC, unless it names a zone) or a number of epoch seconds.  A payload that is NULL, empty or
+not exactly one JSON object, with nothing before or after it, gives all-NULL fields.
 """
 
 from __future__ import annotations
@@ -30,17 +29,57 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _parsed(text: Column, schema: T.DataType, *more: T.StructField) -> Column:
+    """``text`` parsed as field ``record`` of an object around it: the parser stops behind the
+    first value, so only text inside another object is read to its end."""
+    around = F.concat(F.lit('{"record":'), text, F.lit("}"))
+    return F.from_json(around, T.StructType([T.StructField("record", schema), *more]),
+                       {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
+def _keeps_type(field: T.StructField) -> bool:
+    """Whether the parser would turn other JSON values into the field's type."""
+    return isinstance(field.dataType, (T.StringType, T.TimestampType)) and field.name != "location"
+
+
+def _raw_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.VariantType()) if _keeps_type(f) else f for f in schema.fields])
+
+
+def _typed(value: Column, field: T.StructField) -> Column:
+    """A parsed field in its column's type, NULL when the JSON value is of another type."""
+    if not _keeps_type(field):
+        return value
+    kind = F.schema_of_variant(value)
+    text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(field.dataType, T.StringType):
+        return text
+    seconds = F.when(~kind.isin("STRING", "BOOLEAN"), F.try_variant_get(value, "$", "decimal(18,6)"))
+    return F.coalesce(F.when(text.rlike(r"^\s*\d{4,6}-\d"), text.try_cast("timestamp")), F.timestamp_seconds(seconds))
+
+
 def decode_record(text: Column, schema: T.StructType) -> Column:
-    """Decode JSON text into a struct of ``schema`` (permissive, default options)."""
-    return F.from_json(text, schema)
+    """Decode JSON text into a struct of ``schema``."""
+    # The array makes the parsed record a variable, so each text is parsed once.
+    return F.transform(F.array(_parsed(text, _raw_schema(schema))["record"]), lambda r: F.struct(
+        *[_typed(r[f.name], f).alias(f.name) for f in schema.fields]))[0]
 
 
 def decode_record_flagged(text: Column, schema: T.StructType) -> Column:
-    """Like :func:`decode_record`, plus a ``_corrupt_record`` field holding the raw text when
-    the payload is not one JSON object or a present, non-null field does not fit its type.
-    """
-    flagged = T.StructType(schema.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    return F.from_json(text, flagged, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    """Like :func:`decode_record`, plus a boolean field ``malformed``: the text is not one JSON
+    object, or a present, non-null field does not fit its type.  NULL and empty texts are not
+    malformed."""
+    def flagged(parsed: Column) -> Column:
+        record = parsed["record"]
+        malformed = parsed[CORRUPT_FIELD].isNotNull() | record.isNull()
+        for f in filter(_keeps_type, schema.fields):
+            value = record[f.name]
+            malformed = malformed | (value.isNotNull() & ~F.is_variant_null(value) & _typed(value, f).isNull())
+        return F.struct(*[_typed(record[f.name], f).alias(f.name) for f in schema.fields],
+                        (F.coalesce(F.length(text) > 0, F.lit(False)) & malformed).alias("malformed"))
+
+    corrupt = T.StructField(CORRUPT_FIELD, T.StringType())
+    return F.transform(F.array(_parsed(text, _raw_schema(schema), corrupt)), flagged)[0]
 
 
 def encode_value(fields: Sequence[tuple[str, Column]]) -> Column:
@@ -67,7 +106,6 @@ def encoded_field(name: str, dtype: T.DataType, column: Column) -> Column:
 def object_keys(text: Column) -> Column:
     """Top-level field names of a JSON object, NULL when the text is not one JSON object.
 
-    Parsed by the same lenient reader as :func:`decode_record` (``NaN`` and other
-    non-numeric numbers allowed), so "is an object" means the same here as when decoding.
+    Parsed by the same reader as :func:`decode_record`, so "is an object" means the same.
     """
-    return F.map_keys(F.from_json(text, "map<string,string>"))
+    return F.map_keys(_parsed(text, T.MapType(T.StringType(), T.StringType()))["record"])

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.feeds import FEEDS, Feed
-from fleetlake.functions.codec import (CORRUPT_FIELD, decode_record, decode_record_flagged,
-                                       object_keys, payload_text)
+from fleetlake.functions.codec import decode_record, decode_record_flagged, object_keys, payload_text
 
 # Envelope columns a caller may keep beside the record; the broker time is renamed so that
 # it never clashes with the payload's own ``timestamp``.
@@ -60,9 +59,7 @@ def decode_feed_flagged(log: DataFrame, feed: Feed, meta: Sequence[str] = ()) ->
     non-null field does not fit its type.  NULL or empty values, ``{}``, missing fields, NaN
     and repaired UTF-8 are not malformed."""
     record = decode_record_flagged(payload_text(F.col("value")), feed.schema)
-    return _parsed_once(log, meta, record).select(
-        *meta, *feed.columns,
-        F.coalesce(F.col(CORRUPT_FIELD).isNotNull(), F.lit(False)).alias("malformed"))
+    return _parsed_once(log, meta, record)
 
 
 def union_schema(feeds: Sequence[Feed] = FEEDS) -> T.StructType:
@@ -134,7 +131,7 @@ def classify_all(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     records = [F.when(F.col("topic") == f.topic, decode_record_flagged(text, f.schema)).alias(f.kind)
                for f in feeds]
     decoded = rows.select("topic", "partition", "offset", "value", F.inline(F.array(F.struct(*records))))
-    malformed = F.coalesce(*[F.col(f"{f.kind}.{CORRUPT_FIELD}") for f in feeds]).isNotNull()
+    malformed = F.coalesce(*[F.col(f"{f.kind}.malformed") for f in feeds])
     missing = F.coalesce(*[F.when(F.col("topic") == f.topic,
                                   F.col(f"{f.kind}.id").isNull() | F.col(f"{f.kind}.vehicle_id").isNull()
                                   | F.col(f"{f.kind}.timestamp").isNull()) for f in feeds])

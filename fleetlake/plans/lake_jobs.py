@@ -16,7 +16,7 @@ from fleetlake.operators.decode import (classify_all, decode_feed, decode_feed_f
                                         feed_relations)
 from fleetlake.operators.messages import encode_feed, round_trip_mismatches
 from fleetlake.plans.tables import feed_rows, log_batch, message_log, prepare
-from fleetlake.session import run_folder
+from fleetlake.session import run_folder, stage
 from fleetlake.sources.lake import (Lake, catalog_columns, land, query, read_feed,
                                     read_landed, refresh, register, replace_table)
 from fleetlake.sources.message_log import read_log
@@ -222,21 +222,17 @@ def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     The log is decoded once for all topics; the classified rows are persisted and every
     output is written from them, so each message lands or is quarantined, never both.
     """
-    from pyspark import StorageLevel
     prepare(spark)
     lake = Lake(run_folder(spark, "quarantine"))
     quarantine = f"{lake.base}/quarantine"
-    classified = classify_all(log_batch(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for feed in FEEDS:
-            (classified.filter((F.col("topic") == feed.topic) & F.col("reason").isNull())
-             .select(f"{feed.kind}.*").select(*feed.columns)
-             .write.mode("append").parquet(lake.data(feed.topic)))
-        (classified.filter(F.col("reason").isNotNull())
-         .select("topic", "partition", "offset", "payload", "reason")
-         .write.mode("append").parquet(quarantine))
-    finally:
-        classified.unpersist()
+    classified = stage(classify_all(log_batch(spark, tables_dir)), "classified")
+    for feed in FEEDS:
+        (classified.filter((F.col("topic") == feed.topic) & F.col("reason").isNull())
+         .select(f"{feed.kind}.*").select(*feed.columns)
+         .write.mode("append").parquet(lake.data(feed.topic)))
+    (classified.filter(F.col("reason").isNotNull())
+     .select("topic", "partition", "offset", "payload", "reason")
+     .write.mode("append").parquet(quarantine))
     schema = "topic string, partition int, offset bigint, payload string, reason string"
     return read_landed(spark, quarantine, spark.createDataFrame([], schema).schema)
 

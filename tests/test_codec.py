@@ -23,18 +23,12 @@ UTC = dt.timezone.utc
 
 # --- an independent decoder -------------------------------------------------------------
 
-def _number_text(v) -> str:
-    return json.dumps(v, separators=(",", ":"), allow_nan=True)
+def _as_string(v):
+    return v if isinstance(v, str) else None
 
 
-def _as_string(v):
-    if isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, (int, float, list, dict)):
-        return _number_text(v)
-    return None
+def _as_location(v):
+    return v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"), allow_nan=True)
 
 
 def _as_double(v):
@@ -56,7 +50,7 @@ def _as_int(v):
 def _as_timestamp(v):
     if isinstance(v, bool):
         return None
-    if isinstance(v, int):
+    if isinstance(v, (int, float)):
         return dt.datetime.fromtimestamp(v, UTC).replace(tzinfo=None)
     if isinstance(v, str):
         try:
@@ -79,12 +73,13 @@ def py_decode(value: bytes | None, schema):
         return {n: None for n in names}
     text = value.decode("utf-8", errors="replace")
     try:
-        obj, _ = json.JSONDecoder().raw_decode(text.lstrip())
+        obj = json.loads(text)
     except ValueError:
         obj = None
     if not isinstance(obj, dict):
         return {n: None for n in names}
-    return {f.name: CONVERT[f.dataType.simpleString()](obj.get(f.name)) for f in schema.fields}
+    return {f.name: (_as_location if f.name == "location" else CONVERT[f.dataType.simpleString()])(obj.get(f.name))
+            for f in schema.fields}
 
 
 def same(a, b, column: str) -> bool:
@@ -143,6 +138,18 @@ EDGE = [
     (b'junk', {}, True),
     (b'[{"id":"a"}]', {}, True),
     (b'{}', {}, False),
+    (b'{"id":"a"} junk', {}, True),
+    (b'{"id":"a"}{"id":"b"}', {}, True),
+    (b'{"id":"a"},{"id":"b"}', {}, True),
+    (b"{'id':'a'}", {}, True),
+    (b'   ', {}, True),
+    (b'null', {}, True),
+    (b' {"id":"a"} ', {"id": "a"}, False),
+    (b'{"id":"a","timestamp":"10:00"}', {"id": "a"}, True),
+    (b'{"id":"a","timestamp":true}', {"id": "a"}, True),
+    (b'{"id":"a","timestamp":1704103200.5}', {"id": "a", "timestamp": dt.datetime(2024, 1, 1, 10, 0, 0, 500000)}, False),
+    (b'{"id":"a","make":5,"model":null}', {"id": "a"}, True),
+    (b'{"id":"a","make":["x"],"direction":""}', {"id": "a", "direction": ""}, True),
     (b'', {}, False),
     (None, {}, False),
     (b'{"id":"a\xffb","year":2}', {"id": "a�b", "year": 2}, False),
@@ -199,7 +206,7 @@ def test_encoded_value_shape(spark):
     assert value["timestamp"] == "2026-05-04T01:02:03.000000"
     assert value["location"] == [51.5, -0.1]
     assert value["make"] is None and value["direction"] == 'say "hi"'
-    assert math.isnan(float(value["speed"]))
+    assert isinstance(value["speed"], float) and math.isnan(value["speed"])
 
 
 def test_iso_text_and_location_pair(spark):
