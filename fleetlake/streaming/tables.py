@@ -1,19 +1,22 @@
-"""Keyed result tables that streaming queries upsert into, one version per micro-batch.
-
-Plain Parquet has no MERGE, so a keyed table is a folder of versions, one per micro-batch.
-Micro-batch ``n`` writes version ``n`` from the newest committed version below ``n`` and
-the batch's rows, into a new attempt folder ``v=<n>-<attempt>``: a replayed batch writes
-the same rows again from the same input, so the table is exactly-once under
-``foreachBatch`` and nothing is ever overwritten or deleted.  An attempt counts once its
-``_SUCCESS`` marker exists, so readers never see a half-written version.  With a table
-format such as Delta Lake or Iceberg the same ``apply`` becomes one ``MERGE INTO``.
+"""Keyed result tables that streaming queries upsert into.
+
+Plain Parquet has no MERGE, so a keyed table is a folder of changes: each micro-batch appends
+the rows that it changed, and a reader takes the newest row of each key.  Every
+``fold_every`` batches the table is written out whole as a base, so that a reader needs one
+base and few batches, and a micro-batch costs what changed and not what exists.
+
+A folder is named after its micro-batch and attempt: a replayed batch writes the same rows
+again from the same input, so the table is exactly-once under ``foreachBatch`` and nothing is
+ever overwritten or deleted.  An attempt counts once its ``_SUCCESS`` marker exists, so
+readers never see a half-written one.  With a table format such as Delta Lake or Iceberg
+the same ``apply`` becomes one ``MERGE INTO``.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,44 +24,53 @@ from pyspark.sql import types as T
 
 from fleetlake.sources import fs
 
-_AGG = {"sum": F.sum, "max": F.max, "min": F.min}
+_BATCH = "_batch"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``keys``.
-
-    ``combine`` maps value columns to ``sum``, ``max`` or ``min``: an incoming row is
-    folded into the stored one.  Without ``combine``, an incoming row replaces the stored
-    row of its key.
-    """
+    """A table with one row per ``keys``; an incoming row replaces the stored row of its key."""
 
     root: str
     keys: tuple[str, ...]
     schema: T.StructType
-    combine: Mapping[str, str] = field(default_factory=dict)
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The newest committed version (below ``before`` when given); empty if none."""
-        versions = {n: f for n, f in committed_attempts(spark, self.root, "v").items()
-                    if before is None or n < before}
-        if not versions:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.root}/{versions[max(versions)]}")
+    fold_every: int = 20
+
+    def _folders(self, spark: SparkSession) -> tuple[list[str], list[str]]:
+        """Folders that make up the table now, and those that a newer base has replaced."""
+        bases, batches = (committed_attempts(spark, self.root, kind) for kind in ("base", "batch"))
+        newest = max(bases, default=-1)
+        live = [f for n, f in bases.items() if n == newest] + [f for n, f in batches.items() if n > newest]
+        old = [f for n, f in bases.items() if n < newest] + [f for n, f in batches.items() if n <= newest]
+        return [f"{self.root}/{f}" for f in live], [f"{self.root}/{f}" for f in old]
+
+    def _newest_rows(self, spark: SparkSession) -> DataFrame:
+        folders, _ = self._folders(spark)
+        schema = T.StructType([*self.schema.fields, T.StructField(_BATCH, T.LongType())])
+        if not folders:
+            return spark.createDataFrame([], schema)
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        newest = F.max_by(F.struct(*values, _BATCH), F.col(_BATCH)).alias("newest")
+        return (spark.read.schema(schema).parquet(*folders).groupBy(*self.keys).agg(newest)
+                .select(*self.keys, "newest.*").select(*schema.names))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the newest committed micro-batch; empty if there is none."""
+        return self._newest_rows(spark).drop(_BATCH)
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Folders that new readers no longer need.  Their owner may delete them once readers
+        that began before the newest base have finished."""
+        return self._folders(spark)[1]
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id``: the previous version merged with ``rows``."""
+        """Upsert ``rows``, one per key, as micro-batch ``batch_id``."""
         spark = rows.sparkSession
-        incoming = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        previous = self.read(spark, before=batch_id)
-        if self.combine:
-            merged = (previous.unionByName(incoming).groupBy(*self.keys)
-                      .agg(*[_AGG[how](c).alias(c) for c, how in self.combine.items()])
-                      .select(*[f.name for f in self.schema.fields]))
-        else:
-            kept = previous.join(incoming.select(*self.keys).distinct(), list(self.keys), "left_anti")
-            merged = kept.unionByName(incoming)
-        merged.write.parquet(f"{self.root}/v={batch_id}-{uuid.uuid4().hex}")
+        (rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
+                     F.lit(batch_id).cast("long").alias(_BATCH))
+         .write.parquet(f"{self.root}/batch={batch_id}-{uuid.uuid4().hex}"))
+        if (batch_id + 1) % self.fold_every == 0:
+            self._newest_rows(spark).write.parquet(f"{self.root}/base={batch_id}-{uuid.uuid4().hex}")
 
 
 def committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:

@@ -125,6 +125,26 @@ def test_latest_state_ignores_order_late_records_and_replays(spark, scratch):
     assert st.read(spark).collect() == before
 
 
+def test_keyed_table_appends_changes_and_folds_them(spark, scratch):
+    import os
+
+    from fleetlake.streaming.tables import KeyedTable
+
+    schema = spark.createDataFrame([], "k string, a int, b string").schema
+    table = KeyedTable(f"{scratch}/table", ("k",), schema, fold_every=3)
+    assert table.read(spark).count() == 0
+    want: dict = {}
+    # Made-up changes; batch 4 is applied twice, as after a failure.
+    for batch in (0, 1, 2, 3, 4, 4, 5, 6):
+        changed = {None if batch == 3 else f"k{batch % 4}": (batch, None), "all": (None, str(batch))}
+        table.apply(spark.createDataFrame([(k, *v) for k, v in changed.items()], schema), batch)
+        want |= changed
+        assert {r["k"]: (r["a"], r["b"]) for r in table.read(spark).collect()} == want
+    kept = set(os.listdir(table.root)) - {f.rsplit("/", 1)[1] for f in table.superseded(spark)}
+    assert {f.split("-")[0] for f in kept if "=" in f} >= {"base=5", "batch=6"}
+    assert not {f.split("-")[0] for f in kept} & {"base=2", "batch=0", "batch=5"}
+
+
 def test_reads_go_through_the_sink_log(spark, scratch):
     import glob
     import shutil
