@@ -1,7 +1,8 @@
 """Toxicity of documents by a classifier that may not react to who is mentioned.
 
 Features are five-byte stretches of the lower-cased text, white space included, so parts of
-words count in any language and spelling.  For every labelled document that mentions a
+words count in any language and spelling.  One that comes again is a feature of its own:
+ordinary words may share a stretch with an insult, but seldom several times in a text.  For every labelled document that mentions a
 group of people, a copy is made in which each group is swapped for another or for people in
 general; the fit penalises every change of score between the two.  A group that is often
 the target of insults is then no sign of toxicity by itself.
@@ -25,6 +26,8 @@ from fleetlake.llm.texts import flat_text, map_batches, map_texts, text_slices
 TRAINING_ROWS = 20_000
 FEATURES = 4096
 BUCKET_BITS = 20
+# A stretch gives one feature for each time that it comes, up to this many.
+TIMES = 3
 THRESHOLD = 0.5
 # How strongly a change of score between a text and its swapped copy counts.
 PENALTY = 4.0
@@ -95,17 +98,23 @@ def stretches(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def present(texts: pa.StringArray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text number, feature number) pairs; ``slot`` maps buckets to features or -1."""
+    """Distinct (text number, feature number) pairs, ordered by text.
+
+    ``slot`` maps buckets to places in the model or -1; place ``p`` has the features from
+    ``TIMES * p`` on, one for each time that a text holds it.
+    """
     buckets, bounds = stretches(texts)
-    feature = np.where(buckets >= 0, slot[buckets], -1)
-    at = np.flatnonzero(feature >= 0)
+    place = np.where(buckets >= 0, slot[buckets], -1)
+    at = np.flatnonzero(place >= 0)
     text = np.searchsorted(bounds, at, side="right") - 1
-    return np.divmod(np.unique(text * FEATURES + feature[at]), FEATURES)
+    pairs, times = np.unique(text * FEATURES + place[at], return_counts=True)
+    found = np.concatenate([pairs[times > k] * TIMES + k for k in range(TIMES)])
+    return np.divmod(np.sort(found), FEATURES * TIMES)
 
 
 @dataclass(frozen=True)
 class Model:
-    """``buckets`` are the features' hash buckets, in the order of ``weights``."""
+    """``buckets`` are hash buckets of stretches; each has ``TIMES`` of the ``weights``."""
 
     buckets: np.ndarray
     weights: np.ndarray
@@ -206,7 +215,7 @@ def _fit_weights(buckets: np.ndarray, rows: pa.Table, penalty: float, steps: int
     # Classes weigh alike, so that the threshold of one half suits a rare class.
     weight = np.where(original, np.where(y > 0, 0.5 / max(1, (y * original).sum()),
                                          0.5 / max(1, ((1 - y) * original).sum())), 0.0)
-    many = len(buckets)
+    many = len(buckets) * TIMES
     w, moment, speed = np.zeros(many + 1), np.zeros(many + 1), np.zeros(many + 1)
     w[-1] = -1.0
     for step in range(1, steps + 1):
