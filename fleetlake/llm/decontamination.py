@@ -6,16 +6,18 @@
 2. **Window join.**  The windows of a document that start at every ``WINDOW``-th word are
    hashed and joined to all windows of the benchmark.  Any ``2 * WINDOW - 1`` words in a row
    that both share contain such a window, so a fifth of the windows finds every candidate.
-3. **Alignment and slots.**  Each candidate item is laid over the document where the window
-   matched.  It counts as a leak when enough of its words agree and its placeholders are
-   filled consistently: equal values stay equal and different ones different.
+3. **Alignment and slots.**  Each candidate item is laid over the document where a window
+   matched.  Inserted and missing words move the rest of an item, so the agreeing words of
+   neighbouring places add up.  It counts as a leak when enough of its words agree, or a long
+   stretch stands there word for word, and its placeholders are filled consistently: equal
+   values stay equal and different ones different.
 
 All of it is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.plans.tables import stage
@@ -23,6 +25,10 @@ from fleetlake.plans.tables import stage
 WINDOW = 5
 # Share of an item's words that must agree in place.
 COVERAGE = 0.6
+# So many unchanged words in a row are a leak of their own, however long the item is.
+PASSAGE = 13
+# Places whose agreeing words add up lie this close together, in percent of the item's length.
+SHIFT = 50
 
 UNITS = ("mm cm m km in ft yd mi miles feet inches meters metres kilometers kilometres mg g kg lb lbs oz grams "
          "kilograms pounds ounces ml l liters litres gallons s sec seconds min minutes h hours days weeks months years "
@@ -31,13 +37,17 @@ NUMBER, UNIT, NAME = "#n", "#u", "#x"
 
 
 def _marked(text: Column) -> Column:
-    """Words parted by single spaces; units behind numbers begin with ``#``, names with ``@``."""
-    text = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), "[#@]", " ")
+    """Words parted by single spaces; units behind numbers begin with ``#``, names with ``@``.
+
+    A name of several words is one word here, its parts joined by ``_``.
+    """
+    text = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), "[#@_]", " ")
     # A capital inside a sentence begins a name; the first word of a sentence tells nothing.
     text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", "@")
     text = F.regexp_replace(text, r"(?<=\p{N})[.,](?=\p{N})", "")
     text = F.regexp_replace(text, r"(?<=\p{N})(?=\p{L})|(?<=\p{L})(?=\p{N})", " ")
     text = F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}@]+", " ")))
+    text = F.regexp_replace(text, r"(@[^ ]+) (?=@)", "$1_")
     return F.regexp_replace(text, rf"(?<=\p{{N}} )(?=(?:{'|'.join(UNITS)})(?: |$))", "#")
 
 
@@ -60,14 +70,22 @@ def _windows(template: Column, step: int) -> Column:
     return F.transform(F.array(F.split(template, " ")), cut)[0]
 
 
+def _more_agreeing(a: Column, b: Column) -> Column:
+    """Order of places: most agreeing words first, then by place in the document."""
+    def rank(place: Column) -> Column:
+        return F.struct(F.length(F.replace(place["same"], F.lit("1"), F.lit(""))), place["first_word"])
+    return F.when(rank(a) < rank(b), -1).when(rank(a) > rank(b), 1).otherwise(0)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """``doc_id, item_id, first_word, words, agreeing, coverage, changed_slots`` of every leak.
 
     One row per document and item: the place with most agreeing words, the first of equals.
-    ``words`` is the item's length, ``changed_slots`` counts placeholders with another value
-    than in the benchmark.  Items of fewer than ``WINDOW`` words, NULL texts and texts that
-    are too short never match.  Rows with a NULL id are ignored; of rows that share an id
-    each text is searched.  Other columns are ignored.
+    ``first_word`` is where the item begins or would begin, ``words`` the item's length, and
+    ``changed_slots`` counts placeholders with another value than in the benchmark.  Items of
+    fewer than ``WINDOW`` words, NULL texts and texts that are too short never match.  Rows
+    with a NULL id are ignored; of rows that share an id each text is searched.  Other columns
+    are ignored.
     """
     items = benchmark.filter("item_id is not null").select(
         F.col("item_id").cast("long").alias("item_id"), _marked(F.col("text")).alias("marked"))
@@ -94,18 +112,40 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
     def at(words: str, place: Column) -> Column:
         return F.get(F.col(words), place)
 
-    laid = pairs.withColumn("same", F.filter(
-        F.sequence(F.lit(0), F.size("item") - 1),
-        lambda k: at("item_template", k) == at("doc_template", F.col("first_word") + k)))
-    slots = F.transform(F.filter("same", lambda k: at("item_template", k).startswith("#")), lambda k: F.struct(
-        at("item", k).alias("asked"), at("doc", F.col("first_word") + k).alias("found")))
-    judged = (laid.withColumn("slots", slots)
+    def flags(item: str, doc: str) -> Column:
+        """A ``1`` for each word of the item that agrees in place, else a ``0``."""
+        return F.array_join(F.transform("places", lambda k: F.when(
+            at(item, k) == at(doc, F.col("first_word") + k), "1").otherwise("0")), "")
+
+    laid = (pairs.withColumn("places", F.sequence(F.lit(0), F.size("item") - 1))
+            .select("doc_id", "item_id", F.xxhash64("doc").alias("text"), "item", "item_template", "places",
+                    F.floor(100 * F.col("first_word") / F.size("item")).alias("percent"),
+                    F.struct(flags("item_template", "doc_template").alias("same"), "first_word",
+                             flags("item", "doc").alias("unchanged"),
+                             F.transform("places", lambda k: at("doc", F.col("first_word") + k)).alias("found"))
+                    .alias("place")))
+    near = F.collect_set("place").over(Window.partitionBy("doc_id", "item_id", "text").orderBy("percent")
+                                       .rangeBetween(0, SHIFT))
+    # An item is judged at each place alone and together with the places behind it.
+    joint = (laid.withColumn("near", near)
+             .withColumn("near", F.explode(F.array_distinct(F.array(F.array("place"), F.col("near")))))
+             .withColumn("near", F.array_sort("near", _more_agreeing)))
+    # Each word of the item belongs to the place with most agreeing words where it agrees itself.
+    owned = F.filter(F.transform("places", lambda k: F.struct(k.alias("k"), F.get(F.filter(
+        "near", lambda p: p["same"].substr(k + 1, F.lit(1)) == "1"), F.lit(0)).alias("place"))),
+        lambda w: w["place"].isNotNull())
+    slots = F.transform(F.filter("owned", lambda w: at("item_template", w["k"]).startswith("#")), lambda w: F.struct(
+        at("item", w["k"]).alias("asked"), F.get(w["place"]["found"], w["k"]).alias("found")))
+    judged = (joint.withColumn("owned", owned).withColumn("slots", slots)
               .withColumn("kinds", F.size(F.array_distinct("slots")))
               .filter((F.col("kinds") == F.size(F.array_distinct(F.col("slots.asked"))))
                       & (F.col("kinds") == F.size(F.array_distinct(F.col("slots.found")))))
-              .select("doc_id", "item_id", "first_word", F.size("item").alias("words"), F.size("same").alias("agreeing"),
+              .select("doc_id", "item_id", F.col("owned")[0]["place"]["first_word"].alias("first_word"),
+                      F.size("item").alias("words"), F.size("owned").alias("agreeing"),
+                      F.exists("near", lambda p: p["unchanged"].contains("1" * PASSAGE)).alias("passage"),
                       F.size(F.filter("slots", lambda s: s["asked"] != s["found"])).alias("changed_slots")))
-    best = (judged.filter(F.col("agreeing") >= coverage * F.col("words")).groupBy("doc_id", "item_id")
+    best = (judged.filter((F.col("agreeing") >= coverage * F.col("words")) | F.col("passage"))
+            .groupBy("doc_id", "item_id")
             .agg(F.min(F.struct((-F.col("agreeing")).alias("rank"), "first_word", "words", "agreeing",
                                 "changed_slots")).alias("b")))
     return best.select("doc_id", "item_id", "b.first_word", "b.words", "b.agreeing",

@@ -112,6 +112,20 @@ def test_questions_with_new_values_are_leaks(spark):
     assert got[1, 10]["coverage"] > 0.9
 
 
+def found_leaks(spark, texts: dict[int, str], items: dict[int, str]) -> set[tuple[int, int]]:
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"])
+            for r in decontamination.leaks(documents(spark, list(texts.items())), benchmark).collect()}
+
+
+def test_moved_and_partial_copies_are_leaks(spark):
+    long_item = " ".join(f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(59))
+    texts = {1: QUESTION.replace("and meets", "and then meets"), 2: QUESTION.replace("and meets", "meets"),
+             3: QUESTION.replace("Boston", "New York"), 4: "Before it. " + " ".join(long_item.split()[:29]) + " and so on.",
+             5: " ".join(long_item.split()[:9])}
+    assert found_leaks(spark, texts, {10: QUESTION, 11: long_item}) == {(1, 10), (2, 10), (3, 10), (4, 11)}
+
+
 def test_leaks_of_real_passages(spark, tables):
     docs, items = (table(spark, tables["sf0.01"], name) for name in ("documents", "benchmark"))
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs, items).collect()}
