@@ -3,9 +3,9 @@
 1. **Templates.**  Numbers, units behind numbers, and names become typed placeholders; all
    other words are lower-cased and lose their punctuation.  A question that was asked again
    with new figures has the same template.
-2. **Window join.**  The windows of a document that start at every ``WINDOW``-th word are
-   hashed and joined to all windows of the benchmark.  Any ``2 * WINDOW - 1`` words in a row
-   that both share contain such a window, so a fifth of the windows finds every candidate.
+2. **Window join.**  The windows that start at each word of a document are hashed and joined
+   to all windows of the benchmark, so any ``WINDOW`` words in a row that both share make a
+   candidate.
 3. **Alignment and slots.**  Each candidate item is laid over the document where a window
    matched.  Inserted and missing words move the rest of an item, so the agreeing words of
    neighbouring places add up.  It counts as a leak when enough of its words agree, or a long
@@ -17,6 +17,8 @@ All of it is built from Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,35 +41,58 @@ NUMBER, UNIT, NAME = "#n", "#u", "#x"
 def _marked(text: Column) -> Column:
     """Words parted by single spaces; units behind numbers begin with ``#``, names with ``@``.
 
-    A name of several words is one word here, its parts joined by ``_``.
+    A name of several words is one word here, its parts joined by ``_``.  Other words with a
+    capital at the start of a sentence begin with ``~``: they may be names or not.
     """
-    text = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), "[#@_]", " ")
-    # A capital inside a sentence begins a name; the first word of a sentence tells nothing.
+    text = F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), "[#@_~]", " ")
+    # A capital inside a sentence begins a name; the first word of a sentence is one when the
+    # text has the same name inside a sentence too.
     text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )(?=\p{Lu}\p{Ll})", "@")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{M}\p{N}@])(?=\p{Lu}\p{Ll})", "~")
     text = F.regexp_replace(text, r"(?<=\p{N})[.,](?=\p{N})", "")
     text = F.regexp_replace(text, r"(?<=\p{N})(?=\p{L})|(?<=\p{L})(?=\p{N})", " ")
-    text = F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}@]+", " ")))
+    text = F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}@~]+", " ")))
     text = F.regexp_replace(text, r"(@[^ ]+) (?=@)", "$1_")
-    return F.regexp_replace(text, rf"(?<=\p{{N}} )(?=(?:{'|'.join(UNITS)})(?: |$))", "#")
+    text = F.regexp_replace(text, rf"(?<=\p{{N}} )(?=(?:{'|'.join(UNITS)})(?: |$))", "#")
+
+    def name_starts(marked: Column) -> Column:
+        names = F.array_intersect(F.regexp_extract_all(marked, F.lit("~([^ ]+)"), F.lit(1)),
+                                  F.regexp_extract_all(marked, F.lit("@([^ _]+)"), F.lit(1)))
+        return F.when(F.size(names) == 0, marked).otherwise(F.regexp_replace(
+            marked, F.concat(F.lit("~(?=(?:"), F.array_join(names, "|"), F.lit(")(?: |$))")), F.lit("@")))
+    return _with(text, name_starts)
+
+
+def _with(value: Column, work: Callable[[Column], Column]) -> Column:
+    """``work(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), work)[0]
 
 
-def _template(marked: Column) -> Column:
-    """The marked words with placeholders for numbers, units and names; as many words as before."""
+def _plain(marked: Column) -> Column:
+    """The marked words without their marks."""
+    return F.translate(marked, "#@~", "")
+
+
+def _template(marked: Column, starts: bool = False) -> Column:
+    """The marked words with placeholders for numbers, units and names; as many words as before.
+
+    ``starts`` makes every capitalized word at the start of a sentence a name.
+    """
+    marked = F.translate(marked, "~", "@" if starts else "")
     for kind, place in ((r"#[^ ]+", UNIT), (r"@[^ ]+", NAME), (r"\p{N}+", NUMBER)):
         marked = F.regexp_replace(marked, kind, place)
     return marked
 
 
-def _windows(template: Column, step: int) -> Column:
-    """``(place, hash)`` of the windows that start at every ``step``-th word."""
+def _windows(template: Column) -> Column:
+    """``(place, hash)`` of the windows that start at each word."""
     def cut(words: Column) -> Column:
         last = F.size(words) - WINDOW
-        starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step))).otherwise(
+        starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(
             F.array().cast("array<int>"))
         return F.transform(starts, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, WINDOW))
                                                       .alias("hash")))
-    # The outer array makes the words a variable, split once per text and not once per window.
-    return F.transform(F.array(F.split(template, " ")), cut)[0]
+    return _with(F.split(template, " "), cut)
 
 
 def _more_agreeing(a: Column, b: Column) -> Column:
@@ -89,39 +114,45 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
     """
     items = benchmark.filter("item_id is not null").select(
         F.col("item_id").cast("long").alias("item_id"), _marked(F.col("text")).alias("marked"))
-    items = stage(items.select("item_id", F.split("marked", " ").alias("item"),
-                               F.split(_template(F.col("marked")), " ").alias("item_template"))
+    items = stage(items.select("item_id", F.split(_plain(F.col("marked")), " ").alias("item"),
+                               F.split(_template(F.col("marked")), " ").alias("item_template"),
+                               F.split(_template(F.col("marked"), starts=True), " ").alias("item_names"))
                   .filter(F.size("item") >= WINDOW).dropDuplicates(["item_id", "item"]), "benchmark-templates")
-    known = (items.select("item_id", F.explode(_windows(F.array_join("item_template", " "), 1)).alias("w"))
-             .select("item_id", F.col("w.place").alias("at"), F.col("w.hash").alias("hash")))
+    # A document may show that the first word of a sentence is a name where the item does not.
+    known = stage(items.select("item_id", F.explode(F.array("item_template", "item_names")).alias("words"))
+                  .select("item_id", F.explode(_windows(F.array_join("words", " "))).alias("w"))
+                  .select("item_id", F.col("w.place").alias("at"), F.col("w.hash").alias("hash")).distinct(),
+                  "benchmark-windows")
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     windows = (texts.select("doc_id", _template(_marked(F.col("text"))).alias("template"))
-               .select("doc_id", F.explode(_windows(F.col("template"), WINDOW)).alias("w"))
+               .select("doc_id", F.explode(_windows(F.col("template"))).alias("w"))
                .select("doc_id", F.col("w.place").alias("place"), F.col("w.hash").alias("hash")))
-    candidates = stage(windows.join(known, "hash")
+    # Nearly all windows end at the first join, which moves none of them.
+    candidates = stage(windows.join(F.broadcast(known.select("hash").distinct()), "hash", "left_semi")
+                       .join(known, "hash")
                        .select("doc_id", "item_id", (F.col("place") - F.col("at")).alias("first_word")).distinct(),
                        "leak-candidates")
     # The written candidates have a known size: a small table is sent to every task, a large
     # one is joined by shuffling.
     found = (texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
              .select("doc_id", _marked(F.col("text")).alias("marked"))
-             .select("doc_id", F.split("marked", " ").alias("doc"),
+             .select("doc_id", F.split(_plain(F.col("marked")), " ").alias("doc"),
                      F.split(_template(F.col("marked")), " ").alias("doc_template")))
     pairs = found.join(candidates, "doc_id").join(items, "item_id")
 
     def at(words: str, place: Column) -> Column:
         return F.get(F.col(words), place)
 
-    def flags(item: str, doc: str) -> Column:
-        """A ``1`` for each word of the item that agrees in place, else a ``0``."""
+    def flags(doc: str, *item: str) -> Column:
+        """A ``1`` for each word of the item that agrees in place, in any of its forms, else a ``0``."""
         return F.array_join(F.transform("places", lambda k: F.when(
-            at(item, k) == at(doc, F.col("first_word") + k), "1").otherwise("0")), "")
+            at(doc, F.col("first_word") + k).isin(*[at(form, k) for form in item]), "1").otherwise("0")), "")
 
     laid = (pairs.withColumn("places", F.sequence(F.lit(0), F.size("item") - 1))
-            .select("doc_id", "item_id", F.xxhash64("doc").alias("text"), "item", "item_template", "places",
+            .select("doc_id", "item_id", F.xxhash64("doc").alias("text"), "item", "item_names", "places",
                     F.floor(100 * F.col("first_word") / F.size("item")).alias("percent"),
-                    F.struct(flags("item_template", "doc_template").alias("same"), "first_word",
-                             flags("item", "doc").alias("unchanged"),
+                    F.struct(flags("doc_template", "item_template", "item_names").alias("same"), "first_word",
+                             flags("doc", "item").alias("unchanged"),
                              F.transform("places", lambda k: at("doc", F.col("first_word") + k)).alias("found"))
                     .alias("place")))
     near = F.collect_set("place").over(Window.partitionBy("doc_id", "item_id", "text").orderBy("percent")
@@ -134,7 +165,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
     owned = F.filter(F.transform("places", lambda k: F.struct(k.alias("k"), F.get(F.filter(
         "near", lambda p: p["same"].substr(k + 1, F.lit(1)) == "1"), F.lit(0)).alias("place"))),
         lambda w: w["place"].isNotNull())
-    slots = F.transform(F.filter("owned", lambda w: at("item_template", w["k"]).startswith("#")), lambda w: F.struct(
+    slots = F.transform(F.filter("owned", lambda w: at("item_names", w["k"]).startswith("#")), lambda w: F.struct(
         at("item", w["k"]).alias("asked"), F.get(w["place"]["found"], w["k"]).alias("found")))
     judged = (joint.withColumn("owned", owned).withColumn("slots", slots)
               .withColumn("kinds", F.size(F.array_distinct("slots")))

@@ -126,6 +126,19 @@ def test_moved_and_partial_copies_are_leaks(spark):
     assert found_leaks(spark, texts, {10: QUESTION, 11: long_item}) == {(1, 10), (2, 10), (3, 10), (4, 11)}
 
 
+def test_short_items_are_found_at_every_place(spark):
+    texts = {k: "so " * k + "Which green river runs uphill? Nobody knows." for k in range(6)}
+    assert found_leaks(spark, texts, {10: "Which green river runs uphill?"}) == {(k, 10) for k in texts}
+
+
+def test_names_at_sentence_starts_are_names(spark):
+    item = "Anna buys ten red apples. Anna eats two. Anna sells four. How many apples are left for Anna now?"
+    texts = {1: item.replace("Anna", "Peter"), 2: "They met Which and Anna. " + item,
+             3: "Today Maria came. Maria has five old coats."}
+    items = {10: item, 11: "Maria has five old coats.", 12: "Peter has five old coats."}
+    assert found_leaks(spark, texts, items) == {(1, 10), (2, 10), (3, 11), (3, 12)}
+
+
 def test_leaks_of_real_passages(spark, tables):
     docs, items = (table(spark, tables["sf0.01"], name) for name in ("documents", "benchmark"))
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs, items).collect()}
