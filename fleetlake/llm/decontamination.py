@@ -9,8 +9,8 @@
 3. **Alignment and slots.**  Each candidate item is laid over the document where a window
    matched.  Inserted and missing words move the rest of an item, so the agreeing words of
    neighbouring places add up.  It counts as a leak when enough of its words agree, or a long
-   stretch stands there word for word, and its placeholders are filled consistently: equal
-   values stay equal and different ones different.
+   stretch stands there word for word, and the placeholders in its agreeing stretches are
+   filled consistently: equal values stay equal.  Different ones may become equal.
 
 All of it is built from Spark's own functions.
 """
@@ -31,6 +31,8 @@ COVERAGE = 0.6
 PASSAGE = 13
 # Places whose agreeing words add up lie this close together, in percent of the item's length.
 SHIFT = 50
+# A 1 in a row of at least WINDOW of them.
+IN_STRETCH = "|".join(f"(?<=1{{{before}}})1(?=1{{{WINDOW - 1 - before}}})" for before in range(WINDOW))
 
 UNITS = ("mm cm m km in ft yd mi miles feet inches meters metres kilometers kilometres mg g kg lb lbs oz grams "
          "kilograms pounds ounces ml l liters litres gallons s sec seconds min minutes h hours days weeks months years "
@@ -98,7 +100,7 @@ def _windows(template: Column) -> Column:
 def _more_agreeing(a: Column, b: Column) -> Column:
     """Order of places: most agreeing words first, then by place in the document."""
     def rank(place: Column) -> Column:
-        return F.struct(F.length(F.replace(place["same"], F.lit("1"), F.lit(""))), place["first_word"])
+        return F.struct(F.length(F.translate(place["same"], "12", "")), place["first_word"])
     return F.when(rank(a) < rank(b), -1).when(rank(a) > rank(b), 1).otherwise(0)
 
 
@@ -107,7 +109,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
 
     One row per document and item: the place with most agreeing words, the first of equals.
     ``first_word`` is where the item begins or would begin, ``words`` the item's length, and
-    ``changed_slots`` counts placeholders with another value than in the benchmark.  Items of
+    ``changed_slots`` counts placeholders in agreeing stretches with another value than in the benchmark.  Items of
     fewer than ``WINDOW`` words, NULL texts and texts that are too short never match.  Rows
     with a NULL id are ignored; of rows that share an id each text is searched.  Other columns
     are ignored.
@@ -151,7 +153,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
     laid = (pairs.withColumn("places", F.sequence(F.lit(0), F.size("item") - 1))
             .select("doc_id", "item_id", F.xxhash64("doc").alias("text"), "item", "item_names", "places",
                     F.floor(100 * F.col("first_word") / F.size("item")).alias("percent"),
-                    F.struct(flags("doc_template", "item_template", "item_names").alias("same"), "first_word",
+                    # Agreeing words in a stretch of at least WINDOW become a 2; others may agree by chance.
+                    F.struct(F.regexp_replace(flags("doc_template", "item_template", "item_names"), IN_STRETCH, "2")
+                             .alias("same"), "first_word",
                              flags("doc", "item").alias("unchanged"),
                              F.transform("places", lambda k: at("doc", F.col("first_word") + k)).alias("found"))
                     .alias("place")))
@@ -163,14 +167,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
              .withColumn("near", F.array_sort("near", _more_agreeing)))
     # Each word of the item belongs to the place with most agreeing words where it agrees itself.
     owned = F.filter(F.transform("places", lambda k: F.struct(k.alias("k"), F.get(F.filter(
-        "near", lambda p: p["same"].substr(k + 1, F.lit(1)) == "1"), F.lit(0)).alias("place"))),
+        "near", lambda p: p["same"].substr(k + 1, F.lit(1)) != "0"), F.lit(0)).alias("place"))),
         lambda w: w["place"].isNotNull())
-    slots = F.transform(F.filter("owned", lambda w: at("item_names", w["k"]).startswith("#")), lambda w: F.struct(
-        at("item", w["k"]).alias("asked"), F.get(w["place"]["found"], w["k"]).alias("found")))
+    slots = F.transform(
+        F.filter("owned", lambda w: at("item_names", w["k"]).startswith("#")
+                 & (w["place"]["same"].substr(w["k"] + 1, F.lit(1)) == "2")),
+        lambda w: F.struct(at("item", w["k"]).alias("asked"), F.get(w["place"]["found"], w["k"]).alias("found")))
     judged = (joint.withColumn("owned", owned).withColumn("slots", slots)
-              .withColumn("kinds", F.size(F.array_distinct("slots")))
-              .filter((F.col("kinds") == F.size(F.array_distinct(F.col("slots.asked"))))
-                      & (F.col("kinds") == F.size(F.array_distinct(F.col("slots.found")))))
+              .filter(F.size(F.array_distinct("slots")) == F.size(F.array_distinct(F.col("slots.asked"))))
               .select("doc_id", "item_id", F.col("owned")[0]["place"]["first_word"].alias("first_word"),
                       F.size("item").alias("words"), F.size("owned").alias("agreeing"),
                       F.exists("near", lambda p: p["unchanged"].contains("1" * PASSAGE)).alias("passage"),

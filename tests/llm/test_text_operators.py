@@ -139,6 +139,15 @@ def test_names_at_sentence_starts_are_names(spark):
     assert found_leaks(spark, texts, items) == {(1, 10), (2, 10), (3, 11), (3, 12)}
 
 
+def test_values_may_coincide_and_chance_slots_do_not_count(spark):
+    item = "There are 5 apples and 7 pears in the basket. How many fruits are there?"
+    part = ("The shop sold 5 small lamps to a man from the old town near the lake before noon. "
+            "Later it sold 5 more.")
+    texts = {1: item.replace("5", "6").replace("7", "6"),
+             2: part.replace("Later it sold 5 more.", "Nobody else bought 9 things.")}
+    assert found_leaks(spark, texts, {10: item, 11: part}) == {(1, 10), (2, 11)}
+
+
 def test_leaks_of_real_passages(spark, tables):
     docs, items = (table(spark, tables["sf0.01"], name) for name in ("documents", "benchmark"))
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs, items).collect()}
