@@ -35,6 +35,10 @@ ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|ban
                          r"popup|modal|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|header|masthead|related|"
                          r"share|social|comments?|disqus|replies|newsletter|subscribe|signup|login)(?:[\s_-]|$)",
                          re.IGNORECASE)
+# Names that tell what a page has beside its article, not what the element is.
+LAYOUT_NAMES = re.compile(r"\b(?:has|no|with|without)[_-][\w-]*", re.IGNORECASE)
+# Elements of these names can be longer than the article, and hold articles of others.
+OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:related|comments?|disqus|replies)(?:[\s_-]|$)", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 CLOSED_BY = {"p": BLOCKS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]),
@@ -54,8 +58,11 @@ def blocks(html: str) -> list[tuple[str, str, int, bool]]:
     and headings, else ``plain``; ``tags`` counts the tags before the block; ``labelled``
     tells whether an article element holds it.
     """
-    found: list[tuple[str, str, int, bool]] = []
-    open_: list[tuple[str, bool, bool, bool]] = []  # name, aside, labelled, running text
+    found: list[tuple[str, int, int, bool, bool, bool]] = []  # text, element, tags, aside, labelled, running text
+    open_: list[tuple[str, bool, bool, bool, int]] = []  # name, aside, labelled, running text, element
+    above = [0]  # the element around each element; the first is the page
+    named: dict[int, str] = {}  # elements that may be asides by their names
+    articles: list[int] = []
     pieces: list[str] = []
     tags = 0
 
@@ -64,8 +71,8 @@ def blocks(html: str) -> list[tuple[str, str, int, bool]]:
         text = SPACES.sub(" ", unescape("".join(pieces))).strip()
         pieces.clear()
         if text:
-            _, aside, labelled, prose = open_[-1] if open_ else ("", False, False, False)
-            found.append((text, "aside" if aside else "article" if prose else "plain", tags, labelled))
+            _, aside, labelled, prose, element = open_[-1] if open_ else ("", False, False, False, 0)
+            found.append((text, element, tags, aside, labelled, prose))
             tags = 0
 
     at = 0
@@ -88,15 +95,51 @@ def blocks(html: str) -> list[tuple[str, str, int, bool]]:
         elif name not in VOID:
             while open_ and name in CLOSED_BY.get(open_[-1][0], ()):
                 open_.pop()
-            _, aside, labelled, prose = open_[-1] if open_ else ("", False, False, False)
-            named = name not in ("html", "body", "article", "main") and any(
-                ASIDE_NAMES.search(m[1].strip("\"'")) for m in NAMES.finditer(token[4]))
-            open_.append((name, aside or name in ASIDE and not (name == "header" and labelled) or named
+            _, aside, labelled, prose, element = open_[-1] if open_ else ("", False, False, False, 0)
+            above.append(element)
+            element = len(above) - 1
+            if name in ("article", "main"):
+                if not labelled and not aside:
+                    articles.append(element)
+            elif name not in ("html", "body"):
+                names = " ".join(m[1].strip("\"'") for m in NAMES.finditer(token[4]))
+                if ASIDE_NAMES.search(names) and ASIDE_NAMES.search(names := LAYOUT_NAMES.sub(" ", names)):
+                    named[element] = names
+            open_.append((name, aside or name in ASIDE and not (name == "header" and labelled)
                           or bool(HIDDEN.search(token[4])), labelled or name in ("article", "main"),
-                          prose or name in ("p", "h1", "h2", "h3", "blockquote", "pre", "article", "main")))
+                          prose or name in ("p", "h1", "h2", "h3", "blockquote", "pre", "article", "main"), element))
     pieces.append(html[at:])
     close_block()
-    return found
+    asides = _named_asides(above, named, articles, [(element, text.count(" ") + 1) for text, element, _, aside, _, prose
+                                                    in found if prose and not aside]) if named else [False] * len(above)
+    return [(text, "aside" if aside or asides[element] else "article" if prose else "plain", tags, labelled)
+            for text, element, tags, aside, labelled, prose in found]
+
+
+def _sums(above: list[int], counts: list[tuple[int, int]]) -> list[int]:
+    """Sum of the counts in each element, those of the elements inside it included."""
+    total = [0] * len(above)
+    for element, count in counts:
+        total[element] += count
+    for element in range(len(above) - 1, 0, -1):
+        total[above[element]] += total[element]
+    return total
+
+
+def _named_asides(above: list[int], named: dict[int, str], articles: list[int],
+                  words: list[tuple[int, int]]) -> list[bool]:
+    """Which elements are asides by their own name or that of an element around them.
+
+    An element around the page's articles or most of its running text is no aside.
+    """
+    inside, text = _sums(above, [(element, 1) for element in articles]), _sums(above, words)
+    asides = [False] * len(above)
+    for element in range(1, len(above)):
+        asides[element] = asides[above[element]]
+        if element in named:
+            signs = (inside[element] == len(articles) > 0) + (2 * text[element] > text[0])
+            asides[element] |= signs < (2 if OTHERS_NAMES.search(named[element]) else 1)
+    return asides
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:

@@ -94,6 +94,14 @@ def test_page_without_article_element(spark):
     assert texts == [(0, "x", 1), (1, want, len(want)), (1, want, len(want)), (2, "", 0), (3, "", 0), (4, "", 0)]
 
 
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "page-with-menu", "header-layout", "banner"])
+@pytest.mark.parametrize("element", ["article", "section"])
+def test_names_of_wrappers_do_not_hide_the_article(name, element):
+    page = (f'<body><div class="{name}"><{element}><h1>Some head line</h1><p>Words of the text are here.</p></{element}>'
+            '<div class="sidebar"><p>Also read</p></div></div><div class="comments"><article>A reply</article></div>')
+    assert page_text.main_text(page) == "Some head line\nWords of the text are here."
+
+
 QUESTION = "A train leaves Boston at 60 km per hour and meets the 9 am bus to Boston after how many miles?"
 
 
