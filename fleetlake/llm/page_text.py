@@ -38,7 +38,8 @@ ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|ban
 # Names that tell what a page has beside its article, not what the element is.
 LAYOUT_NAMES = re.compile(r"\b(?:has|no|with|without)[_-][\w-]*", re.IGNORECASE)
 # Elements of these names can be longer than the article, and hold articles of others.
-OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:related|comments?|disqus|replies)(?:[\s_-]|$)", re.IGNORECASE)
+OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|related|"
+                          r"comments?|disqus|replies)(?:[\s_-]|$)", re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 CLOSED_BY = {"p": BLOCKS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]),
@@ -51,18 +52,20 @@ DEFAULT_SCORES = {"word:article": 1.0, "word:plain": 0.2, "word:aside": -0.5,
 SPACES = re.compile(r"\s+")
 
 
-def blocks(html: str) -> list[tuple[str, str, int, bool]]:
-    """``text, kind, tags, labelled`` for each block of a page, in page order.
+def blocks(html: str) -> list[tuple[str, str, int, bool, bool]]:
+    """``text, kind, tags, labelled, own`` for each block of a page, in page order.
 
     ``kind`` is ``aside`` inside menus, adverts and the like, ``article`` inside paragraphs
     and headings, else ``plain``; ``tags`` counts the tags before the block; ``labelled``
-    tells whether an article element holds it.
+    tells whether an article element holds it, ``own`` whether it stands in the article's own
+    element: a labelled one or, on pages without, the innermost around most running text.
     """
     found: list[tuple[str, int, int, bool, bool, bool]] = []  # text, element, tags, aside, labelled, running text
     open_: list[tuple[str, bool, bool, bool, int]] = []  # name, aside, labelled, running text, element
     above = [0]  # the element around each element; the first is the page
     named: dict[int, str] = {}  # elements that may be asides by their names
     articles: list[int] = []
+    holders: list[int] = []  # elements that can hold an article's title, paragraphs and asides
     pieces: list[str] = []
     tags = 0
 
@@ -105,15 +108,23 @@ def blocks(html: str) -> list[tuple[str, str, int, bool]]:
                 names = " ".join(m[1].strip("\"'") for m in NAMES.finditer(token[4]))
                 if ASIDE_NAMES.search(names) and ASIDE_NAMES.search(names := LAYOUT_NAMES.sub(" ", names)):
                     named[element] = names
+            if not prose and name not in ("html", "body", "p", "h1", "h2", "h3", "blockquote", "pre"):
+                holders.append(element)
             open_.append((name, aside or name in ASIDE and not (name == "header" and labelled)
                           or bool(HIDDEN.search(token[4])), labelled or name in ("article", "main"),
                           prose or name in ("p", "h1", "h2", "h3", "blockquote", "pre", "article", "main"), element))
     pieces.append(html[at:])
     close_block()
-    asides = _named_asides(above, named, articles, [(element, text.count(" ") + 1) for text, element, _, aside, _, prose
-                                                    in found if prose and not aside]) if named else [False] * len(above)
-    return [(text, "aside" if aside or asides[element] else "article" if prose else "plain", tags, labelled)
-            for text, element, tags, aside, labelled, prose in found]
+    words = [(element, text.count(" ") + 1) for text, element, _, aside, _, prose in found if prose and not aside]
+    asides = _named_asides(above, named, articles, words) if named else [False] * len(above)
+    own = [False] * len(above)
+    if not any(labelled for *_, labelled, _ in found):
+        running = _sums(above, [(element, count) for element, count in words if not asides[element]])
+        most = [element for element in holders if 2 * running[element] > running[0]]
+        for element in range(most[-1] if most else len(above), len(above)):
+            own[element] = element == most[-1] or own[above[element]]
+    return [(text, "aside" if aside or asides[element] else "article" if prose else "plain", tags, labelled,
+             labelled or own[element]) for text, element, tags, aside, labelled, prose in found]
 
 
 def _sums(above: list[int], counts: list[tuple[int, int]]) -> list[int]:
@@ -155,11 +166,15 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 
 def main_text(html: str, scores: dict[str, float] = DEFAULT_SCORES) -> str:
-    """Blocks of the best stretch, without those inside menus, adverts and the like."""
+    """Blocks of the best stretch, without those inside menus, adverts and the like.
+
+    Asides in the article's own element score nothing, so they never part its text.
+    """
     parts = blocks(html)
-    first, last = best_stretch([scores[f"word:{kind}"] * (text.count(" ") + 1) + scores[f"tag:{kind}"] * tags
-                                for text, kind, tags, _ in parts])
-    return "\n".join(text for text, kind, _, _ in parts[first:last] if kind != "aside")
+    first, last = best_stretch([0.0 if own and kind == "aside" else
+                                scores[f"word:{kind}"] * (text.count(" ") + 1) + scores[f"tag:{kind}"] * tags
+                                for text, kind, tags, _, own in parts])
+    return "\n".join(text for text, kind, *_ in parts[first:last] if kind != "aside")
 
 
 def learn_scores(pages: DataFrame, most: int = TRAINING_PAGES) -> dict[str, float]:
@@ -172,8 +187,8 @@ def learn_scores(pages: DataFrame, most: int = TRAINING_PAGES) -> dict[str, floa
         totals: dict[tuple[str, bool], int] = {}
         for html in part.column("text").to_pylist():
             parts = blocks(html)
-            if any(labelled for *_, labelled in parts):
-                for text, kind, tags, labelled in parts:
+            if any(labelled for *_, labelled, _ in parts):
+                for text, kind, tags, labelled, _ in parts:
                     for what, n in (("word", text.count(" ") + 1), ("tag", tags)):
                         key = f"{what}:{kind}", labelled
                         totals[key] = totals.get(key, 0) + n

@@ -102,6 +102,17 @@ def test_names_of_wrappers_do_not_hide_the_article(name, element):
     assert page_text.main_text(page) == "Some head line\nWords of the text are here."
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_asides_do_not_part_the_article(element):
+    share = '<ul class="share"><li><a>Send it on</a></li><li><a>Print it out</a></li><li><a>Save it now</a></li></ul>'
+    advert = f'<div class="advert"><p>{"Buy more of this. " * 30}</p></div>'
+    text = "Words of the text are here. " * 8
+    page = (f"<body><nav><a>Home</a></nav><{element}><h1>Some head line</h1>{share}<p>{text}</p>{advert}<p>The end.</p>"
+            f"</{element}><footer>Imprint</footer>")
+    scores = page_text.DEFAULT_SCORES | {"word:aside": -1.0, "tag:aside": -2.0}
+    assert page_text.main_text(page, scores) == f"Some head line\n{text.strip()}\nThe end."
+
+
 QUESTION = "A train leaves Boston at 60 km per hour and meets the 9 am bus to Boston after how many miles?"
 
 
