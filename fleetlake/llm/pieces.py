@@ -6,8 +6,8 @@ score of a segmentation is the sum of the logarithms.  A forward Viterbi pass sc
 way to reach each character.  Those scores are exact heuristics for an A* search that runs
 backwards from the end and yields segmentations from best to worst.
 
-Pieces hold a space only at their start, so a text's lattice is a chain of the lattices of
-its words.  Each distinct word is searched once, and only the words with the closest
+Pieces hold spaces only at their start, so a text's lattice is a chain of the lattices of
+its words, each with all spaces before it.  Each distinct word is searched once, and only the words with the closest
 runners-up can take part in a text's best alternatives.
 """
 
@@ -53,7 +53,7 @@ class Pieces:
                 values.append(b"")
             else:
                 values.append(piece.replace(SPACE, " ").encode())
-                if SPACE not in piece[1:]:
+                if SPACE not in piece.lstrip(SPACE):
                     self.scores[piece] = (-log(number + 1) - norm, number)
                     self.prefixes.update(piece[:k] for k in range(1, len(piece) + 1))
         self.known: dict[str, tuple[tuple[int, ...], float, float]] = {}
@@ -188,6 +188,23 @@ def decode(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [data[a + 1:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
+def spaced_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of all texts, each with the spaces before it but for one, and each text's bounds.
+
+    Spaces at the end of a text are a word of their own.
+    """
+    words = pc.split_pattern(texts, " ")
+    flat, bounds = words.flatten(), list_bounds(words)
+    kept = pc.binary_length(flat).to_numpy(zero_copy_only=False) > 0
+    kept[bounds[1:] - 1] = True
+    if kept.all():
+        return flat, bounds
+    places = np.flatnonzero(kept)
+    spaces = pc.binary_repeat(pa.scalar(" "), pa.array(np.diff(places, prepend=-1) - 1))
+    return (pc.binary_join_element_wise(spaces, flat.take(pa.array(places)), ""),
+            np.concatenate(([0], np.cumsum(kept)))[bounds])
+
+
 CHANGES = "array<struct<score:double,changes:array<struct<first:int,count:int,ids:array<int>>>>>"
 
 
@@ -203,15 +220,14 @@ def encode_documents(docs: DataFrame, path: str, many: int = BEST) -> DataFrame:
     """
     def encode(part: pa.RecordBatch) -> pa.RecordBatch:
         pieces, texts = load(path), part.column("text")
-        words = pc.split_pattern(texts, " ")
-        coded = words.flatten().dictionary_encode()
-        distinct = [SPACE + w for w in coded.dictionary.to_pylist()]
+        words, bounds = spaced_words(texts)
+        coded = words.dictionary_encode()
+        distinct = [SPACE + w.replace(" ", SPACE) for w in coded.dictionary.to_pylist()]
         found = [best_ids(pieces, w) for w in distinct]
         sizes = np.fromiter((len(ids) for ids, _, _ in found), dtype=np.int64, count=len(found))
         flat = np.fromiter((i for ids, _, _ in found for i in ids), dtype=np.int32, count=int(sizes.sum()))
         scores, losses = (np.array([f[k] for f in found], dtype=float) for k in (1, 2))
         codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        bounds = list_bounds(words)
         filled = pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0
         ids, at = gather(flat, np.concatenate(([0], np.cumsum(sizes))), codes)
         rows: list[tuple] = []

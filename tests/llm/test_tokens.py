@@ -104,6 +104,20 @@ def test_alternatives_of_a_text_are_its_next_best(spark):
         assert tuple(ids) in {i for s, i in every if np.isclose(-s, other["score"])}
 
 
+def test_runs_of_spaces_are_searched_whole(spark):
+    model = pieces.load(tokenizer_file("piece_bpe_32k.model"))
+    texts = ["if so:\n    go  on", "   a", "a    ", " ", "     ", "one two", "x" + " " * 40 + "y", ""]
+    got = pieces.encode_documents(documents(spark, list(enumerate(texts))), tokenizer_file("piece_bpe_32k.model")).collect()
+    for row in got:
+        whole = "▁" + texts[row["doc_id"]].replace(" ", "▁")
+        assert row["restored"]
+        if len(whole) > 1:
+            ranked = model.search(whole, 4)
+            assert np.isclose(row["score"], ranked[0][0])
+            assert np.allclose([a["score"] for a in row["alternatives"]], [score for score, _ in ranked[1:]])
+    assert {row["doc_id"]: row["n_tokens"] for row in got}[4] == 1 + ("▁" * 6 not in model.scores)
+
+
 def test_pieces_restore_texts(spark):
     from sentencepiece import SentencePieceProcessor
     library = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
