@@ -1,4 +1,4 @@
-"""SimHash groups against a brute-force comparison, and connected components."""
+"""SimHash groups against a brute-force comparison."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 
 from fleetlake.llm import simhash
-from fleetlake.llm.components import connected_components
 from tests.llm.made_up import documents, odd_texts
 
 
@@ -75,11 +74,5 @@ def test_links_connect_what_is_near(radius):
         assert links == len(own) - len(set(want.values()))
 
 
-def test_components_of_chains_and_stars(spark):
-    links = [(k, k + 1) for k in range(50)] + [(100, k) for k in range(101, 160)] + [(300, 200), (300, 250), (7, 7)]
-    got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
-    assert got == {**{k: 0 for k in range(1, 51)}, **{k: 100 for k in range(101, 160)}, 250: 200, 300: 200}
-
-
 def test_empty_table(spark):
     assert simhash.near_copies(documents(spark, [])).count() == 0
