@@ -7,10 +7,13 @@ Tokenizer files come from the folder that the environment variable ``TOKENIZER_D
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlake.llm import decontamination, page_text, pieces, quality, simhash, token_counts, token_files, toxicity
+from fleetlake.llm import (decontamination, page_text, pieces, quality, shingle_join, simhash, token_counts,
+                           token_files, toxicity, vector_codes)
 from fleetlake.plans.tables import table
 from fleetlake.session import run_folder
 
@@ -71,3 +74,17 @@ def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as piece ids, with its closest other segmentations."""
     return pieces.encode_documents(table(spark, tables_dir, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def documents_sharing_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of four-word shingles and its group of documents that share 85 % of them."""
+    return shingle_join.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, its error, and a digest of the codebooks behind it."""
+    vectors = table(spark, tables_dir, "embeddings")
+    books = vector_codes.fit(vectors)
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    codes = vector_codes.with_label_errors(vector_codes.encode(vectors, books))
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
