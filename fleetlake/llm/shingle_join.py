@@ -6,13 +6,13 @@ Two documents are linked when the Jaccard similarity of their shingle sets reach
    the count of its cell, then its hash: rare shingles come first.
 2. Documents with equal sets are one class from here on.
 3. Two sets can only be similar if the first few shingles of both, their prefixes, have one in
-   common.  Classes are joined on the shingles of their prefixes.  The sizes of both sets (length
-   filter) and the places of the shared shingle (positional filter) rule out most pairs.
-4. Each shingle first pairs its smallest set, its head, with all others.  What these links
-   connect needs no further comparison, so a large group of near copies costs about one pair for
-   each copy.  Pairs that are still apart are then joined in full, so no link is lost.
-5. Each pair left is verified once: both sets are cut at fixed pivots, whose part sizes bound what
-   the sets can share (suffix filter), before they are intersected.
+   common.  Classes are joined on the shingles of their prefixes.  Three filters rule out most pairs:
+   by the sizes of both sets (length), by the places of the shared shingle (position), and by a
+   sketch of each set whose differing bits are a lower bound of their difference (suffix).
+4. Within each shingle's classes, each class is first verified with two likely partners.  What
+   these links connect needs no further comparison, so a large group of near copies costs a few
+   pairs for each copy.  Then all pairs that are still apart are joined, so no link is lost.
+5. Each pair is verified once, by the shingles of both texts.
 """
 
 from __future__ import annotations
@@ -33,7 +33,10 @@ CELLS = 1 << 20
 BLOCK = 1 << 10
 # Partners that are compared with one copy of a text in one group.
 PARTNERS = 256
-PIVOTS = np.arange(1, 32, dtype=np.uint64) << np.uint64(59)
+# Rows of one shingle that are searched for likely partners together.
+ROWS = 2048
+# Words of 64 bits in a sketch.
+SKETCH = 8
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -59,33 +62,43 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(44)).astype(np.int64)
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit per stretch of hashes: whether a set holds an odd number of them.
+
+    Each hash that only one of two sets holds changes one bit, so no more bits differ than hashes.
+    """
+    odd = np.bincount((hashes & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<u8")
+
+
 def _measured(docs: DataFrame, width: int) -> DataFrame:
     """One row per document with the size and digest of its set, and each task's counts in blocks."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
         counts = np.zeros(CELLS, dtype="<i8")
-        names = ["doc_id", "text_hash", "n_shingles", "digest", "block", "counts"]
+        names = ["doc_id", "text_hash", "n_shingles", "digest", "sketch", "block", "counts"]
+        longs = pa.list_(pa.int64())
         for part in text_slices(batches):
-            sizes, digests = [], []
+            sizes, digests, sketches = [], [], []
             for text in part.column("text").to_pylist():
                 found = shingles(text, width)
-                counts += np.bincount(_cells(found), minlength=CELLS) if len(found) > CELLS // 8 else 0
-                if len(found) <= CELLS // 8:
-                    np.add.at(counts, _cells(found), 1)
+                np.add.at(counts, _cells(found), 1)
                 sizes.append(len(found))
                 digests.append(xxh3_128_digest(found.tobytes()))
+                sketches.append(sketch(found).view(np.int64))
             none = pa.nulls(part.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 none.cast(pa.int32()), none.cast(pa.binary())], names)
+                 pa.array(sketches, longs), none.cast(pa.int32()), none.cast(pa.binary())], names)
         if counts.any():
             blocks = counts.reshape(-1, BLOCK)
             used = np.flatnonzero(blocks.any(axis=1))
             none = pa.nulls(len(used))
             yield pa.RecordBatch.from_arrays(
-                [none.cast(pa.int64())] * 3 + [none.cast(pa.binary()), pa.array(used, pa.int32()),
+                [none.cast(pa.int64())] * 3 + [none.cast(pa.binary()), none.cast(longs), pa.array(used, pa.int32()),
                                                pa.array([blocks[b].tobytes() for b in used], pa.binary())], names)
-    return map_batches(docs, work, "doc_id long, text_hash long, n_shingles long, digest binary, block int, counts binary")
+    return map_batches(docs, work, "doc_id long, text_hash long, n_shingles long, digest binary, "
+                                   "sketch array<long>, block int, counts binary")
 
 
 def _cell_counts(measured: DataFrame) -> np.ndarray:
@@ -126,20 +139,69 @@ def _prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int) ->
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
-    """Length and positional filter for two sets that share the shingle at their ``place``."""
+    """Length, positional and suffix filter for two sets that share the shingle at their ``place``."""
     size_a, size_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("size", "place") for x in (a, b))
-    most = F.least(at_a, at_b) + 1 + F.least(size_a - at_a, size_b - at_b) - 1
+    most = F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b)
+    differ = sum((F.bit_count(F.get(f"{a}.sketch", F.lit(k)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(k)))) for k in range(SKETCH)), F.lit(0))
     return ((F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent)
-            & (most * (100 + percent) >= (size_a + size_b) * percent))
+            & (most * (100 + percent) >= (size_a + size_b) * percent)
+            & (differ * (100 + percent) <= (size_a + size_b) * (100 - percent)))
+
+
+def likely_partners(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows with equal ``keys``, which are sorted, that may be similar by their sketches.
+
+    Each row gets the row before it and the first of its key.  In longer runs it gets the first row
+    that may be similar and the one whose sketch is nearest.
+    """
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, int)
+    ends = np.append(starts[1:], len(keys))
+    rows = np.arange(len(keys))
+    one, other = [rows, rows], [np.repeat(starts, ends - starts), np.maximum(rows - 1, np.repeat(starts, ends - starts))]
+    for start, end in zip(starts[ends - starts > 8].tolist(), ends[ends - starts > 8].tolist()):
+        for low in range(start, end, 256):
+            part = slice(low, min(low + 256, end))
+            apart = np.bitwise_count(sketches[part, None] ^ sketches[None, start:end]).sum(axis=2, dtype=np.int64)
+            apart[np.arange(part.stop - low), np.arange(low, part.stop) - start] = 1 << 40
+            near = apart * (100 + percent) <= (sizes[part, None] + sizes[None, start:end]) * (100 - percent)
+            one += [rows[part], rows[part]]
+            other += [start + near.argmax(axis=1), start + apart.argmin(axis=1)]
+    a, b = np.concatenate(one), np.concatenate(other)
+    apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+    kept = (a != b) & (apart * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent))
+    return a[kept], b[kept]
+
+
+def _likely_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: classes that share a prefix shingle, each with a few likely partners."""
+    block = F.pmod(F.xxhash64("one.node"), (F.col("uses") / ROWS + 1).cast("int"))
+    rows = (shared.select(F.xxhash64("gram", block).alias("key"), "one.node", "one.size", "one.sketch")
+            .repartition("key").sortWithinPartitions("key", "node"))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def pairs(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            key, node, size = (np.concatenate([p.column(k).to_numpy() for p in parts]) for k in range(3))
+            bits = np.concatenate([p.column(3).flatten().to_numpy() for p in parts]).view(np.uint64).reshape(-1, SKETCH)
+            a, b = likely_partners(key, size.astype(np.int64), bits, percent)
+            found = np.unique(np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b])]), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+        for batch in filter(len, batches):
+            key = batch.column(0).to_numpy()
+            cut = int(np.searchsorted(key, key[-1]))  # the last run may go on in the next batch
+            if cut or (held and held[-1].column(0)[-1].as_py() != key[0]):
+                yield pairs([*held, batch.slice(0, cut)])
+                held = []
+            held.append(batch.slice(cut))
+        if held:
+            yield pairs(held)
+    return map_batches(rows, work, "a long, b long").distinct()
 
 
 def reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether the Jaccard similarity of two sorted sets is at least ``percent`` / 100."""
-    need = percent * (len(a) + len(b))
-    parts_a, parts_b = (np.diff(np.searchsorted(s, PIVOTS), prepend=0, append=len(s)) for s in (a, b))
-    if (100 + percent) * int(np.minimum(parts_a, parts_b).sum()) < need:
-        return False
-    return (100 + percent) * len(np.intersect1d(a, b, assume_unique=True)) >= need
+    return (100 + percent) * len(np.intersect1d(a, b, assume_unique=True)) >= percent * (len(a) + len(b))
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -172,27 +234,24 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 
 
 def _links(grams: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``node, component`` of the classes that similar pairs connect; ``grams(gram, one)`` are their prefixes."""
-    heads = grams.groupBy("gram").agg(F.min("one").alias("head"), F.count(F.lit(1)).alias("uses")).filter("uses > 1")
-    shared = stage(grams.join(heads.drop("uses"), "gram"), "grams")
-    first = stage(shared.filter((F.col("one.node") != F.col("head.node")) & _may_match("one", "head", percent))
-                  .select(F.col("head.node").alias("a"), F.col("one.node").alias("b")).distinct(), "pairs")
+    """``node, component`` of the classes that similar pairs connect; ``grams(gram, node, size, place)`` are their prefixes."""
+    uses = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
+    shared = stage(grams.join(uses, "gram").join(classes.select("node", "sketch"), "node")
+                   .select("gram", "uses", F.struct("size", "node", "place", "sketch").alias("one")), "grams")
+    first = stage(_likely_pairs(shared, percent), "pairs")
     found = connected_components(_verified(first, classes, docs, width, percent))
 
-    def placed(by: str) -> DataFrame:
-        return found.select(F.col("node").alias(f"{by}_node"), F.col("component").alias(f"{by}_component"))
-    rows = (shared.join(placed("one"), F.col("one.node") == F.col("one_node"), "left")
-            .join(placed("head"), F.col("head.node") == F.col("head_node"), "left")
-            .select("gram", "one", F.coalesce("one_component", "one.node").alias("part"),
-                    F.coalesce("head_component", "head.node").alias("home")))
-    rows = stage(rows, "grams")
-    away = rows.filter("part <> home").select("gram", F.col("one").alias("other"), F.col("part").alias("other_part"))
-    second = (rows.join(away, "gram")
+    placed = stage(shared.join(found, F.col("one.node") == F.col("node"), "left")
+                   .select("gram", "one", F.coalesce("component", "one.node").alias("part")), "grams")
+    homes = (placed.groupBy("gram", "part").agg(F.count(F.lit(1)).alias("rows")).groupBy("gram")
+             .agg(F.max(F.struct("rows", "part")).alias("most"), F.count(F.lit(1)).alias("parts")).filter("parts > 1"))
+    split = stage(placed.join(homes.select("gram", F.col("most.part").alias("home")), "gram"), "grams")
+    away = split.filter("part <> home").select("gram", F.col("one").alias("other"), F.col("part").alias("other_part"))
+    second = (split.join(away, "gram")
               .filter((F.col("part") != F.col("other_part")) & _may_match("one", "other", percent)
                       & ((F.col("part") == F.col("home")) | (F.col("one.node") < F.col("other.node"))))
               .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct())
-    known = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = _verified(stage(second.join(known, ["a", "b"], "left_anti"), "pairs"), classes, docs, width, percent)
+    more = _verified(stage(second.join(first, ["a", "b"], "left_anti"), "pairs"), classes, docs, width, percent)
     return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
@@ -210,16 +269,15 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     measured = stage(_measured(docs, width), "shingle-sets")
-    sets = measured.filter("block is null").select("doc_id", "text_hash", "n_shingles", "digest")
+    sets = measured.filter("block is null").select("doc_id", "text_hash", "n_shingles", "digest", "sketch")
     classes = stage(sets.filter("n_shingles > 0").groupBy("digest")
-                    .agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("size"),
+                    .agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").cast("int").alias("size"), F.first("sketch").alias("sketch"),
                          F.min(F.struct("doc_id", "text_hash")).alias("text_of"))
                     .withColumn("node", F.monotonically_increasing_id()), "classes")
     prefixes = _prefixes(docs, _cell_counts(measured), width, percent).filter(F.size("grams") > 0)
     grams = (prefixes.join(classes, prefixes["doc_id"].eqNullSafe(F.col("text_of.doc_id"))
                            & (prefixes["text_hash"] == F.col("text_of.text_hash")))
-             .select("node", F.col("size").cast("int").alias("size"), F.posexplode("grams").alias("place", "gram"))
-             .select("gram", F.struct("size", "node", "place").alias("one")))
+             .select("node", "size", F.posexplode("grams").alias("place", "gram")))
     found = _links(stage(grams, "grams"), classes, docs, width, percent)
     labelled = classes.join(found, "node", "left").select("digest", "first_id", F.coalesce("component", "node").alias("component"))
     ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))

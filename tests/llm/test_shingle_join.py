@@ -67,13 +67,22 @@ def test_repeated_ids_and_missing_ids(spark):
     assert got == sorted([(5, 11, 5), (5, 1, 5), (None, 11, 5), (9, 1, 5), (None, 1, None), (7, 0, 7), (8, 0, 8)], key=str)
 
 
-def test_pivots_never_rule_out_a_similar_pair():
+def test_sketches_never_rule_out_a_similar_pair():
     chance = np.random.default_rng(4)
     for _ in range(300):
-        a = np.unique(chance.integers(0, 2 ** 64, chance.integers(1, 200), dtype=np.uint64))
+        a = np.unique(chance.integers(0, 2 ** 64, chance.integers(1, 2000), dtype=np.uint64))
         b = np.unique(np.concatenate((a[chance.random(len(a)) < 0.9], chance.integers(0, 2 ** 64, chance.integers(0, 20), dtype=np.uint64))))
         both, either = len(np.intersect1d(a, b)), len(np.union1d(a, b))
         assert shingle_join.reaches(a, b, 85) == (100 * both >= 85 * either)
+        assert np.bitwise_count(shingle_join.sketch(a) ^ shingle_join.sketch(b)).sum() <= either - both
+
+
+def test_likely_partners_stay_within_their_key():
+    chance = np.random.default_rng(5)
+    keys = np.repeat(np.arange(6), [1, 2, 9, 40, 600, 3])
+    sketches = np.repeat(chance.integers(0, 2 ** 63, (1, 8), dtype=np.uint64), len(keys), axis=0)
+    a, b = shingle_join.likely_partners(keys, np.full(len(keys), 50), sketches, 85)
+    assert (keys[a] == keys[b]).all() and (a != b).all() and set(a) | set(b) == set(range(1, len(keys)))
 
 
 def test_empty_table(spark):
