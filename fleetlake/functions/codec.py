@@ -22,6 +22,7 @@ from fleetlake.functions.times import iso_text
 
 NUMBER_FIELDS = sorted({f.name for feed in FEEDS for f in feed.schema.fields if isinstance(f.dataType, T.DoubleType)})
 CORRUPT_FIELD = "_corrupt_record"
+MARK = "~mark"
 
 
 def payload_text(value: Column) -> Column:
@@ -29,12 +30,25 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _parsed(text: Column, schema: T.DataType, *more: T.StructField) -> Column:
-    """``text`` parsed as field ``record`` of an object around it: the parser stops behind the
-    first value, so only text inside another object is read to its end."""
-    around = F.concat(F.lit('{"record":'), text, F.lit("}"))
-    return F.from_json(around, T.StructType([T.StructField("record", schema), *more]),
-                       {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+def parse(text: Column, schema: T.DataType) -> Column:
+    """JSON text parsed between two marks, to be read with :func:`record_of`.
+
+    The parser stops behind the first value, and a later field replaces an earlier one of the same
+    name.  So the text stands in a list between two copies of its own hash: whatever else it holds
+    beside one value either is a syntax error or moves or hides a mark.
+    """
+    mark = F.concat(F.lit(f'{{"{MARK}":"'), F.xxhash64(text).cast("string"), F.lit('"}'))
+    around = F.concat(F.lit('{"parts":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    part = T.StructType([*schema.fields, T.StructField(MARK, T.StringType())]) if isinstance(schema, T.StructType) else schema
+    root = T.StructType([T.StructField("parts", T.ArrayType(part)), T.StructField(CORRUPT_FIELD, T.StringType())])
+    return F.from_json(around, root, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+
+
+def record_of(parsed: Column, text: Column) -> Column:
+    """The one value that ``text`` holds, NULL when it holds more or something else."""
+    parts, mark = parsed["parts"], F.xxhash64(text).cast("string")
+    whole = (F.size(parts) == 3) & (F.get(parts, F.lit(0))[MARK] == mark) & (F.get(parts, F.lit(2))[MARK] == mark)
+    return F.when(whole, F.get(parts, F.lit(1)))
 
 
 def _keeps_type(field: T.StructField) -> bool:
@@ -42,7 +56,7 @@ def _keeps_type(field: T.StructField) -> bool:
     return isinstance(field.dataType, (T.StringType, T.TimestampType)) and field.name != "location"
 
 
-def _raw_schema(schema: T.StructType) -> T.StructType:
+def raw_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.VariantType()) if _keeps_type(f) else f for f in schema.fields])
 
 
@@ -58,28 +72,35 @@ def _typed(value: Column, field: T.StructField) -> Column:
     return F.coalesce(F.when(text.rlike(r"^\s*\d{4,6}-\d"), text.try_cast("timestamp")), F.timestamp_seconds(seconds))
 
 
-def decode_record(text: Column, schema: T.StructType) -> Column:
-    """Decode JSON text into a struct of ``schema``."""
-    # The array makes the parsed record a variable, so each text is parsed once.
-    return F.transform(F.array(_parsed(text, _raw_schema(schema))["record"]), lambda r: F.struct(
-        *[_typed(r[f.name], f).alias(f.name) for f in schema.fields]))[0]
+def typed_fields(record: Column, schema: T.StructType) -> list[Column]:
+    """The fields of a parsed record in their columns' types."""
+    return [_typed(record[f.name], f).alias(f.name) for f in schema.fields]
+
 
+def is_malformed(damaged: Column, record: Column, schema: T.StructType) -> Column:
+    """Whether a text is not one JSON object, or a present, non-null field does not fit its type.
+    ``damaged`` says whether the parser met either, NULL for a NULL or empty text, which is neither."""
+    malformed = damaged | record.isNull()
+    for f in filter(_keeps_type, schema.fields):
+        value = record[f.name]
+        malformed = malformed | (value.isNotNull() & ~F.is_variant_null(value) & _typed(value, f).isNull())
+    return (damaged.isNotNull() & malformed).alias("malformed")
 
-def decode_record_flagged(text: Column, schema: T.StructType) -> Column:
-    """Like :func:`decode_record`, plus a boolean field ``malformed``: the text is not one JSON
-    object, or a present, non-null field does not fit its type.  NULL and empty texts are not
-    malformed."""
-    def flagged(parsed: Column) -> Column:
-        record = parsed["record"]
-        malformed = parsed[CORRUPT_FIELD].isNotNull() | record.isNull()
-        for f in filter(_keeps_type, schema.fields):
-            value = record[f.name]
-            malformed = malformed | (value.isNotNull() & ~F.is_variant_null(value) & _typed(value, f).isNull())
-        return F.struct(*[_typed(record[f.name], f).alias(f.name) for f in schema.fields],
-                        (F.coalesce(F.length(text) > 0, F.lit(False)) & malformed).alias("malformed"))
 
-    corrupt = T.StructField(CORRUPT_FIELD, T.StringType())
-    return F.transform(F.array(_parsed(text, _raw_schema(schema), corrupt)), flagged)[0]
+def parsed_record(parsed: Column, text: Column) -> list[Column]:
+    """What later steps need of a parsed text: its ``record``, and whether it is ``damaged``."""
+    return [record_of(parsed, text).alias("record"), F.when(F.length(text) > 0, parsed[CORRUPT_FIELD].isNotNull()).alias("damaged")]
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)``; the array makes the value a variable, so it is computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def decode_record(text: Column, schema: T.StructType) -> Column:
+    """Decode JSON text into a struct of ``schema``."""
+    record = _once(parse(text, raw_schema(schema)), lambda parsed: record_of(parsed, text))
+    return _once(record, lambda r: F.struct(*typed_fields(r, schema)))
 
 
 def encode_value(fields: Sequence[tuple[str, Column]]) -> Column:
@@ -108,4 +129,4 @@ def object_keys(text: Column) -> Column:
 
     Parsed by the same reader as :func:`decode_record`, so "is an object" means the same.
     """
-    return F.map_keys(_parsed(text, T.MapType(T.StringType(), T.StringType()))["record"])
+    return F.map_keys(_once(parse(text, T.MapType(T.StringType(), T.StringType())), lambda parsed: record_of(parsed, text)))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.feeds import FEEDS, Feed
-from fleetlake.functions.codec import decode_record, decode_record_flagged, object_keys, payload_text
+from fleetlake.functions.codec import is_malformed, parse, parsed_record, payload_text, raw_schema, typed_fields
 
 # Envelope columns a caller may keep beside the record; the broker time is renamed so that
 # it never clashes with the payload's own ``timestamp``.
@@ -31,15 +31,22 @@ def _prune(schema: T.StructType, fields: Sequence[str] | None) -> T.StructType:
     return schema if fields is None else T.StructType([schema[n] for n in fields])
 
 
-def _parsed_once(log: DataFrame, meta: Sequence[str], record) -> DataFrame:
-    """Project ``meta`` and the decoded record's fields, parsing each payload once.
+def _parsed_once(log: DataFrame, keep: Sequence[Column], schemas: Mapping[str, T.StructType],
+                 only: Mapping[str, Column] | None = None) -> DataFrame:
+    """Project ``keep`` and, per name in ``schemas``, the payload parsed by that schema as a struct
+    of ``record`` and ``damaged``; where ``only`` has a condition for the name, just its rows.
 
-    The record is produced by ``inline`` over a one-element array: predicates on decoded
+    The parsed text is produced by ``inline`` over a one-element array: predicates on decoded
     fields then stay above the parse instead of being pushed below it, where Catalyst would
-    repeat ``from_json`` inside the filter.  ``inline`` of a NULL record gives one row of
-    NULL fields, so every message still gives exactly one row.
+    repeat ``from_json`` inside the filter.  Fields are typed afterwards, as plain columns.
     """
-    return log.select(*_meta(meta), F.inline(F.array(record)))
+    text = payload_text(F.col("value"))
+    parsed = {n: parse(text, raw_schema(s)) for n, s in schemas.items()}
+    if only:
+        parsed = {n: F.when(only[n], p) for n, p in parsed.items()}
+    rows = log.select(*keep, F.inline(F.array(F.struct(text.alias("_text"), *[p.alias(f"_{n}") for n, p in parsed.items()]))))
+    return rows.select(*[c for c in rows.columns if c != "_text" and c[1:] not in schemas],
+                       *[F.struct(*parsed_record(F.col(f"_{n}"), F.col("_text"))).alias(f"_{n}") for n in schemas])
 
 
 def decode_feed(log: DataFrame, feed: Feed, meta: Sequence[str] = (),
@@ -51,15 +58,16 @@ def decode_feed(log: DataFrame, feed: Feed, meta: Sequence[str] = (),
     :mod:`fleetlake.functions.codec`).  ``log`` should hold only this feed's topic.
     """
     schema = _prune(feed.schema, fields)
-    return _parsed_once(log, meta, decode_record(payload_text(F.col("value")), schema))
+    rows = _parsed_once(log, _meta(meta), {"payload": schema})
+    return rows.select(*meta, *typed_fields(F.col("_payload.record"), schema))
 
 
 def decode_feed_flagged(log: DataFrame, feed: Feed, meta: Sequence[str] = ()) -> DataFrame:
     """:func:`decode_feed` plus ``malformed``: the payload is not one JSON object, or a present
     non-null field does not fit its type.  NULL or empty values, ``{}``, missing fields, NaN
     and repaired UTF-8 are not malformed."""
-    record = decode_record_flagged(payload_text(F.col("value")), feed.schema)
-    return _parsed_once(log, meta, record)
+    rows, record = _parsed_once(log, _meta(meta), {"payload": feed.schema}), F.col("_payload.record")
+    return rows.select(*meta, *typed_fields(record, feed.schema), is_malformed(F.col("_payload.damaged"), record, feed.schema))
 
 
 def union_schema(feeds: Sequence[Feed] = FEEDS) -> T.StructType:
@@ -84,8 +92,9 @@ def decode_any(log: DataFrame, fields: Sequence[str] | None = None,
     schema = union_schema(feeds)
     names = list(fields) if fields is not None else [f.name for f in schema.fields]
     meta = list(meta) if "topic" in meta else ["topic", *meta]
-    record = decode_record(payload_text(F.col("value")), _prune(schema, names))
-    rows = _parsed_once(log.filter(F.col("topic").isin([f.topic for f in feeds])), meta, record)
+    schema = _prune(schema, names)
+    rows = _parsed_once(log.filter(F.col("topic").isin([f.topic for f in feeds])), _meta(meta), {"payload": schema})
+    rows = rows.select(*meta, *typed_fields(F.col("_payload.record"), schema))
     cols = []
     for n in names:
         owners = [f.topic for f in feeds if n in f.columns]
@@ -100,47 +109,35 @@ def decode_any(log: DataFrame, fields: Sequence[str] | None = None,
 REJECT_REASONS = ("null_value", "not_object", "malformed_field", "missing_required")
 
 
-def classify_feed(log: DataFrame, feed: Feed) -> DataFrame:
-    """Decode one topic's messages and give each a ``reason`` it cannot land, or NULL.
+def classify_all(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Decode the messages of several topics and give each a ``reason`` it cannot land, or NULL.
 
     Reasons, first that applies: ``null_value`` (value NULL or empty), ``not_object`` (not
     one JSON object), ``malformed_field`` (a present field does not fit its type) and
-    ``missing_required`` (id, vehicle_id or timestamp NULL after decoding).  Keeps the
-    envelope position and the payload text for the quarantine.
-    """
-    text = payload_text(F.col("value"))
-    decoded = decode_feed_flagged(log, feed, meta=("topic", "partition", "offset", "value"))
-    reason = (F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit("null_value"))
-              .when(F.col("malformed") & object_keys(text).isNull(), F.lit("not_object"))
-              .when(F.col("malformed"), F.lit("malformed_field"))
-              .when(F.col("id").isNull() | F.col("vehicle_id").isNull() | F.col("timestamp").isNull(),
-                    F.lit("missing_required")))
-    return decoded.select("topic", "partition", "offset", text.alias("payload"),
-                          *feed.columns, reason.alias("reason"))
+    ``missing_required`` (id, vehicle_id or timestamp NULL after decoding).  Keeps the envelope
+    position and the payload text for the quarantine.
 
-
-def classify_all(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """:func:`classify_feed` for several topics in one pass over the log.
-
-    Each row is parsed only against its own topic's schema (the other topics' decoders sit
+    Each row is parsed only against its own topic's schema (the other topics' parsers sit
     behind a ``CASE`` on the topic and are never evaluated); the record lands in a struct
     column named after its feed kind, NULL for the other kinds.
     """
-    text = payload_text(F.col("value"))
     rows = log.filter(F.col("topic").isin([f.topic for f in feeds]))
-    records = [F.when(F.col("topic") == f.topic, decode_record_flagged(text, f.schema)).alias(f.kind)
-               for f in feeds]
-    decoded = rows.select("topic", "partition", "offset", "value", F.inline(F.array(F.struct(*records))))
-    malformed = F.coalesce(*[F.col(f"{f.kind}.malformed") for f in feeds])
-    missing = F.coalesce(*[F.when(F.col("topic") == f.topic,
-                                  F.col(f"{f.kind}.id").isNull() | F.col(f"{f.kind}.vehicle_id").isNull()
+    own = {f.kind: F.col("topic") == f.topic for f in feeds}
+    text = payload_text(F.col("value")).alias("payload")
+    parsed = _parsed_once(rows, ["topic", "partition", "offset", text], {f.kind: f.schema for f in feeds}, only=own)
+    at = {f.kind: F.col(f"_{f.kind}.record") for f in feeds}
+    decoded = parsed.select(
+        "topic", "partition", "offset", "payload",
+        *[F.when(own[f.kind], F.struct(*typed_fields(at[f.kind], f.schema))).alias(f.kind) for f in feeds],
+        F.coalesce(*[F.when(own[f.kind], is_malformed(F.col(f"_{f.kind}.damaged"), at[f.kind], f.schema)) for f in feeds]).alias("malformed"),
+        F.coalesce(*[F.when(own[f.kind], at[f.kind].isNotNull()) for f in feeds]).alias("is_object"))
+    missing = F.coalesce(*[F.when(own[f.kind], F.col(f"{f.kind}.id").isNull() | F.col(f"{f.kind}.vehicle_id").isNull()
                                   | F.col(f"{f.kind}.timestamp").isNull()) for f in feeds])
-    reason = (F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit("null_value"))
-              .when(malformed & object_keys(text).isNull(), F.lit("not_object"))
-              .when(malformed, F.lit("malformed_field"))
+    reason = (F.when(F.col("payload").isNull() | (F.col("payload") == ""), F.lit("null_value"))
+              .when(F.col("malformed") & ~F.col("is_object"), F.lit("not_object"))
+              .when(F.col("malformed"), F.lit("malformed_field"))
               .when(missing, F.lit("missing_required")))
-    return decoded.select("topic", "partition", "offset", text.alias("payload"),
-                          *[F.col(f.kind) for f in feeds], reason.alias("reason"))
+    return decoded.select("topic", "partition", "offset", "payload", *[f.kind for f in feeds], reason.alias("reason"))
 
 
 def feed_relations(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:

@@ -141,6 +141,14 @@ EDGE = [
     (b'{"id":"a"} junk', {}, True),
     (b'{"id":"a"}{"id":"b"}', {}, True),
     (b'{"id":"a"},{"id":"b"}', {}, True),
+    (b'{"id":"a"}} junk', {}, True),
+    (b'{"id":"a"},"record":{"id":"b"}', {}, True),
+    (b'{"id":"a"},"x":1', {}, True),
+    (b'{"id":"a"}]} junk', {}, True),
+    (b'{"id":"a"}],"x":[1', {}, True),
+    (b'{"id":"a"}],"parts":[{"id":"b"}', {}, True),
+    (b'{"id":"a"},{"~mark":"1"}]}', {}, True),
+    (b'{"id":"a"} // more', {}, True),
     (b"{'id':'a'}", {}, True),
     (b'   ', {}, True),
     (b'null', {}, True),
