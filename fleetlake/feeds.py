@@ -31,6 +31,10 @@ class Feed:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    def with_text(self, name: str) -> Feed:
+        """The feed with a further text field, placed last."""
+        return Feed(self.kind, self.topic, T.StructType([*self.schema.fields, T.StructField(name, T.StringType())]))
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)

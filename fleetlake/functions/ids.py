@@ -21,3 +21,8 @@ def record_id(kind: Column | str, key: Column | str) -> Column:
         F.substring(digest, 1, 8), F.substring(digest, 9, 4), F.substring(digest, 13, 4),
         F.substring(digest, 17, 4), F.substring(digest, 21, 12),
     )
+
+
+def normal_id(value: Column) -> Column:
+    """An id without surrounding white space and in lower case, so that its spellings agree."""
+    return F.lower(F.regexp_replace(value, r"^\s+|\s+$", ""))

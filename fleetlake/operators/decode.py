@@ -109,13 +109,13 @@ def decode_any(log: DataFrame, fields: Sequence[str] | None = None,
 REJECT_REASONS = ("null_value", "not_object", "malformed_field", "missing_required")
 
 
-def classify_all(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def classify_all(log: DataFrame, feeds: Sequence[Feed] = FEEDS, keep: Sequence[str] = ()) -> DataFrame:
     """Decode the messages of several topics and give each a ``reason`` it cannot land, or NULL.
 
     Reasons, first that applies: ``null_value`` (value NULL or empty), ``not_object`` (not
     one JSON object), ``malformed_field`` (a present field does not fit its type) and
     ``missing_required`` (id, vehicle_id or timestamp NULL after decoding).  Keeps the envelope
-    position and the payload text for the quarantine.
+    position, the payload text for the quarantine, and the columns ``keep`` of ``log``.
 
     Each row is parsed only against its own topic's schema (the other topics' parsers sit
     behind a ``CASE`` on the topic and are never evaluated); the record lands in a struct
@@ -124,10 +124,10 @@ def classify_all(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     rows = log.filter(F.col("topic").isin([f.topic for f in feeds]))
     own = {f.kind: F.col("topic") == f.topic for f in feeds}
     text = payload_text(F.col("value")).alias("payload")
-    parsed = _parsed_once(rows, ["topic", "partition", "offset", text], {f.kind: f.schema for f in feeds}, only=own)
+    parsed = _parsed_once(rows, ["topic", "partition", "offset", text, *keep], {f.kind: f.schema for f in feeds}, only=own)
     at = {f.kind: F.col(f"_{f.kind}.record") for f in feeds}
     decoded = parsed.select(
-        "topic", "partition", "offset", "payload",
+        "topic", "partition", "offset", "payload", *keep,
         *[F.when(own[f.kind], F.struct(*typed_fields(at[f.kind], f.schema))).alias(f.kind) for f in feeds],
         F.coalesce(*[F.when(own[f.kind], is_malformed(F.col(f"_{f.kind}.damaged"), at[f.kind], f.schema)) for f in feeds]).alias("malformed"),
         F.coalesce(*[F.when(own[f.kind], at[f.kind].isNotNull()) for f in feeds]).alias("is_object"))
@@ -137,7 +137,7 @@ def classify_all(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
               .when(F.col("malformed") & ~F.col("is_object"), F.lit("not_object"))
               .when(F.col("malformed"), F.lit("malformed_field"))
               .when(missing, F.lit("missing_required")))
-    return decoded.select("topic", "partition", "offset", "payload", *[f.kind for f in feeds], reason.alias("reason"))
+    return decoded.select("topic", "partition", "offset", "payload", *keep, *[f.kind for f in feeds], reason.alias("reason"))
 
 
 def feed_relations(log: DataFrame, feeds: Sequence[Feed] = FEEDS) -> dict[str, DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEEDS, WATERMARK_SECONDS, Feed
 from fleetlake.functions.codec import object_keys, payload_text
+from fleetlake.functions.ids import normal_id
 from fleetlake.operators.ordered import running
 
 
@@ -120,8 +121,7 @@ def id_variants(rows: DataFrame) -> DataFrame:
     one way: number of raw spellings and rows carrying any of them."""
     per_raw = (rows.filter(F.col("vehicle_id").isNotNull())
                .groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("records")))
-    normal = F.lower(F.regexp_replace(F.col("vehicle_id"), r"^\s+|\s+$", ""))
-    return (per_raw.groupBy(normal.alias("normal_id"))
+    return (per_raw.groupBy(normal_id(F.col("vehicle_id")).alias("normal_id"))
             .agg(F.count(F.lit(1)).alias("spellings"), F.sum("records").alias("records"))
             .filter(F.col("spellings") >= 2)
             .select("normal_id", "spellings", F.col("records").cast("long")))

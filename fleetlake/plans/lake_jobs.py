@@ -17,8 +17,8 @@ from fleetlake.operators.decode import (classify_all, decode_feed, decode_feed_f
 from fleetlake.operators.messages import encode_feed, round_trip_mismatches
 from fleetlake.plans.tables import feed_rows, log_batch, message_log, prepare
 from fleetlake.session import run_folder, stage
-from fleetlake.sources.lake import (Lake, catalog_columns, land, query, read_feed,
-                                    read_landed, refresh, register, replace_table)
+from fleetlake.sources.lake import (Lake, catalog_columns, land, new_database, query, read_feed,
+                                    read_landed, register, replace_table)
 from fleetlake.sources.message_log import read_log
 from fleetlake.streaming.ingest import catch_up, feed_stream, wait_all
 from fleetlake.streaming.runs import drain
@@ -96,9 +96,7 @@ def lake_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the five landed folders as tables; one row per column with its position and
     Spark SQL type (40 rows)."""
     lake = land_all(spark, tables_dir, "lake-catalog")
-    tables = register(spark, lake)
-    refresh(spark, tables)
-    return catalog_columns(spark, tables)
+    return catalog_columns(spark, register(spark, lake, database=new_database(spark)))
 
 
 # SQL over the registered landed tables: vehicle records joined to the weather record of
@@ -114,7 +112,7 @@ GROUP BY w.weather_condition
 def lake_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the feeds, register them and run :data:`VEHICLE_WEATHER_SQL` over the tables."""
     lake = land_all(spark, tables_dir, "lake-sql")
-    return query(spark, lake, VEHICLE_WEATHER_SQL, [VEHICLE, WEATHER])
+    return query(spark, lake, VEHICLE_WEATHER_SQL, [VEHICLE, WEATHER], new_database(spark))
 
 
 # Per-vehicle activity over the registered landed vehicle table.
@@ -133,8 +131,7 @@ def vehicle_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     lake = Lake(run_folder(spark, "vehicle-activity"))
     catch_up(spark, message_log(tables_dir), lake, [VEHICLE])
-    register(spark, lake, [VEHICLE])
-    return spark.sql(VEHICLE_ACTIVITY_SQL)
+    return query(spark, lake, VEHICLE_ACTIVITY_SQL, [VEHICLE], new_database(spark))
 
 
 # ---------------------------------------------------------------------------------------
@@ -215,16 +212,18 @@ def feed_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Landing variants
 
 
-def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+QUARANTINE = "topic string, partition int, offset bigint, payload string, reason string"
+
+
+def land_or_quarantine(spark: SparkSession, tables_dir: str) -> Lake:
     """Land only decodable records in the feed tables and divert the rest, with their raw
-    payload and a reason, into a quarantine table; returns the quarantine.
+    payload and a reason, into ``quarantine`` under the new lake's root.
 
-    The log is decoded once for all topics; the classified rows are persisted and every
-    output is written from them, so each message lands or is quarantined, never both.
+    The log is decoded once for all topics; the classified rows are written once and every
+    output is made from them, so each message lands or is quarantined, never both.
     """
     prepare(spark)
     lake = Lake(run_folder(spark, "quarantine"))
-    quarantine = f"{lake.base}/quarantine"
     classified = stage(classify_all(log_batch(spark, tables_dir)), "classified")
     for feed in FEEDS:
         (classified.filter((F.col("topic") == feed.topic) & F.col("reason").isNull())
@@ -232,9 +231,14 @@ def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
          .write.mode("append").parquet(lake.data(feed.topic)))
     (classified.filter(F.col("reason").isNotNull())
      .select("topic", "partition", "offset", "payload", "reason")
-     .write.mode("append").parquet(quarantine))
-    schema = "topic string, partition int, offset bigint, payload string, reason string"
-    return read_landed(spark, quarantine, spark.createDataFrame([], schema).schema)
+     .write.mode("append").parquet(f"{lake.base}/quarantine"))
+    return lake
+
+
+def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land only decodable records and return the quarantine, which holds the others."""
+    lake = land_or_quarantine(spark, tables_dir)
+    return spark.read.schema(QUARANTINE).parquet(f"{lake.base}/quarantine")
 
 
 def land_partitioned_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,18 +262,20 @@ def land_partitioned_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def batch_backfill_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_backfill_feeds(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Rebuild the five feed tables from the whole log in one batch run, with the rows a
     streaming ingest lands; each table is swapped to its new folder in one catalog step.
+    The tables are in ``database``, by default a new one; running the job again replaces them.
     Returns the rows now in each table."""
     prepare(spark)
+    database = database or new_database(spark)
     root = run_folder(spark, "backfill")
     log = log_batch(spark, tables_dir)
     parts = []
     for feed in FEEDS:
         rows = decode_feed(log.filter(F.col("topic") == feed.topic), feed)
-        replace_table(rows, feed.topic, f"{root}/{feed.topic}")
-        parts.append(spark.table(feed.topic).groupBy().count()
+        replace_table(rows, f"{database}.{feed.topic}", f"{root}/{feed.topic}")
+        parts.append(spark.table(f"{database}.{feed.topic}").groupBy().count()
                      .select(F.lit(feed.topic).alias("topic"), F.col("count").alias("landed_rows")))
     return reduce(DataFrame.unionByName, parts)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, TRAFFIC, VEHICLE
-from fleetlake.operators import activity, movements
+from fleetlake.operators import activity, incident_events, movements
 from fleetlake.plans.feed_reports import _LAT, _LON, _first_delivered, deduplicated
 from fleetlake.plans.tables import feed_rows, prepare, stage
 from fleetlake.session import run_folder
@@ -65,6 +65,14 @@ def congestion_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movements.zone_speeds(deduplicated(spark, tables_dir, VEHICLE, ["timestamp", "location", "speed"]))
 
 
+def merge_incident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which incident reports, from one vehicle or several, describe the same event."""
+    prepare(spark)
+    reports = movements.located(deduplicated(spark, tables_dir, EMERGENCY, ["type", "incident_id", "timestamp", "location"])
+                                .filter("type <> 'None' and timestamp is not null"))
+    return incident_events.same_events(reports)
+
+
 def incident_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Camera snapshots taken within 1 km and 5 minutes of each active incident.
 

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.feeds import FEEDS
+from fleetlake.feeds import FEEDS, VEHICLE
+from fleetlake.functions.geo import unpack_latitude, unpack_longitude
 from fleetlake.functions.ids import record_id
 from fleetlake.operators import trips
+from fleetlake.operators.adherence import adherence
+from fleetlake.operators.decode import decode_feed
 from fleetlake.operators.messages import ID_KINDS, reading_messages, split_feeds as split
-from fleetlake.plans.tables import prepare, table
+from fleetlake.operators.records import DELIVERY_ORDER, dedup_records
+from fleetlake.plans.tables import prepare, spread, table
 from fleetlake.session import run_folder
 from fleetlake.sources.message_log import FileLog, publish, read_log
 
@@ -315,6 +319,17 @@ def topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies")))
 
 
+def journey_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each planned journey against what its vehicle reported: when it set off, whether it arrived and
+    how far it strayed from the route."""
+    prepare(spark)
+    messages = table(spark, tables_dir, "journey_messages").filter(F.col("topic") == VEHICLE.topic)
+    rows = decode_feed(spread(messages), VEHICLE, meta=DELIVERY_ORDER, fields=["id", "vehicle_id", "timestamp", "location"])
+    records = dedup_records(rows, keys=("id",), fields=["vehicle_id", "timestamp", "location"])
+    return adherence(table(spark, tables_dir, "journeys"), records.select(
+        "id", "vehicle_id", "timestamp", unpack_latitude(F.col("location")).alias("lat"), unpack_longitude(F.col("location")).alias("lon")))
+
+
 def publish_journey_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut each vehicle's readings at its first arrival, split each kept reading into five
     keyed JSON messages, and publish them to a message log.

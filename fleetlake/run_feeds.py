@@ -4,9 +4,9 @@
     python -m fleetlake.run_feeds publish --brokers HOST:PORT,... --readings /data/readings.parquet
 
 ``ingest`` lands the feeds until it is stopped, or with ``--once`` until it has caught up.
-``publish`` splits a table of readings into feed messages and sends them.  ``--log-folder``
-takes a message log kept as Parquet files in place of Kafka.  With ``--metastore`` the landed
-feeds are registered there as tables that outlive the run.
+``publish`` splits each vehicle's readings up to its arrival into feed messages and sends them.
+``--log-folder`` takes a message log kept as Parquet files in place of Kafka.  The landed feeds are
+registered in the session's catalog; with ``--metastore`` they are tables that outlive the run.
 """
 
 from __future__ import annotations
@@ -14,11 +14,9 @@ from __future__ import annotations
 import argparse
 
 from fleetlake.feeds import FEEDS
-from fleetlake.operators.messages import reading_messages
+from fleetlake.plans.maintenance_jobs import live_ingest, publish_readings
 from fleetlake.session import build_session, use_utc
-from fleetlake.sources.lake import Lake, register
-from fleetlake.sources.message_log import FileLog, KafkaLog, publish
-from fleetlake.streaming.ingest import ingest
+from fleetlake.sources.message_log import FileLog, KafkaLog
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -51,12 +49,9 @@ def main(argv: list[str] | None = None) -> None:
     use_utc(spark)
     log = KafkaLog(args.brokers) if args.brokers else FileLog(args.log_folder)
     if args.command == "publish":
-        publish(reading_messages(spark.read.parquet(args.readings)), log)
+        publish_readings(spark.read.parquet(args.readings), log)
         return
-    feeds, lake = [f for f in FEEDS if f.kind in args.feeds], Lake(args.root)
-    if hive:
-        register(spark, lake, feeds, args.database)
-    ingest(spark, log, lake, feeds, trigger={"availableNow": True} if args.once else {"processingTime": args.every})
+    live_ingest(spark, log, args.root, args.feeds, {"availableNow": True} if args.once else {"processingTime": args.every}, args.database)
 
 
 if __name__ == "__main__":

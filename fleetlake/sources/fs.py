@@ -37,3 +37,32 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     if not fs.exists(hpath):
         return 0
     return int(fs.getContentSummary(hpath).getLength())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme, as the catalog writes locations."""
+    fs, hpath = _path(spark, path)
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step; an error when it exists."""
+    fs, hpath = _path(spark, path)
+    fs.create(hpath, False).close()
+
+
+def data_files(spark: SparkSession, path: str, until: int | None = None) -> list[str]:
+    """Parquet files under ``path``, of those changed by ``until`` (epoch milliseconds) when given."""
+    fs, hpath = _path(spark, path)
+    found, files = [], fs.listFiles(hpath, True) if fs.exists(hpath) else None
+    while files is not None and files.hasNext():
+        status = files.next()
+        name = status.getPath().toString()
+        if name.endswith(".parquet") and (until is None or status.getModificationTime() <= until):
+            found.append(name)
+    return found
+
+
+def remove_file(spark: SparkSession, path: str) -> None:
+    fs, hpath = _path(spark, path)
+    fs.delete(hpath, False)

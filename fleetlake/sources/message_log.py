@@ -13,10 +13,11 @@ both, so a job written against one runs against the other.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,11 +146,33 @@ def publish(df: DataFrame, log: MessageLog) -> None:
         _kafka_writer(messages.write, log).save()
         return
     spark = df.sparkSession
-    last = None
-    if fs.exists(spark, log.folder):
-        last = read_log(spark, log, stream=False).agg(F.max("offset").alias("m")).first()["m"]
     # One writer at a time: each publish continues after the log's largest offset.
-    to_envelope(messages, 0 if last is None else last + 1).write.mode("append").parquet(log.folder)
+    first, seen = _next_offset(spark, log), Observation()
+    to_envelope(messages, first).observe(seen, F.max("offset").alias("last")).write.mode("append").parquet(log.folder)
+    last = seen.get["last"]
+    fs.create_empty(spark, f"{log.folder}/{_OFFSETS}/{first if last is None else last + 1}-{_files(spark, log)}-{uuid.uuid4().hex}")
+
+
+# Each publish leaves an empty file here, named after the next free offset and the log's number of files.
+_OFFSETS = "_offsets"
+
+
+def _files(spark: SparkSession, log: FileLog) -> int:
+    return sum(n.endswith(".parquet") for n in fs.list_names(spark, log.folder))
+
+
+def _next_offset(spark: SparkSession, log: FileLog) -> int:
+    """The next free offset, from what the last publish noted.
+
+    Where files were added or lost since then, or nothing was noted, the offsets are read."""
+    notes = [tuple(map(int, n.split("-")[:2])) for n in fs.list_names(spark, f"{log.folder}/{_OFFSETS}")]
+    files = _files(spark, log)
+    if notes and max(notes)[1] == files:
+        return max(notes)[0]
+    if not files:
+        return 0
+    last = read_log(spark, log, stream=False).agg(F.max("offset").alias("last")).first()["last"]
+    return 0 if last is None else last + 1
 
 
 def publish_stream(df: DataFrame, log: MessageLog, checkpoint: str, trigger: dict | None = None):

@@ -9,6 +9,7 @@ import sys
 import pyarrow.parquet as pq
 
 from fleetlake.feeds import GPS, VEHICLE, WEATHER
+from fleetlake.operators.trips import readings_until_arrival
 from fleetlake.sources.lake import Lake, read_feed
 
 
@@ -33,5 +34,5 @@ def test_readings_are_published_and_landed_by_command(spark, tables, scratch):
     run("publish", "--readings", readings)
     for _ in range(2):  # the second run finds nothing new
         run("ingest", "--root", f"{scratch}/lake", "--feeds", "vehicle", "gps", "--once")
-    lake, rows = Lake(f"{scratch}/lake"), pq.read_metadata(readings).num_rows
+    lake, rows = Lake(f"{scratch}/lake"), readings_until_arrival(spark.read.parquet(readings)).count()
     assert [read_feed(spark, lake, f).count() for f in (VEHICLE, GPS, WEATHER)] == [rows, rows, 0]
