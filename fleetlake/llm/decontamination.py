@@ -5,7 +5,8 @@
    with new figures has the same template.
 2. **Window join.**  The windows that start at each word of a document are hashed and joined
    to all windows of the benchmark, so any ``WINDOW`` words in a row that both share make a
-   candidate.
+   candidate.  Windows of placeholders alone say nothing and are joined by their real values.
+   Items shorter than a window are looked up whole, word for word.
 3. **Alignment and slots.**  Each candidate item is laid over the document where a window
    matched.  Inserted and missing words move the rest of an item, so the agreeing words of
    neighbouring places add up.  It counts as a leak when enough of its words agree, or a long
@@ -25,6 +26,10 @@ from pyspark.sql import functions as F
 from fleetlake.plans.tables import stage
 
 WINDOW = 5
+# Items with fewer words only match texts that consist of them.
+SHORTEST = 3
+# Window hashes that are sent to every task, at most (8 bytes each); more are joined by shuffling.
+MOST_SENT = 20_000_000
 # Share of an item's words that must agree in place.
 COVERAGE = 0.6
 # So many unchanged words in a row are a leak of their own, however long the item is.
@@ -97,6 +102,35 @@ def _windows(template: Column) -> Column:
     return _with(F.split(template, " "), cut)
 
 
+def _real_values(words: str, place: Column) -> Column:
+    """Hash of the words themselves in the window at ``place``."""
+    return F.xxhash64(F.slice(words, place + 1, WINDOW))
+
+
+def _short_copies(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Texts that hold items of fewer than ``WINDOW`` words, in the columns of ``leaks``."""
+    lengths = [n for n, in items.select(F.size("item")).distinct().collect()]  # fewer than WINDOW numbers
+    if not lengths:
+        return texts.sparkSession.createDataFrame([], FOUND)
+    copies = items.select("item_id", F.size("item").alias("words"), F.array_join("item", " ").alias("copy"))
+
+    def of_length(words: Column, n: int) -> Column:
+        places = F.transform(F.sequence(F.lit(0), F.size(words) - n), lambda i: F.struct(
+            i.alias("first_word"), F.array_join(F.slice(words, i + 1, n), " ").alias("copy")))
+        return F.when(F.size(words) >= n if n >= SHORTEST else F.size(words) == n, places)
+
+    def runs(words: Column) -> Column:
+        return F.flatten(F.array_compact(F.array(*[of_length(words, n) for n in lengths])))
+    found = texts.select("doc_id", F.explode(_with(F.split(_plain(_marked(F.col("text"))), " "), runs)).alias("run"))
+    return (found.select("doc_id", "run.*").join(copies, "copy").groupBy("doc_id", "item_id", "words")
+            .agg(F.min("first_word").alias("first_word"))
+            .select("doc_id", "item_id", "first_word", "words", F.col("words").alias("agreeing"), F.lit(1.0).alias("coverage"),
+                    F.lit(0).alias("changed_slots")))
+
+
+FOUND = "doc_id long, item_id long, first_word int, words int, agreeing int, coverage double, changed_slots int"
+
+
 def _more_agreeing(a: Column, b: Column) -> Column:
     """Order of places: most agreeing words first, then by place in the document."""
     def rank(place: Column) -> Column:
@@ -110,8 +144,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
     One row per document and item: the place with most agreeing words, the first of equals.
     ``first_word`` is where the item begins or would begin, ``words`` the item's length, and
     ``changed_slots`` counts placeholders in agreeing stretches with another value than in the benchmark.  Items of
-    fewer than ``WINDOW`` words, NULL texts and texts that are too short never match.  Rows
-    with a NULL id are ignored; of rows that share an id each text is searched.  Other columns
+    fewer than ``WINDOW`` words match word for word, those of fewer than ``SHORTEST`` only texts that
+    consist of them.  NULL texts and texts without words never match.  Rows with a NULL id are ignored; of rows that share an id each text is searched.  Other columns
     are ignored.
     """
     items = benchmark.filter("item_id is not null").select(
@@ -119,21 +153,30 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
     items = stage(items.select("item_id", F.split(_plain(F.col("marked")), " ").alias("item"),
                                F.split(_template(F.col("marked")), " ").alias("item_template"),
                                F.split(_template(F.col("marked"), starts=True), " ").alias("item_names"))
-                  .filter(F.size("item") >= WINDOW).dropDuplicates(["item_id", "item"]), "benchmark-templates")
+                  .filter(F.col("item")[0] != "").dropDuplicates(["item_id", "item"]), "benchmark-templates")
+    short, items = items.filter(F.size("item") < WINDOW), items.filter(F.size("item") >= WINDOW)
     # A document may show that the first word of a sentence is a name where the item does not.
-    known = stage(items.select("item_id", F.explode(F.array("item_template", "item_names")).alias("words"))
-                  .select("item_id", F.explode(_windows(F.array_join("words", " "))).alias("w"))
-                  .select("item_id", F.col("w.place").alias("at"), F.col("w.hash").alias("hash")).distinct(),
+    bare = F.forall(F.slice("words", F.col("w.place") + 1, WINDOW), lambda w: w.isin(NUMBER, UNIT, NAME))
+    known = stage(items.select("item_id", "item", F.explode(F.array("item_template", "item_names")).alias("words"))
+                  .select("item_id", "item", "words", F.explode(_windows(F.array_join("words", " "))).alias("w"))
+                  .select("item_id", F.col("w.place").alias("at"), F.col("w.hash").alias("hash"),
+                          F.when(bare, _real_values("item", F.col("w.place"))).alias("real")).distinct(),
                   "benchmark-windows")
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     windows = (texts.select("doc_id", _template(_marked(F.col("text"))).alias("template"))
                .select("doc_id", F.explode(_windows(F.col("template"))).alias("w"))
                .select("doc_id", F.col("w.place").alias("place"), F.col("w.hash").alias("hash")))
-    # Nearly all windows end at the first join, which moves none of them.
-    candidates = stage(windows.join(F.broadcast(known.select("hash").distinct()), "hash", "left_semi")
-                       .join(known, "hash")
-                       .select("doc_id", "item_id", (F.col("place") - F.col("at")).alias("first_word")).distinct(),
-                       "leak-candidates")
+    hashes = known.groupBy("hash").agg(F.max(F.col("real").isNotNull()).alias("bare"))
+    few = known.count() <= MOST_SENT
+    # Nearly all windows end at this join, which moves none of them while the benchmark is small.
+    met = stage(windows.join(F.broadcast(hashes) if few else hashes, "hash"), "leak-windows")
+    places = (met.filter("bare").groupBy("doc_id").agg(F.collect_set("place").alias("places")).join(texts, "doc_id")
+              .select("doc_id", "places", F.split(_plain(_marked(F.col("text"))), " ").alias("doc"))
+              .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
+                  p.alias("place"), _real_values("doc", p).alias("real")))).alias("w")).select("doc_id", "w.*"))
+    offset = (F.col("place") - F.col("at")).alias("first_word")
+    candidates = stage(met.filter("not bare").join(known, "hash").select("doc_id", "item_id", offset)
+                       .union(places.join(known, "real").select("doc_id", "item_id", offset)).distinct(), "leak-candidates")
     # The written candidates have a known size: a small table is sent to every task, a large
     # one is joined by shuffling.
     found = (texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -184,4 +227,4 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
             .agg(F.min(F.struct((-F.col("agreeing")).alias("rank"), "first_word", "words", "agreeing",
                                 "changed_slots")).alias("b")))
     return best.select("doc_id", "item_id", "b.first_word", "b.words", "b.agreeing",
-                       (F.col("b.agreeing") / F.col("b.words")).alias("coverage"), "b.changed_slots")
+                       (F.col("b.agreeing") / F.col("b.words")).alias("coverage"), "b.changed_slots").union(_short_copies(texts, short))

@@ -21,16 +21,17 @@ from fleetlake.llm.texts import map_texts
 # Pages that the scores are learned from, at most.
 TRAINING_PAGES = 5_000
 
+# As in browsers, a quote only opens a value behind an equals sign.
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                   r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+                   r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?:>|\Z)",
                    re.DOTALL | re.IGNORECASE)
 # Elements that end a block of text.
 BLOCKS = frozenset("address article aside blockquote body button caption dd details dialog div dl dt fieldset "
                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol "
                    "option p pre section select summary table tbody td tfoot th thead title tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, roles, and words of class or id, that never hold article text.
-ASIDE = frozenset("head title nav header footer aside form button select option menu dialog iframe object".split())
+# Elements, and words of class, id or role, that never hold article text.
+ASIDE = frozenset("head title nav header footer aside button select option menu dialog iframe object".split())
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|notif\w*|"
                          r"popup|modal|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|header|masthead|related|"
                          r"share|social|comments?|disqus|replies|newsletter|subscribe|signup|login)(?:[\s_-]|$)",
@@ -40,8 +41,10 @@ LAYOUT_NAMES = re.compile(r"\b(?:has|no|with|without)[_-][\w-]*", re.IGNORECASE)
 # Elements of these names can be longer than the article, and hold articles of others.
 OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|related|"
                           r"comments?|disqus|replies)(?:[\s_-]|$)", re.IGNORECASE)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+))?")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# An article element with fewer words than this share of the longest one is a teaser for another page.
+TEASER = 0.25
 CLOSED_BY = {"p": BLOCKS, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]),
              "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]),
              "th": frozenset(["td", "th", "tr"]), "option": frozenset(["option"])}
@@ -65,6 +68,7 @@ def blocks(html: str) -> list[tuple[str, str, int, bool, bool]]:
     above = [0]  # the element around each element; the first is the page
     named: dict[int, str] = {}  # elements that may be asides by their names
     articles: list[int] = []
+    outer: list[int] = []  # article elements that no other article element holds
     holders: list[int] = []  # elements that can hold an article's title, paragraphs and asides
     pieces: list[str] = []
     tags = 0
@@ -101,22 +105,30 @@ def blocks(html: str) -> list[tuple[str, str, int, bool, bool]]:
             _, aside, labelled, prose, element = open_[-1] if open_ else ("", False, False, False, 0)
             above.append(element)
             element = len(above) - 1
+            traits = {m[1].lower(): (m[2] or "").strip("\"'") for m in ATTRIBUTE.finditer(token[4])} if token[4] else {}
             if name in ("article", "main"):
+                if name == "article" and all(o[0] != "article" for o in open_):
+                    outer.append(element)
                 if not labelled and not aside:
                     articles.append(element)
             elif name not in ("html", "body"):
-                names = " ".join(m[1].strip("\"'") for m in NAMES.finditer(token[4]))
-                if ASIDE_NAMES.search(names) and ASIDE_NAMES.search(names := LAYOUT_NAMES.sub(" ", names)):
+                names = " ".join(filter(None, map(traits.get, ("class", "id", "role"))))
+                if name == "form":
+                    named[element] = names
+                elif ASIDE_NAMES.search(names) and ASIDE_NAMES.search(names := LAYOUT_NAMES.sub(" ", names)):
                     named[element] = names
             if not prose and name not in ("html", "body", "p", "h1", "h2", "h3", "blockquote", "pre"):
                 holders.append(element)
             open_.append((name, aside or name in ASIDE and not (name == "header" and labelled)
-                          or bool(HIDDEN.search(token[4])), labelled or name in ("article", "main"),
+                          or "hidden" in traits or bool(NOT_SHOWN.search(traits.get("style", ""))), labelled or name in ("article", "main"),
                           prose or name in ("p", "h1", "h2", "h3", "blockquote", "pre", "article", "main"), element))
     pieces.append(html[at:])
     close_block()
     words = [(element, text.count(" ") + 1) for text, element, _, aside, _, prose in found if prose and not aside]
-    asides = _named_asides(above, named, articles, words) if named else [False] * len(above)
+    length = _sums(above, words) if named or len(outer) > 1 else []
+    longest = max((length[e] for e in outer), default=0) if length else 0
+    teasers = {e for e in outer if length[e] < TEASER * longest} if length else set()
+    asides = _named_asides(above, named, articles, length, teasers) if named or teasers else [False] * len(above)
     own = [False] * len(above)
     if not any(labelled for *_, labelled, _ in found):
         running = _sums(above, [(element, count) for element, count in words if not asides[element]])
@@ -138,15 +150,15 @@ def _sums(above: list[int], counts: list[tuple[int, int]]) -> list[int]:
 
 
 def _named_asides(above: list[int], named: dict[int, str], articles: list[int],
-                  words: list[tuple[int, int]]) -> list[bool]:
-    """Which elements are asides by their own name or that of an element around them.
+                  text: list[int], teasers: set[int]) -> list[bool]:
+    """Which elements are teasers, or asides by their own name or that of an element around them.
 
     An element around the page's articles or most of its running text is no aside.
     """
-    inside, text = _sums(above, [(element, 1) for element in articles]), _sums(above, words)
+    inside = _sums(above, [(element, 1) for element in articles])
     asides = [False] * len(above)
     for element in range(1, len(above)):
-        asides[element] = asides[above[element]]
+        asides[element] = asides[above[element]] or element in teasers
         if element in named:
             signs = (inside[element] == len(articles) > 0) + (2 * text[element] > text[0])
             asides[element] |= signs < (2 if OTHERS_NAMES.search(named[element]) else 1)

@@ -64,11 +64,18 @@ SWAPS = _swaps()
 MENTION = re.compile(r"\b(?:" + "|".join(sorted(SWAPS, key=len, reverse=True)) + r")\b", re.IGNORECASE)
 
 
+def _term(mention: str) -> str:
+    """The listed term of a mention, found by the rule that matched it: letters such as a dotless i
+    equal a listed one when case is ignored, but not in lower case."""
+    term = mention.lower()
+    return term if term in SWAPS else next(t for t in SWAPS if re.fullmatch(t, mention, re.IGNORECASE))
+
+
 def swapped(text: str) -> list[str]:
     """The text with all groups swapped, and with all made general; empty without mentions."""
     if not MENTION.search(text):
         return []
-    return [MENTION.sub(lambda m: SWAPS[m[0].lower()][k], text) for k in (0, 1)]
+    return [MENTION.sub(lambda m: SWAPS[_term(m[0])][k], text) for k in (0, 1)]
 
 
 def _lower_table() -> np.ndarray:

@@ -79,3 +79,10 @@ def test_groups_are_no_sign_of_toxicity(spark):
 
     assert excess(0.0) > 0.4
     assert excess(toxicity.PENALTY) < 0.1
+
+
+def test_mentions_match_whatever_their_case():
+    """Letters that equal a listed one only when case is ignored: dotless i, long s, Kelvin sign."""
+    for text in ("The as\u0131an team", "A\u017fian food", "ASIAN", "blac\u212a cats", "\u0130MMIGRANTS"):
+        assert all(len(t) > 3 and t != text for t in toxicity.swapped(text))
+    assert toxicity.swapped("nobody here") == []

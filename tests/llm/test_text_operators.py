@@ -113,6 +113,22 @@ def test_asides_do_not_part_the_article(element):
     assert page_text.main_text(page, scores) == f"Some head line\n{text.strip()}\nThe end."
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<body><form id="aspnetForm"><div><article><h1>Some head line</h1><p>Words of it.</p></article></div></form>', "Some head line\nWords of it."),
+    ('<body><form id="aspnetForm"><h1>Some head line</h1><p>Words of it.</p></form>', "Some head line\nWords of it."),
+    ('<article><p title="the hidden door">It was shut.</p><p data-x="display:none">So we left.</p></article>', "It was shut.\nSo we left."),
+    ('<article><p hidden>No.</p><p style="color:red; display: none">No.</p><p>Yes.</p></article>', "Yes."),
+    ('<article><p>See <a href="x"">the page</a> or <a title="a > b">this</a>.</p></article>', "See the page or this."),
+    ("<article><p>It's <b class=it's>all</b> right, isn't it?</p></article>", "It's all right, isn't it?"),
+    ('<article><p>' + "Many words of the text. " * 9 + '</p></article><article><h3>Related</h3><p>Read this too.</p></article>',
+     ("Many words of the text. " * 9).strip()),
+    ('<article><p>First part of it.</p><form><p>Your mail</p><input></form></article><article><p>Second part of it.</p></article>',
+     "First part of it.\nSecond part of it."),
+])
+def test_forms_quotes_and_teasers(page, text):
+    assert page_text.main_text(page) == text
+
+
 QUESTION = "A train leaves Boston at 60 km per hour and meets the 9 am bus to Boston after how many miles?"
 
 
@@ -177,3 +193,17 @@ def test_leaks_of_real_passages(spark, tables):
     passages = [(r["item_id"], plain(r["text"])) for r in items.collect()]
     want = {(r["doc_id"], i) for r in docs.collect() for i, p in passages if f" {p} " in f" {plain(r['text'])} "}
     assert want and want <= got and len(got - want) <= 1
+
+
+def test_items_shorter_than_a_window(spark):
+    texts = {1: "He said: Green rivers sleep! Then he left.", 2: "green rivers", 3: "Green rivers never sleep.", 4: "Yes.", 5: "Yes, it is.",
+             6: "Today green rivers sleep soundly", 7: ""}
+    items = {10: "Green rivers sleep.", 11: "Green rivers", 12: "yes", 13: "green rivers sleep soundly", 14: "...", 15: ""}
+    assert found_leaks(spark, texts, items) == {(1, 10), (6, 10), (2, 11), (4, 12), (6, 13)}
+
+
+def test_long_rows_of_numbers(spark):
+    """Rows of numbers match by their values, in time that does not grow with all places of an item."""
+    numbers = [str(k * 7919 % 100_003) for k in range(100_000)]
+    texts = {1: " ".join(numbers), 2: "The list: " + " ".join(numbers[500:560]), 3: " ".join(numbers[::-1][:500])}
+    assert found_leaks(spark, texts, {10: " ".join(numbers[500:560])}) == {(1, 10), (2, 10)}
