@@ -6,12 +6,13 @@ Two documents are linked when the Jaccard similarity of their shingle sets reach
    the count of its cell, then its hash: rare shingles come first.
 2. Documents with equal sets are one class from here on.
 3. Two sets can only be similar if the first few shingles of both, their prefixes, have one in
-   common.  Classes are joined on the shingles of their prefixes.  Three filters rule out most pairs:
-   by the sizes of both sets (length), by the places of the shared shingle (position), and by a
-   sketch of each set whose differing bits are a lower bound of their difference (suffix).
-4. Within each shingle's classes, each class is first verified with two likely partners.  What
-   these links connect needs no further comparison, so a large group of near copies costs a few
-   pairs for each copy.  Then all pairs that are still apart are joined, so no link is lost.
+   common.  Classes are joined on the shingles of their prefixes.  Filters rule out most pairs: by the
+   sizes of both sets (length), by the places of the shared shingle (position), and by what the rest
+   of both sets can still share (suffix).  That is bounded twice: by a sketch of each set, whose
+   differing bits are a lower bound of their difference, and by how much of the prefixes is shared.
+4. Each class is first verified with one likely partner among those that share a shingle.  What
+   these links connect needs no further comparison, so a large group of near copies costs about one
+   pair for each copy.  Then all pairs that are still apart are joined, so no link is lost.
 5. Each pair is verified once, by the shingles of both texts.
 """
 
@@ -148,6 +149,15 @@ def _may_match(a: str, b: str, percent: int) -> Column:
             & (differ * (100 + percent) <= (size_a + size_b) * (100 - percent)))
 
 
+def needed(size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles the prefixes of two similar sets must share.
+
+    What only stands behind the prefix that ends first can add no more than that set's rest.
+    """
+    rest = -(-percent * np.maximum(size_a, size_b) // 100) - 1
+    return -(-percent * (size_a + size_b) // (100 + percent)) - rest
+
+
 def likely_partners(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows with equal ``keys``, which are sorted, that may be similar by their sketches.
 
@@ -168,12 +178,13 @@ def likely_partners(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, p
             other += [start + near.argmax(axis=1), start + apart.argmin(axis=1)]
     a, b = np.concatenate(one), np.concatenate(other)
     apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
-    kept = (a != b) & (apart * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent))
+    alike = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
+    kept = (a != b) & alike & (apart * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent))
     return a[kept], b[kept]
 
 
 def _likely_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: classes that share a prefix shingle, each with a few likely partners."""
+    """``a, b``: each class with the likely partner that shares most of its prefix, the first of equals."""
     block = F.pmod(F.xxhash64("one.node"), (F.col("uses") / ROWS + 1).cast("int"))
     rows = (shared.select(F.xxhash64("gram", block).alias("key"), "one.node", "one.size", "one.sketch")
             .repartition("key").sortWithinPartitions("key", "node"))
@@ -185,8 +196,10 @@ def _likely_pairs(shared: DataFrame, percent: int) -> DataFrame:
             key, node, size = (np.concatenate([p.column(k).to_numpy() for p in parts]) for k in range(3))
             bits = np.concatenate([p.column(3).flatten().to_numpy() for p in parts]).view(np.uint64).reshape(-1, SKETCH)
             a, b = likely_partners(key, size.astype(np.int64), bits, percent)
-            found = np.unique(np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b])]), axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+            turned = node[a] > node[b]
+            found = np.stack([np.where(turned, node[b], node[a]), np.where(turned, node[a], node[b])])
+            return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(needed(size[a].astype(np.int64), size[b], percent))],
+                                              ["a", "b", "needed"])
         for batch in filter(len, batches):
             key = batch.column(0).to_numpy()
             cut = int(np.searchsorted(key, key[-1]))  # the last run may go on in the next batch
@@ -196,7 +209,10 @@ def _likely_pairs(shared: DataFrame, percent: int) -> DataFrame:
             held.append(batch.slice(cut))
         if held:
             yield pairs(held)
-    return map_batches(rows, work, "a long, b long").distinct()
+    pairs = map_batches(rows, work, "a long, b long, needed long").groupBy("a", "b", "needed").agg(F.count(F.lit(1)).alias("shared"))
+    # Not every shared shingle proposes a pair; the join of what stays apart counts them all.
+    return (pairs.filter(2 * F.col("shared") >= F.col("needed")).groupBy("b")
+            .agg(F.min(F.struct((-F.col("shared")).alias("rank"), "a")).alias("best")).select("best.a", "b"))
 
 
 def reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -234,10 +250,13 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 
 
 def _links(grams: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``node, component`` of the classes that similar pairs connect; ``grams(gram, node, size, place)`` are their prefixes."""
+    """``node, component`` of the classes that similar pairs connect.
+
+    ``grams(gram, node, size, place, rest)`` are their prefixes; ``rest`` counts the shingles behind one.
+    """
     uses = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
     shared = stage(grams.join(uses, "gram").join(classes.select("node", "sketch"), "node")
-                   .select("gram", "uses", F.struct("size", "node", "place", "sketch").alias("one")), "grams")
+                   .select("gram", "uses", F.struct("size", "node", "place", "rest", "sketch").alias("one")), "grams")
     first = stage(_likely_pairs(shared, percent), "pairs")
     found = connected_components(_verified(first, classes, docs, width, percent))
 
@@ -250,7 +269,10 @@ def _links(grams: DataFrame, classes: DataFrame, docs: DataFrame, width: int, pe
     second = (split.join(away, "gram")
               .filter((F.col("part") != F.col("other_part")) & _may_match("one", "other", percent)
                       & ((F.col("part") == F.col("home")) | (F.col("one.node") < F.col("other.node"))))
-              .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct())
+              .groupBy(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"),
+                       F.greatest("one.rest", "other.rest").alias("rest"), (F.col("one.size") + F.col("other.size")).alias("sizes"))
+              .agg(F.count(F.lit(1)).alias("shared"))
+              .filter((F.col("shared") + F.col("rest")) * (100 + percent) >= F.col("sizes") * percent).select("a", "b"))
     more = _verified(stage(second.join(first, ["a", "b"], "left_anti"), "pairs"), classes, docs, width, percent)
     return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
@@ -277,7 +299,7 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     prefixes = _prefixes(docs, _cell_counts(measured), width, percent).filter(F.size("grams") > 0)
     grams = (prefixes.join(classes, prefixes["doc_id"].eqNullSafe(F.col("text_of.doc_id"))
                            & (prefixes["text_hash"] == F.col("text_of.text_hash")))
-             .select("node", "size", F.posexplode("grams").alias("place", "gram")))
+             .select("node", "size", (F.col("size") - F.size("grams")).alias("rest"), F.posexplode("grams").alias("place", "gram")))
     found = _links(stage(grams, "grams"), classes, docs, width, percent)
     labelled = classes.join(found, "node", "left").select("digest", "first_id", F.coalesce("component", "node").alias("component"))
     ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
