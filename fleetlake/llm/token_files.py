@@ -8,6 +8,7 @@ in ascending order of ``doc_id``, over ``part`` and ``block``.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,6 +39,8 @@ BLOCKS = ("part int, block int, doc_ids array<long>, lengths array<long>, words
 UNEVEN_SPACES = r"[\s\x0b\x{85}\p{Z}] (?:[\s\x0b\x{85}\p{Z}]|$)"
 
 
+# A word with the space before it and no other white space.
+PLAIN_WORD = re.compile(r" \S+")
 # Words that a worker remembers with their ids, at most.
 KNOWN_WORDS = 400_000
 
@@ -48,6 +51,9 @@ class WordIds:
     def __init__(self, path: str) -> None:
         self.tokenizer = tokenizer(path)
         self.mark = next(t.content for t in self.tokenizer.get_added_tokens_decoder().values() if t.special)
+        # Ids that begin with a space: in text of plain words, each of them begins a word.
+        self.starts = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.starts[[number for token, number in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self.clear()
 
     def clear(self) -> None:
@@ -58,23 +64,36 @@ class WordIds:
         self.ids.extend(ids)
         self.bounds.append(len(self.ids))
 
+    def encode(self, texts: list[str]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(
+            e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)), dtype=np.uint32)
+
     def look_up(self, words: list[str]) -> np.ndarray:
         """The place of each word's ids among all remembered runs."""
         if len(self.places) > KNOWN_WORDS:
             self.clear()
         new = [w for w in words if w not in self.places]
-        plain = [w for w in new if self.mark not in w]
-        # A special token parts texts completely, so words can share a call with it between them.
+        marked = {w for w in new if self.mark in w}
+        alone = [w for w in new if w not in marked and PLAIN_WORD.fullmatch(w)]
+        parted = [w for w in new if w not in marked and not PLAIN_WORD.fullmatch(w)]
+        for first in range(0, len(alone), 1 << 14):
+            part = alone[first:first + (1 << 14)]
+            found = self.encode(["".join(part[k:k + 64]) for k in range(0, len(part), 64)])
+            starts = np.flatnonzero(self.starts[found])
+            if len(starts) != len(part):  # not a tokenizer that keeps words apart
+                raise ValueError("the tokenizer does not begin each word with a token that holds its space")
+            self.bounds.extend((np.append(starts[1:], len(found)) + len(self.ids)).tolist())
+            self.ids.frombytes(found.tobytes())
+        # A special token parts texts completely, so other words can share a call with it between them.
         stop = self.tokenizer.token_to_id(self.mark)
-        for first in range(0, len(plain), 1 << 14):
-            part = plain[first:first + (1 << 14)]
-            joined = [self.mark.join([*part[k:k + 64], ""]) for k in range(0, len(part), 64)]
-            found = np.fromiter(chain.from_iterable(
-                e.ids for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)), dtype=np.uint32)
+        for first in range(0, len(parted), 1 << 14):
+            part = parted[first:first + (1 << 14)]
+            found = self.encode([self.mark.join([*part[k:k + 64], ""]) for k in range(0, len(part), 64)])
             stops = np.flatnonzero(found == stop)
             self.bounds.extend((stops - np.arange(len(stops)) + len(self.ids)).tolist())
             self.ids.frombytes(found[found != stop].tobytes())
-        rest = [w for w in new if self.mark in w]
+        plain = alone + parted
+        rest = list(marked)
         for word in rest:
             self.add(self.tokenizer.encode(word, add_special_tokens=False).ids)
         start = len(self.places)
