@@ -39,8 +39,8 @@ class Pieces:
         from sentencepiece import SentencePieceProcessor
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
-        self.scores: dict[str, tuple[float, int]] = {}
-        self.prefixes: set[str] = set()
+        # Score and ids of each piece; None for what only begins a piece.
+        self.known_parts: dict[str, tuple[float, tuple[int]] | None] = {}
         self.byte_ids = [0] * 256
         values: list[bytes] = []
         norm = log(sum(1 / (rank + 1) for rank in range(size)))
@@ -54,37 +54,55 @@ class Pieces:
             else:
                 values.append(piece.replace(SPACE, " ").encode())
                 if SPACE not in piece.lstrip(SPACE):
-                    self.scores[piece] = (-log(number + 1) - norm, number)
-                    self.prefixes.update(piece[:k] for k in range(1, len(piece) + 1))
+                    self.known_parts[piece] = (-log(number + 1) - norm, (number,))
+                    for k in range(1, len(piece)):
+                        self.known_parts.setdefault(piece[:k])
+        self.ranked: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
         self.known: dict[str, tuple[tuple[int, ...], float, float]] = {}
         self.byte_score = -log(size) - norm
         self.values = np.frombuffer(b"".join(values), dtype=np.uint8)
         self.bounds = np.concatenate(([0], np.cumsum([len(v) for v in values]))).astype(np.int64)
 
+    def single(self, word: str, start: int) -> tuple[int, float, tuple[int, ...]]:
+        """One character as bytes, for where no piece has it."""
+        raw = word[start].replace(SPACE, " ").encode()
+        return start + 1, len(raw) * self.byte_score, tuple(self.byte_ids[b] for b in raw)
+
     def edges(self, word: str, start: int) -> list[tuple[int, float, tuple[int, ...]]]:
         """``end, score, ids`` of the pieces that begin at ``start``; bytes where no piece has the character."""
         found = []
         for end in range(start + 1, len(word) + 1):
-            piece = word[start:end]
-            if piece not in self.prefixes:
+            part = self.known_parts.get(word[start:end], 0)
+            if part == 0:
                 break
-            known = self.scores.get(piece)
-            if known:
-                found.append((end, known[0], (known[1],)))
+            if part is not None:
+                found.append((end, *part))
         if not found or found[0][0] > start + 1:
-            raw = word[start].replace(SPACE, " ").encode()
-            found.append((start + 1, len(raw) * self.byte_score, tuple(self.byte_ids[b] for b in raw)))
+            found.append(self.single(word, start))
         return found
 
     def forward(self, word: str) -> tuple[list[float], list[tuple[int, tuple[int, ...]]], float]:
         """Best score of each prefix, the last step of the best way there, and how much the best
         other segmentation of the whole word loses."""
-        best = [0.0] + [-inf] * len(word)
-        second = [-inf] * (len(word) + 1)
-        step: list[tuple[int, tuple[int, ...]]] = [(0, ())] * (len(word) + 1)
-        for start in range(len(word)):
-            reached = best[start]
-            for end, score, ids in self.edges(word, start):
+        size, known = len(word), self.known_parts
+        best = [0.0] + [-inf] * size
+        second = [-inf] * (size + 1)
+        step: list[tuple[int, tuple[int, ...]]] = [(0, ())] * (size + 1)
+        for start in range(size):  # as in ``edges``, which would cost a list for each character
+            reached, alone = best[start], False
+            for end in range(start + 1, size + 1):
+                part = known.get(word[start:end], 0)
+                if part == 0:
+                    break
+                if part is not None:
+                    alone |= end == start + 1
+                    total = reached + part[0]
+                    if total > best[end]:
+                        second[end], best[end], step[end] = best[end], total, (start, part[1])
+                    elif total > second[end]:
+                        second[end] = total
+            if not alone:
+                end, score, ids = self.single(word, start)
                 total = reached + score
                 if total > best[end]:
                     second[end], best[end], step[end] = best[end], total, (start, ids)
@@ -166,7 +184,11 @@ def alternatives(pieces: Pieces, words: list[str], places: list[int], many: int)
     """
     options = []
     for word in words:
-        ranked = pieces.search(word, many + 1)
+        ranked = pieces.ranked.get((word, many + 1))
+        if ranked is None:
+            ranked = pieces.search(word, many + 1)
+            if len(pieces.ranked) < KNOWN_WORDS:
+                pieces.ranked[word, many + 1] = ranked
         options.append([(ranked[0][0] - score, ids) for score, ids in ranked])
     start = (0,) * len(words)
     agenda, seen, found = [(0.0, start)], {start}, []

@@ -115,7 +115,7 @@ def test_runs_of_spaces_are_searched_whole(spark):
             ranked = model.search(whole, 4)
             assert np.isclose(row["score"], ranked[0][0])
             assert np.allclose([a["score"] for a in row["alternatives"]], [score for score, _ in ranked[1:]])
-    assert {row["doc_id"]: row["n_tokens"] for row in got}[4] == 1 + ("▁" * 6 not in model.scores)
+    assert {row["doc_id"]: row["n_tokens"] for row in got}[4] == 1 + ("▁" * 6 not in model.known_parts)
 
 
 def test_pieces_restore_texts(spark):
