@@ -10,12 +10,18 @@ from fleetlake.operators.ordered import running
 from fleetlake.session import stage
 
 
-def km_from_route(lat: Column, lon: Column, origin_lat: Column, origin_lon: Column, dest_lat: Column, dest_lon: Column) -> Column:
-    """Distance to the nearest point, in plain degrees, of the straight line from origin to destination."""
+def share_of_route(lat: Column, lon: Column, origin_lat: Column, origin_lon: Column, dest_lat: Column, dest_lon: Column) -> Column:
+    """How far along the straight line from origin to destination its point nearest to a position lies,
+    in plain degrees: 0 at the origin, 1 at the destination."""
     d_lat, d_lon = dest_lat - origin_lat, dest_lon - origin_lon
     along = F.try_divide((lat - origin_lat) * d_lat + (lon - origin_lon) * d_lon, d_lat * d_lat + d_lon * d_lon)
-    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(along, F.lit(0.0))))
-    return haversine_km(lat, lon, origin_lat + share * d_lat, origin_lon + share * d_lon)
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(along, F.lit(0.0))))
+
+
+def km_from_route(lat: Column, lon: Column, origin_lat: Column, origin_lon: Column, dest_lat: Column, dest_lon: Column) -> Column:
+    """Distance to the nearest point, in plain degrees, of the straight line from origin to destination."""
+    share = share_of_route(lat, lon, origin_lat, origin_lon, dest_lat, dest_lon)
+    return haversine_km(lat, lon, origin_lat + share * (dest_lat - origin_lat), origin_lon + share * (dest_lon - origin_lon))
 
 
 def journeys_of(journeys: DataFrame, records: DataFrame, within_s: int) -> DataFrame:
@@ -58,3 +64,25 @@ def adherence(journeys: DataFrame, records: DataFrame, within_s: int = 6 * 3600)
     strayed = own.join(totals.select("journey_id", "arrived_at"), "journey_id").filter(before).groupBy("journey_id").agg(F.max("km").alias("off_route_km"))
     return (journeys.select("journey_id").join(totals, "journey_id", "left").join(strayed, "journey_id", "left")
             .select("journey_id", F.coalesce("records", F.lit(0)).alias("records"), "first_time", "arrived_at", "off_route_km"))
+
+
+def journey_slots(journeys: DataFrame, within_s: int = 6 * 3600) -> DataFrame:
+    """``journeys`` with the time in which a record of their vehicle belongs to them, ``begins`` to
+    ``ends`` (exclusive), one row per ``slot`` of ``within_s`` seconds that it touches.
+
+    A record then finds its journey by vehicle and slot, which also works on a stream.  Of journeys
+    that start together, only the one with the largest id has records.
+    """
+    later = journeys.filter("vehicle_id is not null and start_time is not null").groupBy("vehicle_id", "start_time").agg(
+        F.max("journey_id").alias("journey_id"))
+    reverse = later.withColumn("back", -F.unix_micros("start_time"))
+    following = running(reverse, ["vehicle_id"], ["back"], {"following": ("min", "start_time")}, inclusive=False)
+    limit = F.timestamp_micros(F.unix_micros("start_time") + within_s * 1_000_000 + 1)
+    spans = following.select("journey_id", F.col("start_time").alias("begins"), F.least("following", limit).alias("ends"))
+    return (journeys.join(spans, "journey_id")
+            .withColumn("slot", F.explode(F.sequence(slot("begins", within_s), slot("ends", within_s)))))
+
+
+def slot(time: str, seconds: int) -> Column:
+    """The stretch of ``seconds`` that a time lies in, counted from 1970."""
+    return F.floor(F.unix_micros(time) / (seconds * 1_000_000)).cast("long")

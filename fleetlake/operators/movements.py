@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.geo import EARTH_RADIUS_KM, haversine_km, unpack_latitude, unpack_longitude
 from fleetlake.operators.ordered import previous_row, running
 from fleetlake.operators.quality import seconds_between
+from fleetlake.session import stage
 
 IN_ORDER = ("timestamp", "id")
 ATTRIBUTES = ("make", "model", "year", "fuel_type")
@@ -99,21 +101,26 @@ def attribute_versions(vehicles: DataFrame) -> DataFrame:
         F.col("first.timestamp").alias("valid_from"), "valid_to", "records")
 
 
-def zone_trips(vehicles: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Trips between zones: per pair of start and end zone their number, vehicles and mean minutes.
+def trip_points(vehicles: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Located records with the ``session_start`` that ``ticks`` gives for their vehicle and time."""
+    return located(vehicles.filter("vehicle_id is not null and timestamp is not null")).join(ticks, ["vehicle_id", "timestamp"])
 
-    ``ticks`` gives the ``session_start`` of each vehicle's ticks.  A trip runs from the first
-    to the last located record of a session; one without two points in time is no trip.
-    """
-    points = located(vehicles.filter("vehicle_id is not null and timestamp is not null"))
+
+def trip_ends(points: DataFrame) -> DataFrame:
+    """``start`` and ``end`` of each session's trip: ``timestamp``, ``id`` and place ``at`` of its first
+    and last point.  A session without two points in time is no trip."""
     place = F.struct("lat", "lon")
-    trips = (points.join(ticks, ["vehicle_id", "timestamp"]).groupBy("vehicle_id", "session_start")
-             .agg(F.min(F.struct("timestamp", "id", place.alias("at"))).alias("start"),
+    return (points.groupBy("vehicle_id", "session_start")
+            .agg(F.min(F.struct("timestamp", "id", place.alias("at"))).alias("start"),
                   # The latest time, and of equals the smallest id.
                   F.min(F.struct((-F.unix_micros("timestamp")).alias("back"), "id", "timestamp", place.alias("at")))
                   .alias("end"))
              .filter("end.timestamp > start.timestamp"))
-    return trips.groupBy(
+
+
+def zone_trips(vehicles: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Trips between zones: per pair of start and end zone their number, vehicles and mean minutes."""
+    return trip_ends(trip_points(vehicles, ticks)).groupBy(
         zone("start.at.lat").alias("from_lat"), zone("start.at.lon").alias("from_lon"),
         zone("end.at.lat").alias("to_lat"), zone("end.at.lon").alias("to_lon")).agg(
         F.count(F.lit(1)).alias("trips"), F.countDistinct("vehicle_id").alias("vehicles"),
@@ -133,10 +140,11 @@ def zone_speeds(vehicles: DataFrame) -> DataFrame:
                     F.when(F.col("usual") != 0, F.try_divide("mean_speed", "usual")).alias("relative_speed")))
 
 
-def sightings_near(incidents: DataFrame, sightings: DataFrame, km: float = 1.0, within_s: int = 300) -> DataFrame:
+def sightings_near(incidents: DataFrame, sightings: DataFrame, km: float = 1.0, within_s: int = 300,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """``incident_record_id, sighting_id, distance_km, after_s`` of sightings near incidents.
 
-    Both need ``id, timestamp, lat, lon``.  A sighting lies in one cell of latitude, longitude
+    Both need ``id, timestamp, lat, lon``; ``keep`` names columns of sightings to add.  A sighting lies in one cell of latitude, longitude
     and time; an incident is copied to every cell within reach, so an equality join finds all
     pairs.  Cells of longitude go round the globe and are as many as the latitude demands.
     """
@@ -160,12 +168,47 @@ def sightings_near(incidents: DataFrame, sightings: DataFrame, km: float = 1.0,
                               slots(seconds, within_s, within_s).alias("ts"))
              .withColumn("y", F.explode("ys")).withColumn("x", F.explode("xs")).withColumn("t", F.explode("ts"))
              .drop("ys", "xs", "ts"))
-    seen = sightings.select(F.col("id").alias("sighting_id"), "timestamp", "lat", "lon",
+    seen = sightings.select(F.col("id").alias("sighting_id"), "timestamp", "lat", "lon", *keep,
                             slot(F.col("lat"), width).alias("y"),
                             F.pmod(slot(F.col("lon"), width), F.lit(around)).alias("x"),
                             slot(seconds, within_s).alias("t"))
     return (asked.join(seen, ["y", "x", "t"])
             .select("incident_record_id", "sighting_id",
                     haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat"), F.col("lon")).alias("distance_km"),
-                    seconds_between(F.col("timestamp"), F.col("at")).alias("after_s"))
+                    seconds_between(F.col("timestamp"), F.col("at")).alias("after_s"), *keep)
             .filter((F.col("distance_km") <= km) & (F.abs("after_s") <= within_s)))
+
+
+# Radii in km that the search for near vehicles tries in turn; the last reaches round the globe.
+REACHES = (2.0, 20.0, 200.0, math.pi * EARTH_RADIUS_KM)
+
+
+def nearest_vehicles(incidents: DataFrame, vehicles: DataFrame, most: int = 5, within_s: int = 600) -> DataFrame:
+    """``incident_record_id, rank, vehicle_id, distance_km, age_s``: the ``most`` vehicles nearest to each
+    incident, by each vehicle's latest record at or before it, at most ``within_s`` old.
+
+    Both hold ``id, vehicle_id, timestamp, lat, lon``.  A record is a vehicle's position until its next
+    one, so an incident meets each vehicle at most once.  The search starts close by; only incidents
+    with too few vehicles within one radius go on to the next.
+    """
+    latest = (vehicles.groupBy("vehicle_id", "timestamp").agg(F.max(F.struct("id", "lat", "lon")).alias("at"))
+              .select("vehicle_id", "timestamp", "at.*", (-F.unix_micros("timestamp")).alias("back")))
+    positions = stage(running(latest, ["vehicle_id"], ["back"], {"until": ("min", "timestamp")}, inclusive=False), "positions")
+    left, found = stage(incidents, "incidents"), []
+    for km in REACHES:
+        near = sightings_near(left, positions, km, within_s, keep=("vehicle_id", "timestamp", "until"))
+        own = left.select(F.col("id").alias("incident_record_id"), F.col("vehicle_id").alias("own"), F.col("timestamp").alias("at"))
+        valid = (F.col("timestamp") <= F.col("at")) & (F.col("until").isNull() | (F.col("until") > F.col("at")))
+        by_distance = Window.partitionBy("incident_record_id").orderBy("distance_km", "vehicle_id")
+        ranked = stage(near.join(own, "incident_record_id").filter(valid & ~F.col("vehicle_id").eqNullSafe(F.col("own")))
+                       .withColumn("rank", F.row_number().over(by_distance)).filter(F.col("rank") <= most)
+                       .select("incident_record_id", "rank", "vehicle_id", "distance_km", (F.lit(0.0) - F.col("after_s")).alias("age_s")), "nearest")
+        if km == REACHES[-1]:
+            found.append(ranked)
+            break
+        settled = ranked.filter(F.col("rank") == most).select("incident_record_id")
+        found.append(ranked.join(settled, "incident_record_id", "left_semi"))
+        left = stage(left.join(settled, F.col("id") == F.col("incident_record_id"), "left_anti"), "incidents")
+        if left.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found)

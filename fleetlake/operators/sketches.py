@@ -1,6 +1,6 @@
 """Bounded-memory estimates: distinct counts, quantiles and heavy hitters.
 
-All three are Spark aggregates whose partial states are fixed-size sketches (HyperLogLog++,
+All are Spark aggregates whose partial states are fixed-size sketches (HyperLogLog++,
 Greenwald-Khanna quantile summaries, frequent-items counters), merged after the shuffle, so
 a group of any size costs the same memory per task.
 """
@@ -59,3 +59,37 @@ def heavy_hitters(df: DataFrame, value: str, share: float = 0.01, slack: float =
                     "n")
             .filter(F.col("approx_records") >= (share - slack / 2) * F.col("n"))
             .drop("n"))
+
+
+# Size parameters of the stored sketches: relative error of distinct counts about 0.8%, rank error of
+# quantiles about 0.1% of the values.
+DISTINCT_LOG2 = 14
+QUANTILE_SIZE = 2_000
+
+
+def daily_summaries(vehicles: DataFrame) -> DataFrame:
+    """One small row per UTC day: records, and mergeable sketches of their vehicles and speeds.
+
+    Works on a batch and on a stream, where a record changes the summary of its own day only.
+    """
+    dated = vehicles.filter("vehicle_id is not null and timestamp is not null")
+    speed = F.when(~F.isnan("speed"), F.col("speed"))
+    return dated.groupBy(F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        # The sketch skips empty text, so it gets hashes.
+        F.hll_sketch_agg(F.xxhash64("vehicle_id"), DISTINCT_LOG2).alias("vehicles"),
+        F.kll_sketch_agg_double(speed, QUANTILE_SIZE).alias("speeds"))
+
+
+def rolling_activity(summaries: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
+    """Per span of days and day with a summary: records, vehicles and median speed of the days that end
+    with it, from the summaries alone."""
+    covering = F.explode(F.array(*[F.lit(s) for s in spans])).alias("span_days")
+    ends = F.explode(F.sequence("day", F.date_add("day", F.col("span_days") - 1)))
+    merged = (summaries.select(covering, "*").withColumn("day", ends).join(summaries.select("day"), "day", "left_semi")
+              .groupBy("span_days", "day")
+              .agg(F.sum("records").alias("records"), F.hll_union_agg("vehicles").alias("vehicles"),
+                   F.kll_merge_agg_double("speeds", QUANTILE_SIZE).alias("speeds")))
+    median = F.when(F.kll_sketch_get_n_double("speeds") > 0, F.kll_sketch_get_quantile_double("speeds", F.lit(0.5)))
+    return merged.select("span_days", "day", "records", F.hll_sketch_estimate("vehicles").cast("double").alias("approx_vehicles"),
+                         median.alias("median_speed"))

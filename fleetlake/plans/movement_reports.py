@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, TRAFFIC, VEHICLE
-from fleetlake.operators import activity, incident_events, movements
+from fleetlake.functions.ids import normal_id
+from fleetlake.operators import activity, incident_events, movements, tracks
 from fleetlake.plans.feed_reports import _LAT, _LON, _first_delivered, deduplicated
 from fleetlake.plans.tables import feed_rows, prepare, stage
 from fleetlake.session import run_folder
@@ -90,6 +91,38 @@ def incident_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("incident_record_id", "sighting_id", "camera_id", "snapshot", "distance_km", "after_s"))
 
 
+def nearest_vehicles_to_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vehicles closest to each active incident when it was reported, as helpers or witnesses."""
+    prepare(spark)
+    incidents = movements.located(
+        deduplicated(spark, tables_dir, EMERGENCY, ["vehicle_id", "timestamp", "location", "type", "status"])
+        .filter("status = 'Active' and type <> 'None' and timestamp is not null"))
+    vehicles = movements.located(deduplicated(spark, tables_dir, VEHICLE, ["vehicle_id", "timestamp", "location"])
+                                 .filter("vehicle_id is not null and timestamp is not null"))
+    one_spelling = {"vehicle_id": normal_id(F.col("vehicle_id"))}
+    return movements.nearest_vehicles(incidents.withColumns(one_spelling), vehicles.withColumns(one_spelling))
+
+
+def _trip_points(spark: SparkSession, tables_dir: str, fields: list[str], gap_minutes: float = 10.0) -> DataFrame:
+    """Located vehicle records with the start of their session."""
+    ticks = activity.session_ticks(feed_rows(spark, tables_dir, VEHICLE, fields=["vehicle_id", "timestamp"]), gap_minutes * 60)
+    return stage(movements.trip_points(deduplicated(spark, tables_dir, VEHICLE, ["vehicle_id", "timestamp", "location", *fields]), ticks), "trip-points")
+
+
+def simplify_tracks(spark: SparkSession, tables_dir: str, tolerance_km: float = 0.2) -> DataFrame:
+    """The points needed to draw each trip on a map with none of the others farther than
+    ``tolerance_km`` from the drawn line."""
+    prepare(spark)
+    return tracks.simplify(_trip_points(spark, tables_dir, []), tolerance_km)
+
+
+def share_trips(spark: SparkSession, tables_dir: str, secret: str, radius_km: float = 1.0) -> DataFrame:
+    """Write the fleet's trips as open data, without vehicles and without the surroundings of where trips
+    begin and end, and return what was written."""
+    prepare(spark)
+    return stage(tracks.unlinked(_trip_points(spark, tables_dir, ["speed"]), secret, radius_km), "shared-trips")
+
+
 # ---------------------------------------------------------------------------------------
 # Check SQL over the decoded feeds
 
@@ -175,3 +208,15 @@ WITH d AS (SELECT i.id AS incident_record_id, s.id AS sighting_id, s.camera_id,
            WHERE i.status = 'Active' AND i.type <> 'None' AND s.snapshot IS NOT NULL)
 SELECT * FROM d WHERE distance_km <= 1
 """
+
+# The five nearest vehicles by their latest record at most 10 minutes before each active incident.
+NEAREST_VEHICLES_TO_INCIDENT_SQL = f"""
+WITH v AS (SELECT lower(trim(vehicle_id, E' \\t\\n\\r')) AS v, timestamp AS t, id, lat, lon FROM {_points('vehicle_data')} WHERE vehicle_id IS NOT NULL),
+i AS (SELECT *, lower(trim(vehicle_id, E' \\t\\n\\r')) AS own FROM {_points('emergency_data')} WHERE status = 'Active' AND type <> 'None'),
+p AS (SELECT i.id AS incident_record_id, v.v AS vehicle_id, {_km('i.lat', 'i.lon', 'v.lat', 'v.lon')} AS distance_km,
+             (epoch_us(i.timestamp) - epoch_us(v.t)) / 1e6 AS age_s
+      FROM i JOIN v ON v.t BETWEEN i.timestamp - INTERVAL 10 MINUTE AND i.timestamp AND v.v IS DISTINCT FROM i.own
+      QUALIFY row_number() OVER (PARTITION BY i.id, v.v ORDER BY v.t DESC, v.id DESC) = 1)
+SELECT incident_record_id, (row_number() OVER (PARTITION BY incident_record_id ORDER BY distance_km, vehicle_id))::INT AS rank,
+       vehicle_id, distance_km, age_s FROM p QUALIFY rank <= 5
+"""

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, VEHICLE, WEATHER
-from fleetlake.plans.tables import message_log, prepare
+from fleetlake.operators.adherence import journey_slots
+from fleetlake.operators.sketches import daily_summaries, rolling_activity
+from fleetlake.plans.tables import message_log, prepare, stage, table
 from fleetlake.session import run_folder
 from fleetlake.sources.message_log import read_log
 from fleetlake.streaming import live
 from fleetlake.streaming.ingest import feed_stream, wait_all
 from fleetlake.streaming.runs import drain
-from fleetlake.streaming.tables import (KeyedTable, append_new_keys, read_appended,
-                                        upsert_stream)
+from fleetlake.streaming.tables import KeyedTable, upsert_stream
 
 CATCH_UP = {"availableNow": True}
 
@@ -56,19 +57,44 @@ def arrival_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def active_incident_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert per active incident record, appended to an alert table as it arrives,
-    with its delay from event to log; redeliveries raise no second alert."""
+    """One alert per active incident record, written to an alert table as it arrives, with its delay
+    from event to log.  Redeliveries raise no second alert; an earlier delivery that is read later
+    corrects the first."""
     prepare(spark)
     folder = run_folder(spark, "alerts")
-    stream = feed_stream(spark, message_log(tables_dir), EMERGENCY, watermark=None,
-                         meta=("log_time",))
-    view = live.active_incidents(stream)
-    alerts = f"{folder}/alerts"
-    query = (view.writeStream.outputMode("update")
-             .foreachBatch(lambda df, batch_id: append_new_keys(df, alerts, ["id"], batch_id))
-             .option("checkpointLocation", f"{folder}/checkpoint").trigger(**CATCH_UP).start())
-    wait_all([query])
-    return read_appended(spark, alerts, view.schema)
+    view = live.active_incidents(feed_stream(spark, message_log(tables_dir), EMERGENCY, watermark=None, meta=("log_time",)))
+    return _caught_up(view, f"{folder}/alerts", ["id"])
+
+
+def _caught_up(view: DataFrame, folder: str, keys: list[str]) -> DataFrame:
+    """Run ``view`` into a keyed table under ``folder`` until it has caught up, and return the table."""
+    table = KeyedTable(f"{folder}/table", tuple(keys), view.schema)
+    wait_all([upsert_stream(view, table, f"{folder}/checkpoint", trigger=CATCH_UP)])
+    return table.read(view.sparkSession)
+
+
+def tracker_silence_alarms_stream(spark: SparkSession, tables_dir: str, silence_s: int = 600) -> DataFrame:
+    """An alarm for each time that a vehicle's tracker fell silent for more than ``silence_s`` seconds,
+    with the time it was heard again."""
+    prepare(spark)
+    seen = live.presence(read_log(spark, message_log(tables_dir)), silence_s)
+    return live.silences(stage(_caught_up(seen, run_folder(spark, "silence"), ["vehicle_id", "slot"]), "presence"), silence_s)
+
+
+def journey_progress_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each planned journey has come, and how long it still needs at its pace so far."""
+    prepare(spark)
+    slots = stage(journey_slots(table(spark, tables_dir, "journeys")), "journey-slots")
+    records = feed_stream(spark, message_log(tables_dir, "journey_messages"), VEHICLE, watermark=None)
+    return _caught_up(live.journey_progress(records, slots), run_folder(spark, "journey-progress"), ["journey_id"])
+
+
+def active_vehicles_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active vehicles and their median speed over the 7 and 28 days that end with each day, from a table
+    of daily summaries that the live feed keeps."""
+    prepare(spark)
+    days = daily_summaries(feed_stream(spark, message_log(tables_dir), VEHICLE, watermark=None))
+    return rolling_activity(_caught_up(days, run_folder(spark, "daily-summaries"), ["day"]))
 
 
 def vehicle_weather_join_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,3 +240,14 @@ c AS (SELECT incident_id, min(timestamp) AS first_seen, max(timestamp) AS last_s
 SELECT incident_id, l.vehicle_id, l.type, l.status, first_seen, last_seen, reports
 FROM l JOIN c USING (incident_id)
 """
+
+# Silences of more than 10 minutes between a vehicle's messages, or up to the log's newest message.
+TRACKER_SILENCE_ALARMS_STREAM_SQL = """
+WITH m AS (SELECT vehicle_id, log_time FROM vehicle_data UNION ALL SELECT vehicle_id, log_time FROM gps_data
+           UNION ALL SELECT vehicle_id, log_time FROM traffic_data UNION ALL SELECT vehicle_id, log_time FROM weather_data
+           UNION ALL SELECT vehicle_id, log_time FROM emergency_data),
+d AS (SELECT DISTINCT lower(trim(vehicle_id, E' \\t\\n\\r')) AS vehicle_id, log_time AS t FROM m WHERE vehicle_id IS NOT NULL),
+n AS (SELECT vehicle_id, t, lead(t) OVER (PARTITION BY vehicle_id ORDER BY t) AS resumed_at FROM d)
+SELECT vehicle_id, t AS silent_since, t + INTERVAL 10 MINUTE AS alarm_at, resumed_at FROM n
+WHERE coalesce(resumed_at, (SELECT max(timestamp) FROM feed_messages)) > t + INTERVAL 10 MINUTE
+"""

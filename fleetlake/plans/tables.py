@@ -21,11 +21,11 @@ def prepare(spark: SparkSession) -> None:
     use_utc(spark)
 
 
-def message_log(tables_dir: str) -> FileLog:
-    """The ``feed_messages`` table of a tables folder, one file or a folder of part files, as a
+def message_log(tables_dir: str, log_table: str = LOG_TABLE) -> FileLog:
+    """The table ``log_table`` of a tables folder, one file or a folder of part files, as a
     message log.  A missing table is an error, never an empty log."""
     spark = SparkSession.getActiveSession()
-    folder, name = tables_dir.rstrip("/"), f"{LOG_TABLE}.parquet"
+    folder, name = tables_dir.rstrip("/"), f"{log_table}.parquet"
     if not fs.exists(spark, f"{folder}/{name}"):
         raise FileNotFoundError(f"no message log at {folder}/{name}")
     return FileLog(f"{folder}/{name}") if fs.is_folder(spark, f"{folder}/{name}") else FileLog(folder, name)

@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import DESTINATION
-from fleetlake.functions.geo import arrived_quadrant, unpack_latitude, unpack_longitude
+from fleetlake.functions.geo import arrived_directional, arrived_quadrant, unpack_latitude, unpack_longitude
+from fleetlake.functions.ids import normal_id
+from fleetlake.operators.adherence import share_of_route, slot
 from fleetlake.operators.decode import decode_any
+from fleetlake.operators.movements import located
+from fleetlake.operators.ordered import previous_row
 from fleetlake.operators.records import no_nan
 from fleetlake.operators.ticks import SOURCE_FIELDS, TICK_FEEDS, TICK_FIELDS, tick_picks
 
@@ -139,3 +143,53 @@ def ticks(log: DataFrame) -> DataFrame:
     return picks.select("vehicle_id", "timestamp",
                         *[F.col(f"{f.kind}.{out}").alias(out) for f, out, _ in TICK_FIELDS],
                         present.cast("int").alias("feeds"))
+
+
+def presence(log: DataFrame, silence_s: int = 600) -> DataFrame:
+    """First and last arrival at the log per vehicle and stretch of ``silence_s`` seconds.
+
+    No silence longer than that fits between two messages of one stretch, so these rows tell all
+    silences, in whatever order messages are read.  ``vehicle_id`` is in normal form; messages that
+    name no vehicle share one row per stretch, since they too show how late it is.
+    """
+    seen = decode_any(log, ["vehicle_id"], meta=("topic", "log_time"))
+    return (seen.groupBy(normal_id(F.col("vehicle_id")).alias("vehicle_id"), slot("log_time", silence_s).alias("slot"))
+            .agg(F.min("log_time").alias("first"), F.max("log_time").alias("last")))
+
+
+def silences(present: DataFrame, silence_s: int = 600) -> DataFrame:
+    """Alarms for vehicles that sent nothing for more than ``silence_s`` seconds, from the table that
+    :func:`presence` keeps: open ones, with no ``resumed_at``, and closed ones.
+
+    A message read later changes the table, and with it closes or withdraws the alarm.
+    """
+    now = present.agg(F.max("last").alias("now")).first()["now"]
+    known = present.filter("vehicle_id is not null")
+    pauses = previous_row(known, ["vehicle_id"], ["slot"], ["last"]).select(
+        "vehicle_id", F.col("prev.last").alias("silent_since"), F.col("first").alias("resumed_at"))
+    still = known.groupBy("vehicle_id").agg(F.max("last").alias("silent_since")).withColumn("resumed_at", F.lit(None).cast("timestamp"))
+    alarm = F.timestamp_micros(F.unix_micros("silent_since") + silence_s * 1_000_000)
+    return (pauses.unionByName(still).withColumn("alarm_at", alarm)
+            .filter(F.coalesce("resumed_at", F.lit(now).cast("timestamp")) > F.col("alarm_at"))
+            .select("vehicle_id", "silent_since", "alarm_at", "resumed_at"))
+
+
+def journey_progress(vehicles: DataFrame, slots: DataFrame, within_s: int = 6 * 3600) -> DataFrame:
+    """How far each journey has come, updated as its vehicle's records arrive.
+
+    ``slots`` come from :func:`fleetlake.operators.adherence.journey_slots`.  The current record is the
+    earliest that has arrived, else the latest, so a late record never sets a journey back.
+    """
+    plan = ["origin_lat", "origin_lon", "dest_lat", "dest_lon"]
+    records = (located(_dated(vehicles).filter("id is not null").select("id", "vehicle_id", "timestamp", "location"))
+               .withColumn("slot", slot("timestamp", within_s)))
+    own = (records.join(slots.select("vehicle_id", "slot", "journey_id", "start_time", "begins", "ends", *plan), ["vehicle_id", "slot"])
+           .filter("timestamp >= begins and timestamp < ends"))
+    record, there = F.struct("timestamp", "id", "lat", "lon"), arrived_directional(*map(F.col, ["lat", "lon", *plan]))
+    current = own.groupBy("journey_id", "start_time", *plan).agg(F.min(F.when(there, record)).alias("there"), F.max(record).alias("latest")).select(
+        "journey_id", "start_time", *plan, F.col("there").isNotNull().alias("arrived"), F.coalesce("there", "latest").alias("now"))
+    share = F.when(F.col("arrived"), 1.0).otherwise(share_of_route(F.col("now.lat"), F.col("now.lon"), *map(F.col, plan)))
+    taken = (F.unix_micros("now.timestamp") - F.unix_micros("start_time")) / 1e6
+    return current.withColumn("progress", share).select(
+        "journey_id", "now.id", F.col("now.timestamp").alias("seen_at"), F.col("now.lat").alias("latitude"), F.col("now.lon").alias("longitude"),
+        "arrived", "progress", F.when(F.col("progress") > 0, taken * (1 - F.col("progress")) / F.col("progress")).alias("remaining_s"))

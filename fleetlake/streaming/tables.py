@@ -15,7 +15,6 @@ the same ``apply`` becomes one ``MERGE INTO``.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,23 +94,3 @@ def upsert_stream(stream: DataFrame, table: KeyedTable, checkpoint: str,
         writer = writer.trigger(**trigger)
     return writer.start()
 
-
-def append_new_keys(rows: DataFrame, root: str, keys: Sequence[str], batch_id: int) -> None:
-    """Append the rows whose ``keys`` are not yet in the table at ``root`` as a new attempt
-    folder of batch ``batch_id``; earlier batches decide what is new, so a replayed batch
-    writes the same rows and readers take one attempt per batch."""
-    spark = rows.sparkSession
-    earlier = [f for n, f in committed_attempts(spark, root, "batch").items() if n < batch_id]
-    fresh = rows
-    if earlier:
-        seen = spark.read.parquet(*[f"{root}/{f}" for f in earlier]).select(*keys)
-        fresh = rows.join(seen, list(keys), "left_anti")
-    fresh.write.parquet(f"{root}/batch={batch_id}-{uuid.uuid4().hex}")
-
-
-def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All batches written by :func:`append_new_keys`, one committed attempt each."""
-    parts = list(committed_attempts(spark, root, "batch").values())
-    if not parts:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/{p}" for p in parts])

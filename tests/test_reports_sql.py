@@ -48,12 +48,14 @@ CASES = [
     (mr.origin_destination_matrix, mr.ORIGIN_DESTINATION_MATRIX_SQL),
     (mr.congestion_by_hour, mr.CONGESTION_BY_HOUR_SQL),
     (mr.incident_snapshots, mr.INCIDENT_SNAPSHOTS_SQL),
+    (mr.nearest_vehicles_to_incident, mr.NEAREST_VEHICLES_TO_INCIDENT_SQL),
     (tj.journey_feed_match, tj.JOURNEY_FEED_MATCH_SQL),
     (sj.hourly_speed_stream, sj.HOURLY_SPEED_STREAM_SQL),
     (sj.tick_assembly_stream, fr.TICK_ASSEMBLY_SQL),
     (sj.feed_rate_per_minute, sj.FEED_RATE_PER_MINUTE_SQL),
     (sj.arrival_events_stream, sj.ARRIVAL_EVENTS_STREAM_SQL),
     (sj.active_incident_alerts_stream, sj.ACTIVE_INCIDENT_ALERTS_STREAM_SQL),
+    (sj.tracker_silence_alarms_stream, sj.TRACKER_SILENCE_ALARMS_STREAM_SQL),
     (sj.vehicle_weather_join_stream, sj.VEHICLE_WEATHER_JOIN_STREAM_SQL),
     (sj.vehicle_latest_state, sj.VEHICLE_LATEST_STATE_SQL),
     (sj.incident_status_upsert, sj.INCIDENT_STATUS_UPSERT_SQL),
