@@ -40,7 +40,7 @@ UNEVEN_SPACES = r"[\s\x0b\x{85}\p{Z}] (?:[\s\x0b\x{85}\p{Z}]|$)"
 
 
 # A word with the space before it and no other white space.
-PLAIN_WORD = re.compile(r" \S+")
+plain = re.compile(r" \S+").fullmatch
 # Words that a worker remembers with their ids, at most.
 KNOWN_WORDS = 400_000
 
@@ -73,9 +73,9 @@ class WordIds:
         if len(self.places) > KNOWN_WORDS:
             self.clear()
         new = [w for w in words if w not in self.places]
-        marked = {w for w in new if self.mark in w}
-        alone = [w for w in new if w not in marked and PLAIN_WORD.fullmatch(w)]
-        parted = [w for w in new if w not in marked and not PLAIN_WORD.fullmatch(w)]
+        alone, parted, rest = [], [], []
+        for word in new:
+            (rest if self.mark in word else alone if plain(word) else parted).append(word)
         for first in range(0, len(alone), 1 << 14):
             part = alone[first:first + (1 << 14)]
             found = self.encode(["".join(part[k:k + 64]) for k in range(0, len(part), 64)])
@@ -92,12 +92,10 @@ class WordIds:
             stops = np.flatnonzero(found == stop)
             self.bounds.extend((stops - np.arange(len(stops)) + len(self.ids)).tolist())
             self.ids.frombytes(found[found != stop].tobytes())
-        plain = alone + parted
-        rest = list(marked)
         for word in rest:
             self.add(self.tokenizer.encode(word, add_special_tokens=False).ids)
         start = len(self.places)
-        self.places.update(zip(chain(plain, rest), range(start, start + len(new))))
+        self.places.update(zip(chain(alone, parted, rest), range(start, start + len(new))))
         return np.fromiter(map(self.places.__getitem__, words), dtype=np.int64, count=len(words))
 
     def runs(self) -> tuple[np.ndarray, np.ndarray]:
@@ -120,11 +118,12 @@ def encode_texts(texts: pa.StringArray, path: str, end: int | None) -> tuple[np.
     whole = pc.match_substring_regex(texts, UNEVEN_SPACES)
     words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
+    distinct = coded.dictionary
     codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     bounds = list_bounds(words)
     firsts = np.unique(codes[bounds[:-1]]) if len(codes) else codes  # words without a space before them
-    places = known.look_up([*(" " + w for w in distinct), *(distinct[k] for k in firsts)])
+    asked = pa.concat_arrays([pc.binary_join_element_wise("", distinct, " "), distinct.take(pa.array(firsts))])
+    places = known.look_up(asked.to_numpy(zero_copy_only=False).tolist())
     picks = places[codes]
     picks[bounds[:-1]] = places[len(distinct) + np.searchsorted(firsts, codes[bounds[:-1]])]
     ids, runs = known.runs()

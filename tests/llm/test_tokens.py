@@ -45,6 +45,19 @@ def test_files_restore_every_id_in_order(spark, tables, scratch):
     assert [tuple(r) for r in got] == want
 
 
+def test_each_new_word_is_judged_once(monkeypatch):
+    """Words with other white space, without a space and with a special token keep their own ids."""
+    path, seen, judge = tokenizer_file("byte_bpe_50k.json"), [], token_files.plain
+    monkeypatch.setattr(token_files, "plain", lambda word: seen.append(word) or judge(word))
+    words = [" river", " two\nlines", "first", " a<|endoftext|>b", " ", ""]
+    known = token_files.WordIds(path)
+    for _ in range(2):
+        places = known.look_up(words)
+        ids, bounds = known.runs()
+        assert [ids[bounds[k]:bounds[k + 1]].tolist() for k in places] == [own_ids("byte_bpe_50k.json", w) for w in words]
+    assert len(seen) == len(set(seen)) and set(seen) <= set(words)
+
+
 def test_files_of_an_empty_table(spark, scratch):
     token_files.write_tokens(documents(spark, []), f"{scratch}/none", tokenizer_file("byte_bpe_50k.json"), 2)
     assert token_files.read_tokens(spark, f"{scratch}/none").count() == 0
