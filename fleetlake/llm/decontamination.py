@@ -170,15 +170,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) ->
     few = known.count() <= MOST_SENT
     # Nearly all windows end at this join, which moves none of them while the benchmark is small.
     met = stage(windows.join(F.broadcast(hashes) if few else hashes, "hash"), "leak-windows")
-    places = (met.filter("bare").groupBy("doc_id").agg(F.collect_set("place").alias("places")).join(texts, "doc_id")
+    # Written ids have a known size: few are sent to every task, many are joined by shuffling.
+    bare_places = stage(met.filter("bare").groupBy("doc_id").agg(F.collect_set("place").alias("places")), "bare-places")
+    places = (texts.join(bare_places, "doc_id")
               .select("doc_id", "places", F.split(_plain(_marked(F.col("text"))), " ").alias("doc"))
               .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
                   p.alias("place"), _real_values("doc", p).alias("real")))).alias("w")).select("doc_id", "w.*"))
     offset = (F.col("place") - F.col("at")).alias("first_word")
     candidates = stage(met.filter("not bare").join(known, "hash").select("doc_id", "item_id", offset)
                        .union(places.join(known, "real").select("doc_id", "item_id", offset)).distinct(), "leak-candidates")
-    # The written candidates have a known size: a small table is sent to every task, a large
-    # one is joined by shuffling.
     found = (texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
              .select("doc_id", _marked(F.col("text")).alias("marked"))
              .select("doc_id", F.split(_plain(F.col("marked")), " ").alias("doc"),

@@ -183,6 +183,19 @@ def test_values_may_coincide_and_chance_slots_do_not_count(spark):
     assert found_leaks(spark, texts, {10: item, 11: part}) == {(1, 10), (2, 11)}
 
 
+def test_texts_are_not_shuffled_for_windows_of_numbers(spark, monkeypatch):
+    """The few places to look up by their real values are written first, so they go to the texts."""
+    plans, write = {}, decontamination.stage
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+    monkeypatch.setattr(decontamination, "stage", noted)
+    numbers = "3 14 15 92 65 35 89 79"
+    assert found_leaks(spark, {1: f"digits {numbers}", 2: "8 7 6 5 4 3 2 1"}, {10: numbers}) == {(1, 10)}
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, \d+\)", plans["leak-candidates"])
+
+
 def test_leaks_of_real_passages(spark, tables):
     docs, items = (table(spark, tables["sf0.01"], name) for name in ("documents", "benchmark"))
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs, items).collect()}
