@@ -30,6 +30,12 @@ SPACE = "▁"
 BEST = 4
 # Words whose best segmentation a worker remembers, at most; the first ones are the common ones.
 KNOWN_WORDS = 200_000
+# Of those, words whose runners-up it remembers as well, which take more memory.
+KNOWN_RUNNERS_UP = 40_000
+# Bytes of text encoded at once.
+ENCODED_BYTES = WORD_SLICE_BYTES // 2
+# Ids that are decoded at once: each of their bytes takes a number of its own meanwhile.
+DECODED_IDS = 1 << 16
 
 
 class Pieces:
@@ -187,7 +193,7 @@ def alternatives(pieces: Pieces, words: list[str], places: list[int], many: int)
         ranked = pieces.ranked.get((word, many + 1))
         if ranked is None:
             ranked = pieces.search(word, many + 1)
-            if len(pieces.ranked) < KNOWN_WORDS:
+            if len(pieces.ranked) < KNOWN_RUNNERS_UP:
                 pieces.ranked[word, many + 1] = ranked
         options.append([(ranked[0][0] - score, ids) for score, ids in ranked])
     start = (0,) * len(words)
@@ -205,8 +211,9 @@ def alternatives(pieces: Pieces, words: list[str], places: list[int], many: int)
 
 def decode(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     """The texts of runs of ids, without the space that encoding puts before each text."""
-    raw, at = gather(pieces.values, pieces.bounds, ids)
-    data, cuts = raw.tobytes(), at[bounds].tolist()
+    at = np.concatenate(([0], np.cumsum((pieces.bounds[1:] - pieces.bounds[:-1])[ids])))
+    data = b"".join(gather(pieces.values, pieces.bounds, ids[k:k + DECODED_IDS])[0].tobytes() for k in range(0, len(ids), DECODED_IDS))
+    cuts = at[bounds].tolist()
     return [data[a + 1:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
@@ -282,4 +289,4 @@ def encode_documents(docs: DataFrame, path: str, many: int = BEST) -> DataFrame:
 
     return map_texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")), encode,
                      f"doc_id long, n_tokens long, ids array<int>, score double, alternatives {CHANGES}, "
-                     "restored boolean", "doc_id", size=WORD_SLICE_BYTES)
+                     "restored boolean", "doc_id", size=ENCODED_BYTES)

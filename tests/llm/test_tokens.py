@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
+from types import SimpleNamespace
 from zlib import crc32
 
 import numpy as np
@@ -143,3 +145,16 @@ def test_pieces_restore_texts(spark):
         assert row["n_tokens"] == len(row["ids"])
         if row["restored"] and row["doc_id"]:
             assert library.decode(row["ids"]) == (texts[row["doc_id"]] or "")
+
+
+def test_decoding_takes_memory_for_the_bytes_alone():
+    """A long run of ids takes a few times its text, not a number for each byte."""
+    words = [b" lighthouse", b" keeper"]
+    model = SimpleNamespace(values=np.frombuffer(b"".join(words), dtype=np.uint8), bounds=np.array([0, 11, 18]))
+    ids = np.arange(600_000, dtype=np.int32) % 2
+    tracemalloc.start()
+    texts = pieces.decode(model, ids, np.array([0, 3, 3, len(ids)]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts[:2] == [b"lighthouse keeper lighthouse", b""] and texts[2] == b"keeper" + b" lighthouse keeper" * 299_998
+    assert most < 8 * 9 * len(ids)
