@@ -10,6 +10,8 @@ Two documents are linked when the Jaccard similarity of their shingle sets reach
    sizes of both sets (length), by the places of the shared shingle (position), and by what the rest
    of both sets can still share (suffix).  That is bounded twice: by a sketch of each set, whose
    differing bits are a lower bound of their difference, and by how much of the prefixes is shared.
+   Long texts nearly all share some shingle of their prefixes, so they are matched by parts instead:
+   their shingles are dealt to more parts than two similar sets have differences, so one part is equal.
 4. Each class is first verified with one likely partner among those that share a shingle.  What
    these links connect needs no further comparison, so a large group of near copies costs about one
    pair for each copy.  Then all pairs that are still apart are joined, so no link is lost.
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.texts import map_batches, text_slices
@@ -36,6 +38,8 @@ BLOCK = 1 << 10
 PARTNERS = 256
 # Rows of one shingle that are searched for likely partners together.
 ROWS = 2048
+# Sets of so many shingles are matched by parts, from this similarity in percent on: below it, parts would often be empty.
+LONG, ALIKE = 400, 85
 # Words of 64 bits in a sketch.
 SKETCH = 8
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -118,25 +122,58 @@ def _cell_counts(measured: DataFrame) -> np.ndarray:
     return total.ravel()
 
 
-def _prefixes(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
-    """The rarest shingles of each document, as many as a similar set must meet one of.
+def part_keys(found: np.ndarray, percent: int) -> tuple[list[np.ndarray], bool]:
+    """One key per part of a long set, and whether they meet every similar long set.
 
-    Sets that only an equal set can match have none.
+    Sizes fall into classes, and a pair is matched in the class of its smaller set.  A set with more
+    filled parts than a similar pair has differences shares a whole part with each similar set.
     """
+    keys, enough, low = [], True, LONG
+    while low <= len(found):
+        high = low * 3 // 2
+        if 100 * (high - 1) >= percent * len(found):
+            differ = (high - 1) * (100 - percent) // percent
+            parts = differ + differ // 20 + 5
+            part = ((found >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # rises with the sorted hashes
+            starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+            value = (np.add.reduceat(found, starts) ^ np.uint64(low)) * _FACTOR
+            keys.append(value ^ (value >> np.uint64(32)))
+            enough &= len(starts) > differ
+        low = high
+    return keys, enough
+
+
+def match_keys(found: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of which two similar sets have one in common, and how many of them are a prefix.
+
+    The prefix holds the rarest shingles, as many as a similar set must meet one of; the other keys
+    stand for parts.  Sets that only an equal set can match have none.
+    """
+    size = len(found)
+    if percent * (size + 1) > 100 * size:
+        return found[:0], 0
+    parts, enough = part_keys(found, percent) if percent >= ALIKE else ([], False)
+    length = 0
+    if not enough or percent * size <= 100 * (LONG - 1):
+        length = size + 1 + (-percent * size) // 100
+    order = np.argsort(counts[_cells(found)], kind="stable")[:length] if length else slice(0)
+    return np.concatenate([found[order], *parts]), length
+
+
+def _keys(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
+    """The keys of each document, those of its prefix first."""
     table = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, 0xFFFFFFFF).astype(np.uint32))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            grams = []
+            grams, lengths = [], []
             for text in part.column("text").to_pylist():
-                found = shingles(text, width)
-                size = len(found)
-                length = size + 1 + (-percent * size) // 100 if percent * (size + 1) <= 100 * size else 0
-                order = np.argsort(table.value[_cells(found)], kind="stable")[:length]
-                grams.append(found[order].view(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), pa.array(grams, pa.list_(pa.int64()))],
-                                             ["doc_id", "text_hash", "grams"])
-    return map_batches(docs, work, "doc_id long, text_hash long, grams array<long>")
+                keys, length = match_keys(shingles(text, width), table.value, percent)
+                grams.append(keys.view(np.int64))
+                lengths.append(length)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_hash"), pa.array(grams, pa.list_(pa.int64())),
+                                              pa.array(lengths, pa.int32())], ["doc_id", "text_hash", "grams", "prefix"])
+    return map_batches(docs, work, "doc_id long, text_hash long, grams array<long>, prefix int")
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
@@ -252,19 +289,23 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 def _links(grams: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``node, component`` of the classes that similar pairs connect.
 
-    ``grams(gram, node, size, place, rest)`` are their prefixes; ``rest`` counts the shingles behind one.
+    ``grams(gram, node, place)`` are their keys, with the place in the prefix or -1 for a part.  ``rest``
+    counts the shingles behind a prefix; any shingle may stand behind a part.
     """
-    uses = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
-    shared = stage(grams.join(uses, "gram").join(classes.select("node", "sketch"), "node")
-                   .select("gram", "uses", F.struct("size", "node", "place", "rest", "sketch").alias("one")), "grams")
+    used = grams.withColumn("uses", F.count(F.lit(1)).over(Window.partitionBy("gram"))).filter("uses > 1")
+    rest = F.when(F.col("place") < 0, F.col("size")).otherwise(F.expr(f"(cast(size as long) * {percent} + 99) div 100 - 1").cast("int"))
+    shared = stage(used.join(classes.select("node", "size", "sketch"), "node")
+                   .select("gram", "uses", F.struct("size", "node", F.greatest("place", F.lit(0)).alias("place"), rest.alias("rest"), "sketch").alias("one")), "grams")
     first = stage(_likely_pairs(shared, percent), "pairs")
     found = connected_components(_verified(first, classes, docs, width, percent))
 
     placed = stage(shared.join(found, F.col("one.node") == F.col("node"), "left")
-                   .select("gram", "one", F.coalesce("component", "one.node").alias("part")), "grams")
+                   .select("gram", F.col("one").dropFields("sketch").alias("one"), F.coalesce("component", "one.node").alias("part")), "grams")
     homes = (placed.groupBy("gram", "part").agg(F.count(F.lit(1)).alias("rows")).groupBy("gram")
              .agg(F.max(F.struct("rows", "part")).alias("most"), F.count(F.lit(1)).alias("parts")).filter("parts > 1"))
-    split = stage(placed.join(homes.select("gram", F.col("most.part").alias("home")), "gram"), "grams")
+    split = stage(placed.join(homes.select("gram", F.col("most.part").alias("home")), "gram")
+                  .join(classes.select("node", "sketch"), F.col("one.node") == F.col("node"))
+                  .select("gram", F.col("one").withField("sketch", F.col("sketch")).alias("one"), "part", "home"), "grams")
     away = split.filter("part <> home").select("gram", F.col("one").alias("other"), F.col("part").alias("other_part"))
     second = (split.join(away, "gram")
               .filter((F.col("part") != F.col("other_part")) & _may_match("one", "other", percent)
@@ -272,7 +313,7 @@ def _links(grams: DataFrame, classes: DataFrame, docs: DataFrame, width: int, pe
               .groupBy(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"),
                        F.greatest("one.rest", "other.rest").alias("rest"), (F.col("one.size") + F.col("other.size")).alias("sizes"))
               .agg(F.count(F.lit(1)).alias("shared"))
-              .filter((F.col("shared") + F.col("rest")) * (100 + percent) >= F.col("sizes") * percent).select("a", "b"))
+              .filter((F.col("shared") + F.col("rest")) * (100 + percent) >= F.col("sizes") * percent).select("a", "b").distinct())
     more = _verified(stage(second.join(first, ["a", "b"], "left_anti"), "pairs"), classes, docs, width, percent)
     return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
@@ -296,10 +337,10 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
                     .agg(F.min("doc_id").alias("first_id"), F.min("n_shingles").cast("int").alias("size"), F.first("sketch").alias("sketch"),
                          F.min(F.struct("doc_id", "text_hash")).alias("text_of"))
                     .withColumn("node", F.monotonically_increasing_id()), "classes")
-    prefixes = _prefixes(docs, _cell_counts(measured), width, percent).filter(F.size("grams") > 0)
-    grams = (prefixes.join(classes, prefixes["doc_id"].eqNullSafe(F.col("text_of.doc_id"))
-                           & (prefixes["text_hash"] == F.col("text_of.text_hash")))
-             .select("node", "size", (F.col("size") - F.size("grams")).alias("rest"), F.posexplode("grams").alias("place", "gram")))
+    keys = _keys(docs, _cell_counts(measured), width, percent).filter(F.size("grams") > 0)
+    grams = (keys.join(classes, keys["doc_id"].eqNullSafe(F.col("text_of.doc_id")) & (keys["text_hash"] == F.col("text_of.text_hash")))
+             .select("node", "prefix", F.posexplode("grams").alias("at", "gram"))
+             .select("node", "gram", F.when(F.col("at") < F.col("prefix"), F.col("at")).otherwise(-1).alias("place")))
     found = _links(stage(grams, "grams"), classes, docs, width, percent)
     labelled = classes.join(found, "node", "left").select("digest", "first_id", F.coalesce("component", "node").alias("component"))
     ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -77,6 +77,23 @@ def test_sketches_never_rule_out_a_similar_pair():
         assert np.bitwise_count(shingle_join.sketch(a) ^ shingle_join.sketch(b)).sum() <= either - both
 
 
+def test_similar_sets_have_a_key_in_common_and_other_long_sets_do_not():
+    chance = np.random.default_rng(6)
+    counts = np.zeros(shingle_join.CELLS, dtype=np.uint32)
+    common = chance.integers(0, 2 ** 64, 40, dtype=np.uint64)  # shingles that all of these long sets hold
+    others = [np.unique(np.concatenate((common, chance.integers(0, 2 ** 64, 3000, dtype=np.uint64)))) for _ in range(20)]
+    keys = np.concatenate([np.unique(shingle_join.match_keys(one, counts, 85)[0]) for one in others])
+    assert len(keys) - len(np.unique(keys)) < 10  # a part seldom holds nothing but common shingles
+    alike = 0
+    for _ in range(1500):
+        a = np.unique(chance.integers(0, 2 ** 64, int(np.exp(chance.uniform(2, 8))), dtype=np.uint64))
+        b = np.unique(np.concatenate((a[chance.random(len(a)) < chance.uniform(0.85, 1)], chance.integers(0, 2 ** 64, chance.integers(0, 1 + len(a) // 12), dtype=np.uint64))))
+        if len(a) != len(np.intersect1d(a, b)) and shingle_join.reaches(a, b, 85):
+            alike += 1
+            assert len(np.intersect1d(shingle_join.match_keys(a, counts, 85)[0], shingle_join.match_keys(b, counts, 85)[0]))
+    assert alike > 500
+
+
 def test_likely_partners_stay_within_their_key():
     chance = np.random.default_rng(5)
     keys = np.repeat(np.arange(6), [1, 2, 9, 40, 600, 3])
