@@ -187,10 +187,9 @@ def test_decode_any_equals_per_topic_decode(spark, tables):
         assert mine.exceptAll(one).count() == 0 and one.exceptAll(mine).count() == 0, feed.topic
 
 
-def test_payload_bytes_become_text_once(spark, tables):
+def test_payload_bytes_become_text_once(spark):
     """The parser reads the text several times; each reading would decode the bytes anew."""
-    log = spark.read.parquet(f"{tables['sf0.001']}/feed_messages.parquet")
-    plan = decode_feed(log, VEHICLE)._jdf.queryExecution().optimizedPlan().toString()
+    plan = decode_feed(spark.createDataFrame([], ENVELOPE), VEHICLE)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("makeValid") == 1
 
 
