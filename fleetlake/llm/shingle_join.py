@@ -7,14 +7,14 @@ Two documents are linked when the Jaccard similarity of their shingle sets reach
 2. Documents with equal sets are one class from here on.
 3. Two sets can only be similar if the first few shingles of both, their prefixes, have one in
    common.  Classes are joined on the shingles of their prefixes.  Filters rule out most pairs: by the
-   sizes of both sets (length), by the places of the shared shingle (position), and by what the rest
-   of both sets can still share (suffix).  That is bounded twice: by a sketch of each set, whose
-   differing bits are a lower bound of their difference, and by how much of the prefixes is shared.
+   sizes of both sets (length), by how much stands behind the shared shingle (position), and by a
+   sketch of each set, whose differing bits are a lower bound of their difference (suffix).
    Long texts nearly all share some shingle of their prefixes, so they are matched by parts instead:
    their shingles are dealt to more parts than two similar sets have differences, so one part is equal.
 4. Each class is first verified with one likely partner among those that share a shingle.  What
    these links connect needs no further comparison, so a large group of near copies costs about one
-   pair for each copy.  Then all pairs that are still apart are joined, so no link is lost.
+   pair for each copy.  Where many classes share a shingle, this is repeated between the groups found so
+   far, as they fall apart otherwise.  Then all pairs that are still apart are joined, so no link is lost.
 5. Each pair is verified once, by the shingles of both texts.
 """
 
@@ -38,6 +38,8 @@ BLOCK = 1 << 10
 PARTNERS = 256
 # Rows of one shingle that are searched for likely partners together.
 ROWS = 2048
+# Shingles of more classes than this are searched for likely partners again, and how often in all.
+CROWD, ROUNDS = 8, 3
 # Sets of so many shingles are matched by parts, from this similarity in percent on: below it, parts would often be empty.
 LONG, ALIKE = 400, 85
 # Words of 64 bits in a sketch.
@@ -177,9 +179,12 @@ def _keys(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> Data
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
-    """Length, positional and suffix filter for two sets that share the shingle at their ``place``."""
+    """Length, positional and suffix filter for two sets that share the shingle at their ``place``.
+
+    The first shingle that two similar sets share has all others that they share behind it.
+    """
     size_a, size_b, at_a, at_b = (F.col(f"{x}.{c}") for c in ("size", "place") for x in (a, b))
-    most = F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b)
+    most = F.least(size_a - at_a, size_b - at_b)
     differ = sum((F.bit_count(F.get(f"{a}.sketch", F.lit(k)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(k)))) for k in range(SKETCH)), F.lit(0))
     return ((F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent)
             & (most * (100 + percent) >= (size_a + size_b) * percent)
@@ -195,35 +200,42 @@ def needed(size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (size_a + size_b) // (100 + percent)) - rest
 
 
-def likely_partners(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def likely_partners(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int,
+                    parts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows with equal ``keys``, which are sorted, that may be similar by their sketches.
 
     Each row gets the row before it and the first of its key.  In longer runs it gets the first row
-    that may be similar and the one whose sketch is nearest.
+    that may be similar and the one whose sketch is nearest.  Rows of equal ``parts`` are no pair.
     """
     starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, int)
     ends = np.append(starts[1:], len(keys))
     rows = np.arange(len(keys))
+    parts = rows if parts is None else parts
     one, other = [rows, rows], [np.repeat(starts, ends - starts), np.maximum(rows - 1, np.repeat(starts, ends - starts))]
-    for start, end in zip(starts[ends - starts > 8].tolist(), ends[ends - starts > 8].tolist()):
+    for start, end in zip(starts[ends - starts > CROWD].tolist(), ends[ends - starts > CROWD].tolist()):
+        if (parts[start:end] == parts[start]).all():
+            continue
         for low in range(start, end, 256):
             part = slice(low, min(low + 256, end))
             apart = np.bitwise_count(sketches[part, None] ^ sketches[None, start:end]).sum(axis=2, dtype=np.int64)
-            apart[np.arange(part.stop - low), np.arange(low, part.stop) - start] = 1 << 40
+            apart[parts[part, None] == parts[None, start:end]] = 1 << 40
             near = apart * (100 + percent) <= (sizes[part, None] + sizes[None, start:end]) * (100 - percent)
             one += [rows[part], rows[part]]
             other += [start + near.argmax(axis=1), start + apart.argmin(axis=1)]
     a, b = np.concatenate(one), np.concatenate(other)
     apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
     alike = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
-    kept = (a != b) & alike & (apart * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent))
+    kept = (parts[a] != parts[b]) & alike & (apart * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent))
     return a[kept], b[kept]
 
 
-def _likely_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: each class with the likely partner that shares most of its prefix, the first of equals."""
+def _likely_pairs(shared: DataFrame, percent: int, tried: DataFrame | None = None) -> DataFrame:
+    """``a, b``: each class with the likely partner that shares most of its prefix, the first of equals.
+
+    Partners are of another ``part``.  Pairs that were ``tried`` before are left out.
+    """
     block = F.pmod(F.xxhash64("one.node"), (F.col("uses") / ROWS + 1).cast("int"))
-    rows = (shared.select(F.xxhash64("gram", block).alias("key"), "one.node", "one.size", "one.sketch")
+    rows = (shared.select(F.xxhash64("gram", block).alias("key"), "one.node", "one.size", "one.sketch", "part")
             .repartition("key").sortWithinPartitions("key", "node"))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +244,8 @@ def _likely_pairs(shared: DataFrame, percent: int) -> DataFrame:
         def pairs(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
             key, node, size = (np.concatenate([p.column(k).to_numpy() for p in parts]) for k in range(3))
             bits = np.concatenate([p.column(3).flatten().to_numpy() for p in parts]).view(np.uint64).reshape(-1, SKETCH)
-            a, b = likely_partners(key, size.astype(np.int64), bits, percent)
+            group = np.concatenate([p.column(4).to_numpy() for p in parts])
+            a, b = likely_partners(key, size.astype(np.int64), bits, percent, group)
             turned = node[a] > node[b]
             found = np.stack([np.where(turned, node[b], node[a]), np.where(turned, node[a], node[b])])
             return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(needed(size[a].astype(np.int64), size[b], percent))],
@@ -247,8 +260,9 @@ def _likely_pairs(shared: DataFrame, percent: int) -> DataFrame:
         if held:
             yield pairs(held)
     pairs = map_batches(rows, work, "a long, b long, needed long").groupBy("a", "b", "needed").agg(F.count(F.lit(1)).alias("shared"))
-    # Not every shared shingle proposes a pair; the join of what stays apart counts them all.
-    return (pairs.filter(2 * F.col("shared") >= F.col("needed")).groupBy("b")
+    # Not every shared shingle proposes a pair, and fewer do so once most of a group is connected.
+    pairs = pairs.filter(2 * F.col("shared") >= F.col("needed")) if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
+    return (pairs.groupBy("b")
             .agg(F.min(F.struct((-F.col("shared")).alias("rank"), "a")).alias("best")).select("best.a", "b"))
 
 
@@ -289,18 +303,27 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 def _links(grams: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``node, component`` of the classes that similar pairs connect.
 
-    ``grams(gram, node, place)`` are their keys, with the place in the prefix or -1 for a part.  ``rest``
-    counts the shingles behind a prefix; any shingle may stand behind a part.
+    ``grams(gram, node, place)`` are their keys, with the place in the prefix or -1 for a part.
     """
     used = grams.withColumn("uses", F.count(F.lit(1)).over(Window.partitionBy("gram"))).filter("uses > 1")
-    rest = F.when(F.col("place") < 0, F.col("size")).otherwise(F.expr(f"(cast(size as long) * {percent} + 99) div 100 - 1").cast("int"))
     shared = stage(used.join(classes.select("node", "size", "sketch"), "node")
-                   .select("gram", "uses", F.struct("size", "node", F.greatest("place", F.lit(0)).alias("place"), rest.alias("rest"), "sketch").alias("one")), "grams")
-    first = stage(_likely_pairs(shared, percent), "pairs")
-    found = connected_components(_verified(first, classes, docs, width, percent))
-
-    placed = stage(shared.join(found, F.col("one.node") == F.col("node"), "left")
-                   .select("gram", F.col("one").dropFields("sketch").alias("one"), F.coalesce("component", "one.node").alias("part")), "grams")
+                   .select("gram", "uses", F.struct("size", "node", F.greatest("place", F.lit(0)).alias("place"), "sketch").alias("one")), "grams")
+
+    def with_parts(rows: DataFrame) -> DataFrame:
+        return (rows.join(found, F.col("one.node") == F.col("node"), "left")
+                .select("gram", "uses", "one", F.coalesce("component", "one.node").alias("part")))
+
+    tried = stage(_likely_pairs(shared.withColumn("part", F.col("one.node")), percent), "pairs")
+    found = connected_components(_verified(tried, classes, docs, width, percent))
+    for _ in range(ROUNDS - 1):
+        pairs = stage(_likely_pairs(with_parts(shared.filter(F.col("uses") > CROWD)), percent, tried), "pairs")
+        if pairs.isEmpty():
+            break
+        tried = tried.union(pairs)
+        links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_verified(pairs, classes, docs, width, percent))
+        found = connected_components(links)
+
+    placed = stage(with_parts(shared.withColumn("one", F.col("one").dropFields("sketch"))).drop("uses"), "grams")
     homes = (placed.groupBy("gram", "part").agg(F.count(F.lit(1)).alias("rows")).groupBy("gram")
              .agg(F.max(F.struct("rows", "part")).alias("most"), F.count(F.lit(1)).alias("parts")).filter("parts > 1"))
     split = stage(placed.join(homes.select("gram", F.col("most.part").alias("home")), "gram")
@@ -310,11 +333,8 @@ def _links(grams: DataFrame, classes: DataFrame, docs: DataFrame, width: int, pe
     second = (split.join(away, "gram")
               .filter((F.col("part") != F.col("other_part")) & _may_match("one", "other", percent)
                       & ((F.col("part") == F.col("home")) | (F.col("one.node") < F.col("other.node"))))
-              .groupBy(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"),
-                       F.greatest("one.rest", "other.rest").alias("rest"), (F.col("one.size") + F.col("other.size")).alias("sizes"))
-              .agg(F.count(F.lit(1)).alias("shared"))
-              .filter((F.col("shared") + F.col("rest")) * (100 + percent) >= F.col("sizes") * percent).select("a", "b").distinct())
-    more = _verified(stage(second.join(first, ["a", "b"], "left_anti"), "pairs"), classes, docs, width, percent)
+              .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct())
+    more = _verified(stage(second.join(tried, ["a", "b"], "left_anti"), "pairs"), classes, docs, width, percent)
     return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 

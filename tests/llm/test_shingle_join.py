@@ -102,5 +102,14 @@ def test_likely_partners_stay_within_their_key():
     assert (keys[a] == keys[b]).all() and (a != b).all() and set(a) | set(b) == set(range(1, len(keys)))
 
 
+def test_likely_partners_connect_different_groups_only():
+    """A nearer row of the own group does not hide the row that could connect it to another one."""
+    sketches = np.zeros((30, 8), dtype=np.uint64)
+    sketches[20:] = 1
+    groups = np.repeat([7, 8], [20, 10])
+    a, b = shingle_join.likely_partners(np.zeros(30, dtype=np.int64), np.full(30, 50), sketches, 85, groups)
+    assert (groups[a] != groups[b]).all() and set(a) == set(range(30))
+
+
 def test_empty_table(spark):
     assert shingle_join.similar_documents(documents(spark, [])).count() == 0
