@@ -7,8 +7,8 @@ way to reach each character.  Those scores are exact heuristics for an A* search
 backwards from the end and yields segmentations from best to worst.
 
 Pieces hold spaces only at their start, so a text's lattice is a chain of the lattices of
-its words, each with all spaces before it.  Each distinct word is searched once, and only the words with the closest
-runners-up can take part in a text's best alternatives.
+its words, each with all spaces before it.  Many distinct words take the forward pass together, and only the words
+with the closest runners-up can take part in a text's best alternatives.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.texts import WORD_SLICE_BYTES, gather, list_bounds, map_texts
+from fleetlake.llm.texts import WORD_SLICE_BYTES, flat_text, gather, list_bounds, map_texts, sums
 
 SPACE = "▁"
 # Segmentations of each text, the best one included.
 BEST = 4
-# Words whose best segmentation a worker remembers, at most; the first ones are the common ones.
-KNOWN_WORDS = 200_000
-# Of those, words whose runners-up it remembers as well, which take more memory.
+# Words of more characters than this are cut one by one, and how many characters are cut together.
+LONG_WORD, CHARACTERS = 64, 1 << 18
+# Words whose runners-up a worker remembers, at most; the first ones are the common ones.
 KNOWN_RUNNERS_UP = 40_000
 # Bytes of text encoded at once.
 ENCODED_BYTES = WORD_SLICE_BYTES // 2
@@ -64,10 +64,37 @@ class Pieces:
                     for k in range(1, len(piece)):
                         self.known_parts.setdefault(piece[:k])
         self.ranked: dict[tuple[str, int], list[tuple[float, tuple[int, ...]]]] = {}
-        self.known: dict[str, tuple[tuple[int, ...], float, float]] = {}
         self.byte_score = -log(size) - norm
         self.values = np.frombuffer(b"".join(values), dtype=np.uint8)
         self.bounds = np.concatenate(([0], np.cumsum([len(v) for v in values]))).astype(np.int64)
+        self._index_parts()
+
+    def _index_parts(self) -> None:
+        """Number ``known_parts``, so that many can be followed at once, character by character.
+
+        Part ``p`` goes on with character ``c`` where ``owner[shift[p] + char[c]]`` is ``p``; ``goal``
+        has the longer part there.  Part 0 is empty, and character 0 stands for all that no part has.
+        """
+        parts = {part: k for k, part in enumerate(["", *self.known_parts])}
+        chars = sorted({part[-1] for part in self.known_parts})
+        self.char = np.zeros(0x110000, dtype=np.int32)
+        self.char[[ord(c) for c in chars]] = np.arange(1, len(chars) + 1)
+        code = {c: k for k, c in enumerate(chars, 1)}
+        longer: dict[int, list[tuple[int, int]]] = {}
+        for part in self.known_parts:
+            longer.setdefault(parts[part[:-1]], []).append((code[part[-1]], parts[part]))
+        room = 16 * len(parts)
+        self.shift = np.zeros(len(parts), dtype=np.int32)
+        self.owner, self.goal = np.full(room + len(chars) + 1, -1, dtype=np.int32), np.zeros(room + len(chars) + 1, dtype=np.int32)
+        for part, steps in sorted(longer.items(), key=lambda item: -len(item[1])):
+            codes, goals = np.array(steps).T
+            at = part * 7919 % room
+            while (self.owner[at + codes] >= 0).any():
+                at = (at + 104729) % room
+            self.shift[part], self.owner[at + codes], self.goal[at + codes] = at, part, goals
+        found = [(0.0, (-1,)), *(part or (0.0, (-1,)) for part in self.known_parts.values())]
+        self.part_score = np.array([score for score, _ in found])
+        self.part_id = np.array([ids[0] for _, ids in found], dtype=np.int32)
 
     def single(self, word: str, start: int) -> tuple[int, float, tuple[int, ...]]:
         """One character as bytes, for where no piece has it."""
@@ -167,18 +194,108 @@ def load(path: str) -> Pieces:
 
 def best_ids(pieces: Pieces, word: str) -> tuple[tuple[int, ...], float, float]:
     """Ids and score of the best segmentation, and the loss of the runner-up."""
-    if word in pieces.known:
-        return pieces.known[word]
     best, step, loss = pieces.forward(word)
     ids: list[tuple[int, ...]] = []
     at = len(word)
     while at:
         at, last = step[at]
         ids.append(last)
-    found = tuple(i for part in reversed(ids) for i in part), best[-1], loss
-    if len(pieces.known) < KNOWN_WORDS:
-        pieces.known[word] = found
-    return found
+    return tuple(i for part in reversed(ids) for i in part), best[-1], loss
+
+
+def cut_together(pieces: Pieces, chars: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``best_ids`` of many words: all ids, how many each word has, scores and losses.
+
+    Column ``w`` of ``chars`` holds the ``sizes[w]`` characters of a word; the longest words come first.
+    """
+    shape = (len(chars) + 1, len(sizes))
+    best, second = np.full(shape, -inf), np.full(shape, -inf)
+    start, last = np.zeros(shape, dtype=np.int32), np.zeros(shape, dtype=np.int32)
+    best[0] = 0.0
+    codes = pieces.char[chars]
+    codes[np.arange(len(chars))[:, None] >= sizes] = 0
+    # A character that no piece has is one step, whose id is its negated number until its bytes are filled in.
+    width = np.where(chars == ord(SPACE), 1, 1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF))
+
+    def reach(end: int, words: np.ndarray, total: np.ndarray, begin: int, ids: np.ndarray) -> None:
+        before = best[end, words]
+        better = total > before
+        second[end, words] = np.where(better, before, np.maximum(second[end, words], total))
+        words = words[better]
+        best[end, words], start[end, words], last[end, words] = total[better], begin, ids[better]
+
+    for begin in range(len(chars)):
+        words = np.arange(int(np.searchsorted(-sizes, -begin)))
+        reached, alone, part = best[begin], np.zeros(len(words), dtype=bool), np.zeros(len(words), dtype=np.int32)
+        for end in range(begin + 1, len(chars) + 1):
+            at = pieces.shift[part] + codes[end - 1, words]
+            goes_on = pieces.owner[at] == part
+            words, part = words[goes_on], pieces.goal[at[goes_on]]
+            if not len(words):
+                break
+            whole = pieces.part_id[part] >= 0
+            ends, piece = words[whole], part[whole]
+            reach(end, ends, reached[ends] + pieces.part_score[piece], begin, pieces.part_id[piece])
+            if end == begin + 1:
+                alone[ends] = True
+        words = np.flatnonzero(~alone)
+        reach(begin + 1, words, reached[words] + width[begin, words] * pieces.byte_score, begin, -chars[begin, words] - 1)
+
+    loss, at, steps = np.full(len(sizes), inf), sizes.copy(), []
+    words = np.arange(len(sizes))
+    while len(words):
+        end = at[words]
+        loss[words] = np.minimum(loss[words], best[end, words] - second[end, words])
+        steps.append((words, last[end, words]))
+        at[words] = start[end, words]
+        words = words[at[words] > 0]
+    owners, ids = (np.concatenate([x[k] for x in reversed(steps)]) for k in (0, 1))
+    order = np.argsort(owners, kind="stable")
+    ids, counts = ids[order], np.bincount(owners, minlength=len(sizes))
+    missing = np.flatnonzero(ids < 0)
+    if len(missing):
+        distinct, which = np.unique(ids[missing], return_inverse=True)
+        raw = [pieces.single(chr(-c - 1), 0)[2] for c in distinct.tolist()]
+        lengths = np.ones(len(ids), dtype=np.int64)
+        lengths[missing] = np.array([len(x) for x in raw])[which]
+        first = (np.cumsum(lengths) - lengths)[missing]
+        ids = np.repeat(ids, lengths)
+        for k in range(4):
+            there = lengths[missing] > k
+            ids[first[there] + k] = np.array([x[k] if k < len(x) else 0 for x in raw])[which[there]]
+        counts = sums(lengths, np.concatenate(([0], np.cumsum(counts))))
+    return ids, counts, best[sizes, np.arange(len(sizes))], loss
+
+
+def cut_words(pieces: Pieces, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``best_ids`` of all words, each with the space before it: all ids, their bounds, scores and losses."""
+    chars = np.frombuffer(flat_text(words)[0].tobytes().decode().encode("utf-32-le"), dtype="<i4").copy()
+    chars[chars == ord(" ")] = ord(SPACE)
+    lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+    bounds = np.concatenate(([0], np.cumsum(lengths)))
+    order = np.argsort(-lengths, kind="stable")
+    counts, scores, losses = np.zeros(len(words), dtype=np.int64), np.zeros(len(words)), np.zeros(len(words))
+    found, at = [np.zeros(0, dtype=np.int32)], 0
+    while at < len(order):
+        size = int(lengths[order[at]]) + 1
+        if size > LONG_WORD:
+            own = order[at:at + 1]
+            ids, score, loss = best_ids(pieces, SPACE + words[int(own[0])].as_py().replace(" ", SPACE))
+            ids, count = np.array(ids, dtype=np.int32), len(ids)
+        else:
+            own = order[at:at + CHARACTERS // size]
+            table = np.full((size, len(own)), ord(SPACE), dtype=np.int32)
+            flat, starts = gather(chars, bounds, own)
+            column = np.repeat(np.arange(len(own)), lengths[own])
+            table[np.arange(len(flat)) - starts[column] + 1, column] = flat
+            ids, count, score, loss = cut_together(pieces, table, lengths[own] + 1)
+        found.append(ids)
+        counts[own], scores[own], losses[own] = count, score, loss
+        at += len(own)
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.arange(len(order))
+    ids, ends = gather(np.concatenate(found), np.concatenate(([0], np.cumsum(counts[order]))), place)
+    return ids, ends, scores, losses
 
 
 def alternatives(pieces: Pieces, words: list[str], places: list[int], many: int) -> list[tuple[float, list]]:
@@ -251,14 +368,10 @@ def encode_documents(docs: DataFrame, path: str, many: int = BEST) -> DataFrame:
         pieces, texts = load(path), part.column("text")
         words, bounds = spaced_words(texts)
         coded = words.dictionary_encode()
-        distinct = [SPACE + w.replace(" ", SPACE) for w in coded.dictionary.to_pylist()]
-        found = [best_ids(pieces, w) for w in distinct]
-        sizes = np.fromiter((len(ids) for ids, _, _ in found), dtype=np.int64, count=len(found))
-        flat = np.fromiter((i for ids, _, _ in found for i in ids), dtype=np.int32, count=int(sizes.sum()))
-        scores, losses = (np.array([f[k] for f in found], dtype=float) for k in (1, 2))
+        flat, ends, scores, losses = cut_words(pieces, coded.dictionary)
         codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         filled = pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0
-        ids, at = gather(flat, np.concatenate(([0], np.cumsum(sizes))), codes)
+        ids, at = gather(flat, ends, codes)
         rows: list[tuple] = []
         for k, (first, last) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
             if not filled[k]:
@@ -268,7 +381,7 @@ def encode_documents(docs: DataFrame, path: str, many: int = BEST) -> DataFrame:
             total, loss = float(scores[own].sum()), losses[own]
             closest = (np.argpartition(loss, many - 2)[:many - 1] if 2 <= many <= len(loss) else np.arange(len(loss)))
             closest = [int(c) for c in closest if loss[c] < inf] if many > 1 else []
-            other = alternatives(pieces, [distinct[own[c]] for c in closest], closest, many - 1)
+            other = alternatives(pieces, [SPACE + coded.dictionary[int(own[c])].as_py().replace(" ", SPACE) for c in closest], closest, many - 1)
             rows.append((ids[at[first]:at[last]], total, [
                 {"score": total - less, "changes": [
                     {"first": int(at[first + place] - at[first]), "count": int(at[first + place + 1] - at[first + place]),

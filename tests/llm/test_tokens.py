@@ -8,6 +8,7 @@ from types import SimpleNamespace
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetlake.llm import pieces, rans, token_files
@@ -158,3 +159,14 @@ def test_decoding_takes_memory_for_the_bytes_alone():
     tracemalloc.stop()
     assert texts[:2] == [b"lighthouse keeper lighthouse", b""] and texts[2] == b"keeper" + b" lighthouse keeper" * 299_998
     assert most < 8 * 9 * len(ids)
+
+
+def test_words_cut_together_equal_words_cut_alone(monkeypatch):
+    model = pieces.load(tokenizer_file("piece_bpe_32k.model"))
+    monkeypatch.setattr(pieces, "CHARACTERS", 400)
+    words = ["", "the", "  of", "unbelievably", "naïveté", "日本語のテキスト", "\U0001F9EC͸x", "▁", "a▁b", "\x00", "x" * 90, "   ", "Zusammenhang", *(f"w{k}ord" for k in range(60))]
+    ids, ends, scores, losses = pieces.cut_words(model, pa.array(words))
+    for k, word in enumerate(words):
+        alone = pieces.best_ids(model, pieces.SPACE + word.replace(" ", pieces.SPACE))
+        assert (tuple(ids[ends[k]:ends[k + 1]].tolist()), scores[k], losses[k]) == alone
+    assert [len(x) for x in pieces.cut_words(model, pa.array([], pa.string()))] == [0, 1, 0, 0]
